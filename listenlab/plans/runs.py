@@ -64,9 +64,15 @@ class Warehouse:
 
 
 def load_history(history: DataFrame, history_path: str) -> None:
-    """Write an existing history into a table partitioned by local date."""
-    out = history.select(*HISTORY_COLUMNS)
-    out.repartition("played_at_date").write.mode("append").partitionBy("played_at_date").parquet(history_path)
+    """Write an existing history into a table partitioned by local date.
+
+    Rows are sorted by date within each task instead of shuffled by date, so no
+    single task receives a whole day of a large history; each task writes at most
+    one file per date it holds.
+    """
+    out = history.select(*HISTORY_COLUMNS).withColumn(sinks.RUN_COLUMN, F.lit("load"))
+    (out.sortWithinPartitions("played_at_date").write.mode("append")
+        .partitionBy("played_at_date").parquet(history_path))
 
 
 def read_history(spark: SparkSession, history_path: str) -> DataFrame:
@@ -74,11 +80,10 @@ def read_history(spark: SparkSession, history_path: str) -> DataFrame:
     return spark.read.parquet(history_path).select(*HISTORY_COLUMNS)
 
 
-def _stamped(spark: SparkSession, history_path: str, column: str, run: int) -> DataFrame:
+def _stamped(spark: SparkSession, history_path: str, run_id: str) -> DataFrame:
+    """The rows a run wrote, found by their stamp."""
     table = spark.read.parquet(history_path)
-    if column not in table.columns:
-        return table.select(*PLAY_COLUMNS).where(F.lit(False))
-    return table.where(F.col(column) == F.lit(run)).select(*PLAY_COLUMNS)
+    return table.where(F.col(sinks.RUN_COLUMN) == F.lit(run_id)).select(*PLAY_COLUMNS)
 
 
 def page_rejects(pages: DataFrame) -> DataFrame:
@@ -108,10 +113,10 @@ def run_backfill(spark: SparkSession, docs: DataFrame, listeners: DataFrame | No
     """
     history = read_history(spark, wh.history)
     rows = ingest.backfill_snapshots(docs, history, listeners, default_tz).checkpoint(eager=True)
-    sinks.append_plays(rows, wh.history, backfill_run=run)
+    sinks.append_plays(rows, wh.history, f"backfill-{run}")
     sinks.write_quarantine(snapshot_rejects(docs).withColumn("batch_or_path", F.col("batch_or_path").cast("string")),
                            os.path.join(wh.quarantine, "backfill"), str(run))
-    return _stamped(spark, wh.history, "backfill_run", run).count()
+    return _stamped(spark, wh.history, f"backfill-{run}").count()
 
 
 def _latest_counters(spark: SparkSession, wh: Warehouse, before: int) -> DataFrame | None:
@@ -174,10 +179,10 @@ def run_sync(spark: SparkSession, pages: DataFrame, docs: DataFrame | None, list
     previous = starting_counters(spark, wh, run, before, balances)
     new = ingest.unseen(ingest.dedup_plays(pages, listeners, default_tz), before).select(*PLAY_COLUMNS)
     new = new.checkpoint(eager=True)
-    sinks.append_plays(new, wh.history, sync_run=run)
+    sinks.append_plays(new, wh.history, f"sync-{run}")
     sinks.write_quarantine(page_rejects(pages).withColumn("batch_or_path", F.col("batch_or_path").cast("string")),
                            os.path.join(wh.quarantine, "sync"), str(run))
-    added = _stamped(spark, wh.history, "sync_run", run)
+    added = _stamped(spark, wh.history, f"sync-{run}")
     advance_counters(wh, run, added, previous)
     changed = added.select("listener_id").distinct().checkpoint(eager=True)
     n_changed = changed.count()
@@ -197,8 +202,10 @@ def current_counters(spark: SparkSession, wh: Warehouse) -> DataFrame:
 def run_rebuild(spark: SparkSession, docs: DataFrame, pages: DataFrame, listeners: DataFrame | None,
                 out_path: str, quarantine_path: str, default_tz: str = DEFAULT_TZ) -> int:
     """Write a fresh history from snapshots and pages, partitioned by date; quarantine rejects."""
-    rows = ingest.rebuild_history(docs, pages, listeners, default_tz).withColumn("created_at", F.current_timestamp())
-    rows.repartition("played_at_date").write.mode("overwrite").partitionBy("played_at_date").parquet(out_path)
+    rows = ingest.rebuild_history(docs, pages, listeners, default_tz).withColumn(
+        "created_at", F.current_timestamp()).withColumn(sinks.RUN_COLUMN, F.lit("rebuild"))
+    (rows.sortWithinPartitions("played_at_date").write.mode("overwrite")
+        .partitionBy("played_at_date").parquet(out_path))
     rejects = page_rejects(pages).withColumn("batch_or_path", F.col("batch_or_path").cast("string")).unionByName(
         snapshot_rejects(docs))
     sinks.write_quarantine(rejects, quarantine_path, "rebuild")

@@ -22,15 +22,18 @@ def read_parquet_or_none(spark: SparkSession, path: str, schema: StructType | No
         return None
 
 
-def append_plays(plays: DataFrame, history_path: str, **tags: object) -> None:
-    """Append plays to a history table partitioned by local date, stamped with ``created_at``.
+RUN_COLUMN = "run_id"
 
-    ``tags`` add constant columns (such as the ingest run or micro-batch id) that
-    let a rerun find exactly the rows an earlier attempt wrote.
+
+def append_plays(plays: DataFrame, history_path: str, run_id: str) -> None:
+    """Append plays to a history table partitioned by local date.
+
+    Rows are stamped with ``created_at`` and ``run_id``, the run or micro-batch
+    that wrote them, so a retry can find exactly the rows an earlier attempt wrote.
+    An append holds one run's new plays, so one task per touched date keeps files
+    few without making any task large.
     """
-    out = plays.withColumn("created_at", F.current_timestamp())
-    for name, value in tags.items():
-        out = out.withColumn(name, F.lit(value))
+    out = plays.withColumn("created_at", F.current_timestamp()).withColumn(RUN_COLUMN, F.lit(str(run_id)))
     (out.repartition("played_at_date").write.mode("append")
         .partitionBy("played_at_date").parquet(history_path))
 

@@ -121,9 +121,10 @@ class IngestBatch:
 
         new = ingest.unseen(ingest.dedup_items(page_items(batch), self.listeners, self.default_tz),
                             self.stored_keys(spark))
-        sinks.append_plays(new.select(*PLAY_COLUMNS), self.tables.appended, **{BATCH_COL: batch_id})
+        run_id = f"stream-{batch_id}"
+        sinks.append_plays(new.select(*PLAY_COLUMNS), self.tables.appended, run_id)
 
-        mine = spark.read.parquet(self.tables.appended).where(F.col(BATCH_COL) == batch_id)
+        mine = spark.read.parquet(self.tables.appended).where(F.col(sinks.RUN_COLUMN) == run_id)
         mine = mine.select(*PLAY_COLUMNS)
         for name, df in _deltas(mine, self.aggregates).items():
             _write_delta(df, self.tables, name, batch_id)
