@@ -512,3 +512,58 @@ def stats_summary(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> Dat
 def listener_reports(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     """One Markdown report per listener."""
     return summary.listener_reports(stats_summary(spark, data_dir, as_of))
+
+
+STATS_SUMMARY_SQL = f"""
+WITH {PLAYS_CTE}, {CREDITS_CTE}, {RUNS_CTE},
+ids AS (SELECT listener_id FROM listeners UNION SELECT listener_id FROM play_history),
+o AS (SELECT listener_id, sum(opening_plays) AS opening FROM opening_balances GROUP BY 1),
+h AS (SELECT listener_id, played_at_hour, count(*) AS n FROM plays GROUP BY 1, 2),
+hs AS (SELECT listener_id, sum(n) AS plays,
+              map(list(played_at_hour ORDER BY played_at_hour), list(n ORDER BY played_at_hour)) AS by_hour,
+              arg_max(played_at_hour, n * 100 - played_at_hour) AS peak FROM h GROUP BY 1),
+w AS (SELECT listener_id, map(list(played_at_weekday), list(n)) AS by_weekday
+      FROM (SELECT listener_id, played_at_weekday, count(*) AS n FROM plays GROUP BY 1, 2) GROUP BY 1),
+al AS (SELECT listener_id, count(*) AS uniq,
+              list(struct_pack(name := album, plays := n) ORDER BY n DESC, album)[1:5] AS top
+       FROM (SELECT listener_id, album, count(*) AS n FROM plays GROUP BY 1, 2) GROUP BY 1),
+so AS (SELECT listener_id, count(*) AS uniq,
+              list(struct_pack(name := label, plays := n) ORDER BY n DESC, label, artists)[1:5] AS top
+       FROM (SELECT listener_id, artists, {SONG_LABEL_SQL} AS label, count(*) AS n FROM plays
+             GROUP BY listener_id, song_name, artists) GROUP BY 1),
+ar AS (SELECT listener_id, count(*) AS uniq,
+              list(struct_pack(name := artist, plays := n) ORDER BY n DESC, artist)[1:5] AS top
+       FROM (SELECT listener_id, artist, count(*) AS n FROM credits GROUP BY 1, 2) GROUP BY 1),
+st AS (SELECT listener_id, max(days) AS longest, sum(days) AS active_days,
+              max(CASE WHEN start_date <= DATE '{AS_OF}' AND end_date >= DATE '{AS_OF}' - 1
+                       THEN least(end_date, DATE '{AS_OF}') - start_date + 1 ELSE 0 END) AS cur
+       FROM runs GROUP BY 1),
+j AS (SELECT ids.listener_id, coalesce(hs.plays, 0) AS plays, coalesce(st.active_days, 0) AS days, o.opening,
+             hs.by_hour, w.by_weekday, hs.peak, al.uniq AS ual, al.top AS tal, so.uniq AS uso, so.top AS tso,
+             ar.uniq AS uar, ar.top AS tar, st.cur, st.longest
+      FROM ids LEFT JOIN o USING (listener_id) LEFT JOIN hs USING (listener_id) LEFT JOIN w USING (listener_id)
+      LEFT JOIN al USING (listener_id) LEFT JOIN so USING (listener_id) LEFT JOIN ar USING (listener_id)
+      LEFT JOIN st USING (listener_id))
+SELECT listener_id, plays + coalesce(opening, 0) AS total_plays, coalesce(uar, 0) AS unique_artists,
+       coalesce(ual, 0) AS unique_albums, coalesce(uso, 0) AS unique_songs,
+       coalesce(tar, []) AS top_artists, coalesce(tal, []) AS top_albums, coalesce(tso, []) AS top_songs,
+       coalesce(cur, 0)::BIGINT AS current_streak, coalesce(longest, 0)::BIGINT AS longest_streak,
+       {ROUND_RATIO_SQL.format(n="plays", d="days")} AS daily_average,
+       coalesce(by_hour, MAP {{}}) AS plays_by_hour, coalesce(by_weekday, MAP {{}}) AS plays_by_weekday,
+       coalesce(peak, 0) AS peak_hour
+FROM j
+"""
+
+EXPORT_SNAPSHOTS_SQL = f"""
+WITH {PLAYS_CTE},
+r AS (SELECT *, row_number() OVER (PARTITION BY listener_id ORDER BY batch_id DESC, item_pos DESC, played_at DESC)
+                AS recency FROM plays),
+t AS (SELECT listener_id, list(struct_pack(song_name := song_name, artists := artists, album := album,
+                                           played_at := strftime(played_at, '%d/%m/%Y - %H:%M:%S'))
+                               ORDER BY recency DESC) AS tracks
+      FROM r WHERE recency <= 200 GROUP BY 1),
+n AS (SELECT listener_id, count(*) AS plays FROM plays GROUP BY 1),
+o AS (SELECT listener_id, sum(opening_plays) AS opening FROM opening_balances GROUP BY 1)
+SELECT n.listener_id, n.plays + coalesce(o.opening, 0) AS total_plays, t.tracks
+FROM n JOIN t USING (listener_id) LEFT JOIN o USING (listener_id)
+"""

@@ -12,6 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from listenlab.plans import ingest as ingest_sql
 from listenlab.plans.context import Tables
 from listenlab.streaming import dedup, ingest
 from listenlab.tables import table_path
@@ -84,3 +85,48 @@ def dedup_play_stream(spark: SparkSession, data_dir: str, delay: str = "2 days")
     out = os.path.join(root, "plays")
     dedup.run_dedup_stream(landed_pages(spark, data_dir), t.listeners, out, os.path.join(root, "_checkpoint"), delay)
     return spark.read.parquet(out)
+
+
+# The live results equal the batch results over the stored plays plus the new page plays.
+_LIVE_CTE = f"""{ingest_sql.PARSE_ITEMS_CTE},
+stored AS (SELECT DISTINCT ON (listener_id, played_at) listener_id, played_at, played_at_date, played_at_hour,
+                  song_name, artists FROM play_history),
+live AS (SELECT * FROM stored
+         UNION ALL SELECT listener_id, played_at, played_at::DATE, hour(played_at), song_name, artists FROM fresh)"""
+
+SYNC_HISTORY_STREAM_SQL = ingest_sql.NEW_PLAYS_SQL
+
+STREAM_LISTENER_COUNTERS_SQL = f"""
+WITH {_LIVE_CTE},
+ls AS (SELECT listener_id, count(*) AS n FROM live GROUP BY 1),
+lf AS (SELECT listener_id, count(*) AS n FROM fresh GROUP BY 1),
+lo AS (SELECT listener_id, sum(opening_plays) AS n FROM opening_balances GROUP BY 1),
+ids AS (SELECT listener_id FROM ls UNION SELECT listener_id FROM lo)
+SELECT ids.listener_id, coalesce(lf.n, 0) AS new_plays, coalesce(ls.n, 0) + coalesce(lo.n, 0) AS total_plays
+FROM ids LEFT JOIN ls USING (listener_id) LEFT JOIN lf USING (listener_id) LEFT JOIN lo USING (listener_id)
+"""
+
+STREAM_HOURLY_HISTOGRAM_SQL = f"""
+WITH {_LIVE_CTE}
+SELECT listener_id, played_at_hour, count(*) AS plays FROM live GROUP BY 1, 2
+"""
+
+STREAM_DAILY_STATS_SQL = f"""
+WITH {_LIVE_CTE},
+dp AS (SELECT listener_id, played_at_date, count(*) AS n FROM live GROUP BY 1, 2),
+ds AS (SELECT listener_id, played_at_date, count(*) AS n
+      FROM (SELECT DISTINCT listener_id, played_at_date, song_name, artists FROM live) GROUP BY 1, 2),
+da AS (SELECT listener_id, played_at_date, count(DISTINCT artist) AS n
+      FROM (SELECT listener_id, played_at_date, unnest(artists) AS artist FROM live) GROUP BY 1, 2)
+SELECT dp.listener_id, dp.played_at_date AS date, dp.n AS play_count, coalesce(da.n, 0) AS unique_artists,
+       ds.n AS unique_songs
+FROM dp JOIN ds USING (listener_id, played_at_date) LEFT JOIN da USING (listener_id, played_at_date)
+"""
+
+STREAM_TOP_ARTISTS_SQL = f"""
+WITH {_LIVE_CTE},
+chart AS (SELECT artist, count(*) AS plays, count(DISTINCT listener_id) AS listeners
+      FROM (SELECT listener_id, unnest(artists) AS artist FROM live) GROUP BY 1),
+ranked AS (SELECT *, row_number() OVER (ORDER BY plays DESC, artist) AS rank FROM chart)
+SELECT rank, artist, plays, listeners FROM ranked WHERE rank <= 100
+"""

@@ -32,12 +32,12 @@ def norm(v):
         return v.isoformat(sep=" ")
     if isinstance(v, (dt.date,)):
         return v.isoformat()
+    if hasattr(v, "asDict"):
+        return norm(v.asDict())
     if isinstance(v, dict):
-        return tuple(sorted((norm(k), norm(x)) for k, x in v.items()))
+        return tuple(sorted(((norm(k), norm(x)) for k, x in v.items()), key=repr))
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(norm(x) for x in v)
     return v
 
 
