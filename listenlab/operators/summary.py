@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listenlab.functions.numbers import round_ratio_1dp
-from listenlab.functions.text import hour_label, thousands
+from listenlab.functions.text import hour_label, song_label, thousands
 from listenlab.operators.common import all_listener_ids, top_k
-from listenlab.operators.counts import peak_of_hours, plays_by_hour, plays_by_weekday
-from listenlab.operators.rankings import album_counts, artist_counts, song_counts
+from listenlab.operators.counts import peak_of_hours
 from listenlab.operators.streaks import streak_runs, streaks_of_runs
 
 NAME_PLAYS = "array<struct<name:string,plays:bigint>>"
@@ -29,31 +28,52 @@ def _ranked_list(counts: DataFrame, name: Column, order: list[Column], prefix: s
     return n.join(lists, "listener_id", "left")
 
 
+LISTENER_SONG_HOUR = ["listener_id", "played_at_date", "played_at_hour", "played_at_weekday", "album",
+                      "song_name", "artists"]
+
+
+def listener_song_hours(history: DataFrame) -> DataFrame:
+    """Distinct plays counted per listener, local date, hour, weekday, album and song.
+
+    Copies of a play share all these columns, so a hash ``distinct`` over them
+    plus the key removes copies without a sort. Every per-listener statistic is a
+    roll-up of this one aggregate, so its shuffle runs once and is reused.
+    """
+    cols = LISTENER_SONG_HOUR
+    return history.select(*cols, "played_at").distinct().groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
+
+
 def stats_summary(plays: DataFrame, listeners: DataFrame | None, balances: DataFrame | None,
                   as_of: str | dt.date) -> DataFrame:
     """All lifetime statistics of every listener in one row; idle listeners get zeros.
 
-    Built from a handful of per-listener pre-aggregates (hours, weekdays, album,
-    song and artist counts, active-day runs); every list or map is collected only
-    after it is bounded (24 hours, 7 days, top five).
+    ``plays`` may hold identical copies of a play; they count once. All figures
+    are roll-ups of :func:`listener_song_hours`; every list or map is collected
+    only after it is bounded (24 hours, 7 days, top five).
     """
-    hours = plays_by_hour(plays)
+    base = listener_song_hours(plays)
+    hours = base.groupBy("listener_id", "played_at_hour").agg(F.sum("n").alias("plays"))
     hour_stats = hours.groupBy("listener_id").agg(
         F.sum("plays").alias("plays"),
         F.map_from_entries(F.array_sort(F.collect_list(F.struct("played_at_hour", "plays")))).alias("plays_by_hour"),
     ).join(peak_of_hours(hours), "listener_id")
-    weekdays = plays_by_weekday(plays).groupBy("listener_id").agg(
+    weekdays = base.groupBy("listener_id", "played_at_weekday").agg(F.sum("n").alias("plays")).groupBy(
+        "listener_id").agg(
         F.map_from_entries(F.array_sort(F.collect_list(F.struct("played_at_weekday", "plays")))).alias(
             "plays_by_weekday"))
-    albums = _ranked_list(album_counts(plays), F.col("album"), [F.desc("plays"), F.asc("album")], "albums")
-    songs = _ranked_list(song_counts(plays), F.col("label"),
-                         [F.desc("plays"), F.asc("label"), F.asc("artists")], "songs")
-    artists = _ranked_list(artist_counts(plays), F.col("artist"), [F.desc("plays"), F.asc("artist")], "artists")
-    runs = streak_runs(plays)
+    album_n = base.groupBy("listener_id", "album").agg(F.sum("n").alias("plays"))
+    song_n = base.groupBy("listener_id", "song_name", "artists").agg(F.sum("n").alias("plays")).withColumn(
+        "label", song_label(F.col("song_name"), F.col("artists")))
+    artist_n = base.select("listener_id", "n", F.explode("artists").alias("artist")).groupBy(
+        "listener_id", "artist").agg(F.sum("n").alias("plays"))
+    albums = _ranked_list(album_n, F.col("album"), [F.desc("plays"), F.asc("album")], "albums")
+    songs = _ranked_list(song_n, F.col("label"), [F.desc("plays"), F.asc("label"), F.asc("artists")], "songs")
+    artists = _ranked_list(artist_n, F.col("artist"), [F.desc("plays"), F.asc("artist")], "artists")
+    runs = streak_runs(base)
     streaks = streaks_of_runs(runs, as_of).join(
         runs.groupBy("listener_id").agg(F.sum("days").alias("active_days")), "listener_id")
 
-    ids = all_listener_ids(listeners, plays)
+    ids = all_listener_ids(listeners, hour_stats)
     if balances is not None:
         opening = balances.groupBy("listener_id").agg(F.sum("opening_plays").alias("opening_plays"))
         ids = ids.join(opening, "listener_id", "left")

@@ -506,7 +506,7 @@ FROM play_history
 def stats_summary(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     """All lifetime statistics of each listener in one row."""
     t = Tables(spark, data_dir)
-    return summary.stats_summary(t.plays, t.listeners, t.opening_balances, as_of)
+    return summary.stats_summary(t.play_history, t.listeners, t.opening_balances, as_of)
 
 
 def listener_reports(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
