@@ -90,14 +90,22 @@ def dedup_plays(pages: DataFrame, listeners: DataFrame | None, default_tz: str =
     return dedup_items(page_items(pages), listeners, default_tz)
 
 
-def unseen(plays: DataFrame, history: DataFrame) -> DataFrame:
-    """Plays whose (listener_id, played_at) is not stored in ``history``.
+def stored_on_dates(history: DataFrame, plays: DataFrame) -> DataFrame:
+    """Stored keys restricted to the local dates that ``plays`` touch.
 
-    The local date is part of the anti-join key (it follows from the key, so the
-    result is unchanged); on a history partitioned by date this lets the scan
-    skip dates the incoming plays cannot touch.
+    The date follows from the key, so no match is lost. The distinct dates are
+    bounded by the calendar span of the data (a few thousand values), so they are
+    broadcast; on a history partitioned by date the semi-join on the partition
+    column becomes a dynamic partition filter and untouched dates are never read.
     """
-    stored = history.select("listener_id", "played_at", "played_at_date")
+    dates = plays.select("played_at_date").distinct()
+    keys = history.select("listener_id", "played_at", "played_at_date")
+    return keys.join(F.broadcast(dates), "played_at_date", "left_semi")
+
+
+def unseen(plays: DataFrame, history: DataFrame) -> DataFrame:
+    """Plays whose (listener_id, played_at) is not stored in ``history``."""
+    stored = stored_on_dates(history, plays)
     return plays.join(stored, ["listener_id", "played_at", "played_at_date"], "left_anti")
 
 

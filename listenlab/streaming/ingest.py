@@ -133,11 +133,12 @@ class IngestBatch:
 
     def merge_daily(self, spark: SparkSession, mine: DataFrame) -> None:
         """Recompute the daily table for the local dates this batch touched."""
-        dates = mine.select("played_at_date").distinct()
+        dates = F.broadcast(mine.select("played_at_date").distinct())
         appended = spark.read.parquet(self.tables.appended).select(*PLAY_COLUMNS)
-        plays = distinct_plays(self.history.select(*PLAY_COLUMNS).unionByName(appended))
-        touched = plays.join(dates, "played_at_date", "left_semi")
-        daily = counts.daily_stats(touched).checkpoint(eager=True)
+        touched = [t.join(dates, "played_at_date", "left_semi")
+                   for t in (self.history.select(*PLAY_COLUMNS), appended)]
+        plays = distinct_plays(touched[0].unionByName(touched[1]))
+        daily = counts.daily_stats(plays).checkpoint(eager=True)
         if daily.limit(1).count():
             sinks.overwrite_partitions(daily, self.tables.path("daily_stats"), ["date"])
 
