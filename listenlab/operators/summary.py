@@ -10,22 +10,33 @@ from pyspark.sql import functions as F
 from listenlab.functions.numbers import round_ratio_1dp
 from listenlab.functions.text import hour_label, song_label, thousands
 from listenlab.operators.common import all_listener_ids, top_k
-from listenlab.operators.counts import peak_of_hours
 from listenlab.operators.streaks import streak_runs, streaks_of_runs
 
 NAME_PLAYS = "array<struct<name:string,plays:bigint>>"
 SUMMARY_TOP = 5
 
 
-def _ranked_list(counts: DataFrame, name: Column, order: list[Column], prefix: str) -> DataFrame:
-    """Distinct count and the top five (name, plays) per listener, collected after the limit."""
-    n = counts.groupBy("listener_id").agg(F.count(F.lit(1)).alias(f"unique_{prefix}"))
-    top = top_k(counts.withColumn("_name", name), ["listener_id"], order, SUMMARY_TOP)
-    lists = top.groupBy("listener_id").agg(
-        F.array_sort(F.collect_list(F.struct("rank", F.col("_name").alias("name"), "plays"))).alias("_l"))
-    lists = lists.select("listener_id", F.transform(
-        "_l", lambda e: F.struct(e["name"].alias("name"), e["plays"].alias("plays"))).alias(f"top_{prefix}"))
-    return n.join(lists, "listener_id", "left")
+def _ranked_lists(items: DataFrame) -> DataFrame:
+    """Distinct counts and top fives of albums, songs and artists per listener, in one pass.
+
+    ``items`` holds (listener_id, kind, name, tiebreak, plays) for all three kinds;
+    one ranked window over (listener, kind) limits each list to five before it is
+    collected, ordered by plays descending, then name, then the tie-break.
+    """
+    ranked = top_k(items, ["listener_id", "kind"], [F.desc("plays"), F.asc("name"), F.asc("tiebreak")],
+                   SUMMARY_TOP)
+    lists = ranked.groupBy("listener_id", "kind").agg(
+        F.array_sort(F.collect_list(F.struct("rank", "name", "plays"))).alias("_l"))
+    lists = lists.select("listener_id", "kind", F.transform(
+        "_l", lambda e: F.struct(e["name"].alias("name"), e["plays"].alias("plays"))).alias("top"))
+    sizes = items.groupBy("listener_id", "kind").agg(F.count(F.lit(1)).alias("uniq"))
+    both = sizes.join(lists, ["listener_id", "kind"], "left")
+    cols = []
+    for kind in ("albums", "songs", "artists"):
+        hit = F.col("kind") == kind
+        cols += [F.max(F.when(hit, F.col("uniq"))).alias(f"unique_{kind}"),
+                 F.first(F.when(hit, F.col("top")), ignorenulls=True).alias(f"top_{kind}")]
+    return both.groupBy("listener_id").agg(*cols)
 
 
 LISTENER_SONG_HOUR = ["listener_id", "played_at_date", "played_at_hour", "played_at_weekday", "album",
@@ -56,19 +67,27 @@ def stats_summary(plays: DataFrame, listeners: DataFrame | None, balances: DataF
     hour_stats = hours.groupBy("listener_id").agg(
         F.sum("plays").alias("plays"),
         F.map_from_entries(F.array_sort(F.collect_list(F.struct("played_at_hour", "plays")))).alias("plays_by_hour"),
-    ).join(peak_of_hours(hours), "listener_id")
+        F.max(F.struct(F.col("plays"), (-F.col("played_at_hour")).alias("neg_hour"))).alias("_peak"),
+    ).withColumn("peak_hour", -F.col("_peak.neg_hour")).drop("_peak")
     weekdays = base.groupBy("listener_id", "played_at_weekday").agg(F.sum("n").alias("plays")).groupBy(
         "listener_id").agg(
         F.map_from_entries(F.array_sort(F.collect_list(F.struct("played_at_weekday", "plays")))).alias(
             "plays_by_weekday"))
-    album_n = base.groupBy("listener_id", "album").agg(F.sum("n").alias("plays"))
-    song_n = base.groupBy("listener_id", "song_name", "artists").agg(F.sum("n").alias("plays")).withColumn(
-        "label", song_label(F.col("song_name"), F.col("artists")))
-    artist_n = base.select("listener_id", "n", F.explode("artists").alias("artist")).groupBy(
-        "listener_id", "artist").agg(F.sum("n").alias("plays"))
-    albums = _ranked_list(album_n, F.col("album"), [F.desc("plays"), F.asc("album")], "albums")
-    songs = _ranked_list(song_n, F.col("label"), [F.desc("plays"), F.asc("label"), F.asc("artists")], "songs")
-    artists = _ranked_list(artist_n, F.col("artist"), [F.desc("plays"), F.asc("artist")], "artists")
+    no_tiebreak = F.array().cast("array<string>")
+    items = base.groupBy("listener_id", "album").agg(F.sum("n").alias("plays")).select(
+        "listener_id", F.lit("albums").alias("kind"), F.col("album").alias("name"),
+        no_tiebreak.alias("tiebreak"), "plays")
+    items = items.unionByName(
+        base.groupBy("listener_id", "song_name", "artists").agg(F.sum("n").alias("plays")).select(
+            "listener_id", F.lit("songs").alias("kind"),
+            song_label(F.col("song_name"), F.col("artists")).alias("name"),
+            F.col("artists").alias("tiebreak"), "plays"))
+    items = items.unionByName(
+        base.select("listener_id", "n", F.explode("artists").alias("artist")).groupBy(
+            "listener_id", "artist").agg(F.sum("n").alias("plays")).select(
+            "listener_id", F.lit("artists").alias("kind"), F.col("artist").alias("name"),
+            no_tiebreak.alias("tiebreak"), "plays"))
+    lists = _ranked_lists(items)
     runs = streak_runs(base)
     streaks = streaks_of_runs(runs, as_of).join(
         runs.groupBy("listener_id").agg(F.sum("days").alias("active_days")), "listener_id")
@@ -80,8 +99,7 @@ def stats_summary(plays: DataFrame, listeners: DataFrame | None, balances: DataF
     else:
         ids = ids.withColumn("opening_plays", F.lit(None).cast("long"))
     out = (ids.join(hour_stats, "listener_id", "left").join(weekdays, "listener_id", "left")
-           .join(albums, "listener_id", "left").join(songs, "listener_id", "left")
-           .join(artists, "listener_id", "left").join(streaks, "listener_id", "left"))
+           .join(lists, "listener_id", "left").join(streaks, "listener_id", "left"))
 
     def zero(c: str) -> Column:
         return F.coalesce(F.col(c), F.lit(0)).cast("long")
