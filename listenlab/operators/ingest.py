@@ -18,13 +18,6 @@ from listenlab.sources.snapshots import clean_snapshot_rows
 _PAYLOAD = ["song_name", "artists", "album", "played_at_utc"]
 
 
-def listener_zones(listeners: DataFrame | None, default_tz: str = DEFAULT_TZ) -> DataFrame | None:
-    """(listener_id, tz) with missing zones left null; the default is applied on use."""
-    if listeners is None:
-        return None
-    return listeners.select("listener_id", "tz")
-
-
 def with_zone(df: DataFrame, listeners: DataFrame | None, default_tz: str = DEFAULT_TZ) -> DataFrame:
     """Attach each row's zone: the listener's tz, or ``default_tz`` when unknown.
 
@@ -34,7 +27,7 @@ def with_zone(df: DataFrame, listeners: DataFrame | None, default_tz: str = DEFA
     """
     if listeners is None:
         return df.withColumn("_tz", F.lit(default_tz))
-    zones = listener_zones(listeners).withColumnRenamed("tz", "_tz")
+    zones = listeners.select("listener_id", F.col("tz").alias("_tz"))
     return df.join(zones, "listener_id", "left").withColumn(
         "_tz", F.coalesce(F.col("_tz"), F.lit(default_tz))
     )

@@ -8,7 +8,6 @@ result over the tables registered as views under their names.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from listenlab.operators import counts, rankings, reach, recency, streaks, summary
 from listenlab.operators.quality import history_duplicate_report as _dups
