@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from listenlab.plans import ingest as ingest_sql
 from listenlab.plans.context import Tables
+from listenlab.plans.history import AS_OF
 from listenlab.streaming import dedup, ingest
 from listenlab.tables import table_path
 
@@ -48,14 +49,14 @@ def catch_up(spark: SparkSession, data_dir: str, name: str,
     tables = ingest.StreamTables(work_folder(spark, name))
     ingest.start_tables(spark, t.play_history, t.opening_balances, tables, aggregates)
     q = ingest.start_ingest_stream(landed_pages(spark, data_dir), t.play_history, t.listeners, tables,
-                                   aggregates=aggregates)
+                                   aggregates=aggregates, balances=t.opening_balances, as_of=AS_OF)
     q.awaitTermination()
     return tables
 
 
 def sync_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every play the ingest stream appended to the history."""
-    return ingest.appended_plays(spark, catch_up(spark, data_dir, "sync_history_stream", ("counters",)))
+    return ingest.appended_plays(spark, catch_up(spark, data_dir, "sync_history_stream", ("counters", "outputs")))
 
 
 def stream_listener_counters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,14 @@ batch replayed after a failure writes the same result again:
 
 * new plays are those whose key is neither in the starting history nor appended by
   an earlier micro-batch (an anti-join against both), stamped with the batch id;
-* every live aggregate is written as a per-batch delta, computed from the rows
+* the hourly and artist aggregates are per-batch deltas, computed from the rows
   stamped with that batch id and written into a folder named by it (a replay
   overwrites it);
-* the daily table is merged by overwriting the local dates a batch touched.
+* lifetime counters are upserted into a table keyed by listener and bucketed by a
+  hash of it: a batch rewrites only the buckets its listeners fall in, and marks them
+  with its id, so a replay skips buckets it already applied;
+* the daily table is merged by overwriting the local dates a batch touched;
+* snapshot documents and reports of the listeners with new plays are rewritten.
 
 Late pages are never dropped: the history check is exact, not a watermark. The
 starting aggregates are computed from the starting history before the stream
@@ -17,6 +21,7 @@ starts, so every live result equals the batch result over history plus new plays
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from dataclasses import dataclass
 
@@ -25,15 +30,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from listenlab.functions.times import DEFAULT_TZ
-from listenlab.operators import counts, ingest
-from listenlab.operators.common import credits
+from listenlab.operators import counts, ingest, recency, summary
+from listenlab.operators.common import credits, top_k
 from listenlab.sources import sinks
 from listenlab.sources.history import KEY, PLAY_COLUMNS, distinct_plays
 from listenlab.sources.pages import distinct_pages, page_items
 
 BATCH_COL = "stream_batch"
 START = -1
-AGGREGATES = ("counters", "hours", "artists", "daily")
+AGGREGATES = ("counters", "hours", "artists", "daily", "outputs")
+# Hash buckets of the counters table; a micro-batch rewrites the buckets it touches.
+COUNTER_BUCKETS = 64
+SNAPSHOT_SIZE = 200
+
+
+def counter_bucket(buckets: int = COUNTER_BUCKETS):
+    """The counters-table bucket of a listener."""
+    return F.pmod(F.xxhash64("listener_id"), F.lit(buckets)).cast("int")
 
 
 @dataclass(frozen=True)
@@ -72,11 +85,6 @@ def _write_delta(df: DataFrame, tables: StreamTables, name: str, batch: int) ->
 def _deltas(plays: DataFrame, aggregates: tuple[str, ...], balances: DataFrame | None = None) -> dict[str, DataFrame]:
     """Additive aggregates of a set of distinct plays, as (table name, rows)."""
     out = {}
-    if "counters" in aggregates:
-        out["counter_deltas"] = plays.groupBy("listener_id").agg(F.count(F.lit(1)).alias("plays"))
-        if balances is not None:
-            opening = balances.groupBy("listener_id").agg(F.sum("opening_plays").alias("plays"))
-            out["counter_deltas"] = out["counter_deltas"].unionByName(opening)
     if "hours" in aggregates:
         out["hour_deltas"] = counts.plays_by_hour(plays)
     if "artists" in aggregates:
@@ -91,6 +99,11 @@ def start_tables(spark: SparkSession, history: DataFrame, balances: DataFrame |
     plays = distinct_plays(history)
     for name, df in _deltas(plays, aggregates, balances).items():
         _write_delta(df, tables, name, START)
+    if "counters" in aggregates or "outputs" in aggregates:
+        start = counts.total_plays(plays, balances).select(
+            "listener_id", F.lit(0).cast("long").alias("new_plays"), "total_plays",
+            F.lit(START).cast("long").alias("applied_batch"), counter_bucket().alias("bucket"))
+        sinks.overwrite_partitions(start, tables.path("counters"), ["bucket"])
     if "daily" in aggregates:
         sinks.overwrite_partitions(counts.daily_stats(plays), tables.path("daily_stats"), ["date"])
 
@@ -99,12 +112,15 @@ class IngestBatch:
     """The ``foreachBatch`` body of the ingest stream."""
 
     def __init__(self, history: DataFrame, listeners: DataFrame | None, tables: StreamTables,
-                 default_tz: str = DEFAULT_TZ, aggregates: tuple[str, ...] = AGGREGATES):
+                 default_tz: str = DEFAULT_TZ, aggregates: tuple[str, ...] = AGGREGATES,
+                 balances: DataFrame | None = None, as_of: str | None = None):
         self.history = history
         self.listeners = listeners
         self.tables = tables
         self.default_tz = default_tz
         self.aggregates = aggregates
+        self.balances = balances
+        self.as_of = as_of
 
     def stored_keys(self, spark: SparkSession) -> DataFrame:
         keys = self.history.select(*KEY, "played_at_date")
@@ -128,8 +144,51 @@ class IngestBatch:
         mine = mine.select(*PLAY_COLUMNS)
         for name, df in _deltas(mine, self.aggregates).items():
             _write_delta(df, self.tables, name, batch_id)
+        if "counters" in self.aggregates or "outputs" in self.aggregates:
+            self.upsert_counters(spark, mine, batch_id)
         if "daily" in self.aggregates:
             self.merge_daily(spark, mine)
+        if "outputs" in self.aggregates:
+            self.refresh_outputs(spark, mine)
+
+    def upsert_counters(self, spark: SparkSession, mine: DataFrame, batch_id: int) -> None:
+        """Add this batch's new plays to the counters of its listeners' buckets.
+
+        Buckets already marked with this batch id (a replay after the write) are
+        skipped, so no play is counted twice.
+        """
+        path = self.tables.path("counters")
+        delta = mine.groupBy("listener_id").agg(F.count(F.lit(1)).alias("_add")).withColumn(
+            "bucket", counter_bucket())
+        buckets = delta.select("bucket").distinct()
+        state = spark.read.parquet(path).join(F.broadcast(buckets), "bucket", "left_semi")
+        done = state.where(F.col("applied_batch") >= batch_id).select("bucket").distinct()
+        pending = F.broadcast(buckets.join(F.broadcast(done), "bucket", "left_anti"))
+        old = state.join(pending, "bucket", "left_semi")
+        add = delta.join(pending, "bucket", "left_semi")
+        new = old.join(add, ["listener_id", "bucket"], "full_outer").select(
+            "listener_id",
+            (F.coalesce("new_plays", F.lit(0)) + F.coalesce("_add", F.lit(0))).cast("long").alias("new_plays"),
+            (F.coalesce("total_plays", F.lit(0)) + F.coalesce("_add", F.lit(0))).cast("long").alias("total_plays"),
+            F.lit(batch_id).cast("long").alias("applied_batch"), "bucket",
+        ).checkpoint(eager=True)
+        if new.limit(1).count():
+            sinks.overwrite_partitions(new, path, ["bucket"])
+
+    def refresh_outputs(self, spark: SparkSession, mine: DataFrame) -> None:
+        """Rewrite the snapshot document and report of every listener with new plays."""
+        ids = F.broadcast(mine.select("listener_id").distinct().checkpoint(eager=True))
+        appended = spark.read.parquet(self.tables.appended).select(*PLAY_COLUMNS)
+        plays = distinct_plays(self.history.select(*PLAY_COLUMNS).join(ids, "listener_id", "left_semi")
+                               .unionByName(appended.join(ids, "listener_id", "left_semi")))
+        totals = live_counters(spark, self.tables).join(ids, "listener_id", "left_semi")
+        sinks.write_snapshot_documents(recency.snapshot_documents(plays, totals, SNAPSHOT_SIZE),
+                                       self.tables.path("snapshots"))
+        people = self.listeners.join(ids, "listener_id", "left_semi") if self.listeners is not None else None
+        bal = self.balances.join(ids, "listener_id", "left_semi") if self.balances is not None else None
+        as_of = self.as_of or dt.date.today().isoformat()
+        stats = summary.stats_summary(plays, people, bal, as_of).join(ids, "listener_id", "left_semi")
+        sinks.write_reports(summary.listener_reports(stats), self.tables.path("reports"))
 
     def merge_daily(self, spark: SparkSession, mine: DataFrame) -> None:
         """Recompute the daily table for the local dates this batch touched."""
@@ -146,14 +205,17 @@ class IngestBatch:
 def start_ingest_stream(pages: DataFrame, history: DataFrame, listeners: DataFrame | None,
                         tables: StreamTables, available_now: bool = True,
                         interval: str = "30 minutes", default_tz: str = DEFAULT_TZ,
-                        aggregates: tuple[str, ...] = AGGREGATES) -> StreamingQuery:
+                        aggregates: tuple[str, ...] = AGGREGATES, balances: DataFrame | None = None,
+                        as_of: str | None = None) -> StreamingQuery:
     """Start the ingest stream with a durable checkpoint.
 
     ``available_now`` processes everything landed so far and stops; otherwise a
-    micro-batch runs every ``interval``. ``aggregates`` names the live tables to
-    maintain besides the appended plays: counters, hours, artists, daily.
+    micro-batch runs every ``interval``. ``aggregates`` names what to maintain
+    besides the appended plays: counters, hours, artists, daily, and outputs
+    (snapshot documents and reports of changed listeners, streaks as of ``as_of``,
+    today when None).
     """
-    body = IngestBatch(history, listeners, tables, default_tz, aggregates)
+    body = IngestBatch(history, listeners, tables, default_tz, aggregates, balances, as_of)
     writer = pages.writeStream.foreachBatch(body).option(
         "checkpointLocation", tables.checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
@@ -170,10 +232,7 @@ def appended_plays(spark: SparkSession, tables: StreamTables) -> DataFrame:
 
 def live_counters(spark: SparkSession, tables: StreamTables) -> DataFrame:
     """Lifetime counter per listener: starting plays and balances plus streamed new plays."""
-    d = spark.read.parquet(tables.path("counter_deltas"))
-    return d.groupBy("listener_id").agg(
-        F.sum(F.when(F.col(BATCH_COL) != START, F.col("plays")).otherwise(0)).cast("long").alias("new_plays"),
-        F.sum("plays").cast("long").alias("total_plays"))
+    return spark.read.parquet(tables.path("counters")).select("listener_id", "new_plays", "total_plays")
 
 
 def live_hours(spark: SparkSession, tables: StreamTables) -> DataFrame:
@@ -184,8 +243,6 @@ def live_hours(spark: SparkSession, tables: StreamTables) -> DataFrame:
 
 def live_artist_chart(spark: SparkSession, tables: StreamTables, k: int = 100) -> DataFrame:
     """The population artist chart with distinct listeners, kept current by the stream."""
-    from listenlab.operators.common import top_k
-
     d = spark.read.parquet(tables.path("artist_deltas"))
     pairs = d.groupBy("artist", "listener_id").agg(F.sum("plays").alias("plays"))
     chart = pairs.groupBy("artist").agg(F.sum("plays").cast("long").alias("plays"),

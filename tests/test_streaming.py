@@ -71,6 +71,11 @@ def test_stream_equals_batch_across_restart(spark, tables, scratch):
         "listener_id", F.coalesce("count", F.lit(0)).alias("new_plays"), "total_plays")
     assert spark_rows(live.live_counters(spark, t)) == spark_rows(expect)
 
+    changed = {str(r.listener_id) for r in want.select("listener_id").distinct().collect()}
+    for out in ("snapshots", "reports"):
+        written = {d.split("=", 1)[1] for d in os.listdir(t.path(out)) if d.startswith("listener=")}
+        assert written == changed
+
 
 def test_replayed_micro_batch_changes_nothing(spark, tables, scratch):
     t = live.StreamTables(scratch)
