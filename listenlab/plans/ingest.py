@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from listenlab.operators import ingest, quality
 from listenlab.plans.context import Tables
 from listenlab.sources import pages as page_source
+from listenlab.sources.history import PLAY_COLUMNS
 from listenlab.sources import snapshots as snapshot_source
 
 
@@ -182,7 +183,7 @@ def sync_history(spark: SparkSession, data_dir: str) -> DataFrame:
     from_snapshots = ingest.backfill_snapshots(t.snapshot_docs, t.play_history, t.listeners)
     stored = t.play_history.select("listener_id", "played_at", "played_at_date").unionByName(
         from_snapshots.select("listener_id", "played_at", "played_at_date"))
-    return ingest.unseen(ingest.dedup_plays(t.play_pages, t.listeners), stored)
+    return ingest.unseen(ingest.dedup_plays(t.play_pages, t.listeners), stored).select(*PLAY_COLUMNS)
 
 
 SYNC_HISTORY_SQL = f"""
