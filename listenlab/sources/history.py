@@ -16,6 +16,12 @@ PLAY_COLUMNS = [
 
 HISTORY_COLUMNS = PLAY_COLUMNS + ["created_at"]
 
+PLAY_SCHEMA = (
+    "listener_id bigint, batch_id bigint, item_pos int, song_name string, artists array<string>, "
+    "album string, played_at_utc timestamp, played_at timestamp_ntz, played_at_date date, "
+    "played_at_hour int, played_at_weekday string"
+)
+
 
 def distinct_plays(history: DataFrame) -> DataFrame:
     """One row per (listener_id, played_at).

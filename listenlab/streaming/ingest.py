@@ -33,7 +33,7 @@ from listenlab.functions.times import DEFAULT_TZ
 from listenlab.operators import counts, ingest, recency, summary
 from listenlab.operators.common import credits, top_k
 from listenlab.sources import sinks
-from listenlab.sources.history import KEY, PLAY_COLUMNS, distinct_plays
+from listenlab.sources.history import KEY, PLAY_COLUMNS, PLAY_SCHEMA, distinct_plays
 from listenlab.sources.pages import distinct_pages, page_items
 
 BATCH_COL = "stream_batch"
@@ -44,6 +44,23 @@ COUNTER_BUCKETS = 64
 SNAPSHOT_SIZE = 200
 
 
+# Schemas of the tables the stream keeps, so that empty tables read back.
+LIVE_SCHEMAS = {
+    "counters": "listener_id bigint, new_plays bigint, total_plays bigint, applied_batch bigint, bucket int",
+    "hour_deltas": "listener_id bigint, played_at_hour int, plays bigint, stream_batch int",
+    "artist_deltas": "artist string, listener_id bigint, plays bigint, stream_batch int",
+    "daily_stats": "listener_id bigint, play_count bigint, unique_artists bigint, unique_songs bigint, date date",
+    "appended_plays": PLAY_SCHEMA + ", created_at timestamp, run_id string",
+}
+
+
+def read_live(spark: SparkSession, tables: "StreamTables", name: str) -> DataFrame:
+    """One of the stream's tables; empty (with its schema) before anything is written."""
+    schema = LIVE_SCHEMAS[name]
+    table = sinks.read_parquet_or_none(spark, tables.path(name), schema)
+    return table if table is not None else spark.createDataFrame([], schema)
+
+
 def counter_bucket(buckets: int = COUNTER_BUCKETS):
     """The counters-table bucket of a listener."""
     return F.pmod(F.xxhash64("listener_id"), F.lit(buckets)).cast("int")
@@ -124,10 +141,8 @@ class IngestBatch:
 
     def stored_keys(self, spark: SparkSession) -> DataFrame:
         keys = self.history.select(*KEY, "played_at_date")
-        appended = sinks.read_parquet_or_none(spark, self.tables.appended)
-        if appended is not None:
-            keys = keys.unionByName(appended.select(*KEY, "played_at_date"))
-        return keys
+        appended = read_live(spark, self.tables, "appended_plays")
+        return keys.unionByName(appended.select(*KEY, "played_at_date"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -140,7 +155,7 @@ class IngestBatch:
         run_id = f"stream-{batch_id}"
         sinks.append_plays(new.select(*PLAY_COLUMNS), self.tables.appended, run_id)
 
-        mine = spark.read.parquet(self.tables.appended).where(F.col(sinks.RUN_COLUMN) == run_id)
+        mine = read_live(spark, self.tables, "appended_plays").where(F.col(sinks.RUN_COLUMN) == run_id)
         mine = mine.select(*PLAY_COLUMNS)
         for name, df in _deltas(mine, self.aggregates).items():
             _write_delta(df, self.tables, name, batch_id)
@@ -161,7 +176,7 @@ class IngestBatch:
         delta = mine.groupBy("listener_id").agg(F.count(F.lit(1)).alias("_add")).withColumn(
             "bucket", counter_bucket())
         buckets = delta.select("bucket").distinct()
-        state = spark.read.parquet(path).join(F.broadcast(buckets), "bucket", "left_semi")
+        state = read_live(spark, self.tables, "counters").join(F.broadcast(buckets), "bucket", "left_semi")
         done = state.where(F.col("applied_batch") >= batch_id).select("bucket").distinct()
         pending = F.broadcast(buckets.join(F.broadcast(done), "bucket", "left_anti"))
         old = state.join(pending, "bucket", "left_semi")
@@ -178,7 +193,7 @@ class IngestBatch:
     def refresh_outputs(self, spark: SparkSession, mine: DataFrame) -> None:
         """Rewrite the snapshot document and report of every listener with new plays."""
         ids = F.broadcast(mine.select("listener_id").distinct().checkpoint(eager=True))
-        appended = spark.read.parquet(self.tables.appended).select(*PLAY_COLUMNS)
+        appended = read_live(spark, self.tables, "appended_plays").select(*PLAY_COLUMNS)
         plays = distinct_plays(self.history.select(*PLAY_COLUMNS).join(ids, "listener_id", "left_semi")
                                .unionByName(appended.join(ids, "listener_id", "left_semi")))
         totals = live_counters(spark, self.tables).join(ids, "listener_id", "left_semi")
@@ -193,7 +208,7 @@ class IngestBatch:
     def merge_daily(self, spark: SparkSession, mine: DataFrame) -> None:
         """Recompute the daily table for the local dates this batch touched."""
         dates = F.broadcast(mine.select("played_at_date").distinct())
-        appended = spark.read.parquet(self.tables.appended).select(*PLAY_COLUMNS)
+        appended = read_live(spark, self.tables, "appended_plays").select(*PLAY_COLUMNS)
         touched = [t.join(dates, "played_at_date", "left_semi")
                    for t in (self.history.select(*PLAY_COLUMNS), appended)]
         plays = distinct_plays(touched[0].unionByName(touched[1]))
@@ -224,26 +239,23 @@ def start_ingest_stream(pages: DataFrame, history: DataFrame, listeners: DataFra
 
 def appended_plays(spark: SparkSession, tables: StreamTables) -> DataFrame:
     """Every play the stream appended, one row per key."""
-    table = sinks.read_parquet_or_none(spark, tables.appended)
-    if table is None:
-        raise ValueError(f"nothing appended under {tables.appended}")
-    return table.select(*PLAY_COLUMNS)
+    return read_live(spark, tables, "appended_plays").select(*PLAY_COLUMNS)
 
 
 def live_counters(spark: SparkSession, tables: StreamTables) -> DataFrame:
     """Lifetime counter per listener: starting plays and balances plus streamed new plays."""
-    return spark.read.parquet(tables.path("counters")).select("listener_id", "new_plays", "total_plays")
+    return read_live(spark, tables, "counters").select("listener_id", "new_plays", "total_plays")
 
 
 def live_hours(spark: SparkSession, tables: StreamTables) -> DataFrame:
     """Plays per listener and local hour, kept current by the stream."""
-    d = spark.read.parquet(tables.path("hour_deltas"))
+    d = read_live(spark, tables, "hour_deltas")
     return d.groupBy("listener_id", "played_at_hour").agg(F.sum("plays").cast("long").alias("plays"))
 
 
 def live_artist_chart(spark: SparkSession, tables: StreamTables, k: int = 100) -> DataFrame:
     """The population artist chart with distinct listeners, kept current by the stream."""
-    d = spark.read.parquet(tables.path("artist_deltas"))
+    d = read_live(spark, tables, "artist_deltas")
     pairs = d.groupBy("artist", "listener_id").agg(F.sum("plays").alias("plays"))
     chart = pairs.groupBy("artist").agg(F.sum("plays").cast("long").alias("plays"),
                                         F.count(F.lit(1)).alias("listeners"))
@@ -252,5 +264,5 @@ def live_artist_chart(spark: SparkSession, tables: StreamTables, k: int = 100) -
 
 def live_daily_stats(spark: SparkSession, tables: StreamTables) -> DataFrame:
     """Per listener and local date: plays, distinct artists and songs, kept current by the stream."""
-    return spark.read.parquet(tables.path("daily_stats")).select(
+    return read_live(spark, tables, "daily_stats").select(
         "listener_id", "date", "play_count", "unique_artists", "unique_songs")

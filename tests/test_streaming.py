@@ -104,3 +104,47 @@ def test_watermarked_dedup_keeps_one_per_key(spark, sf001):
     t = Tables(spark, sf001)
     all_keys = ingest.dedup_plays(t.play_pages, t.listeners).select("listener_id", "played_at")
     assert out.select("listener_id", "played_at").join(all_keys, ["listener_id", "played_at"], "left_anti").count() == 0
+
+
+def test_overlapping_polls_late_play_kept_by_ingest_dropped_by_watermark(spark, tables, scratch):
+    import datetime as dt
+
+    from listenlab.streaming.dedup import run_dedup_stream
+    from tests import fixtures as fx
+
+    fetched = dt.datetime(2024, 10, 28, 10, 0, tzinfo=fx.UTC)
+    first = fx.pages(spark, [(1, 1, fetched, fx.F1_ITEMS)])
+    extra = [fx.item("2024-01-01T00:00:00Z", "Old", ["D"], "Four"),
+             fx.item("2024-10-28T10:00:00Z", "New", ["E"], "Five")]
+    second = fx.pages(spark, [(1, 2, fetched + dt.timedelta(hours=1), fx.F1_ITEMS + extra)])
+    files = []
+    for i, df in enumerate((first, second)):
+        path = os.path.join(scratch, f"poll-{i}")
+        df.coalesce(1).write.parquet(path)
+        files.append(path)
+    landing = os.path.join(scratch, "landing")
+    link_into(landing, files[:1])
+    people = fx.listeners(spark)
+    empty = tables.play_history.limit(0)
+
+    t = live.StreamTables(os.path.join(scratch, "ingest"))
+    live.start_tables(spark, empty, None, t, ("counters",))
+    run(spark, landing, t, empty, people, ("counters",), first.schema)
+    assert live.appended_plays(spark, t).count() == 6
+    link_into(landing, files[1:])
+    run(spark, landing, t, empty, people, ("counters",), first.schema)
+    assert live.appended_plays(spark, t).count() == 8
+    assert live.live_counters(spark, t).first().total_plays == 8
+
+    out = os.path.join(scratch, "dedup")
+    stream_landing = os.path.join(scratch, "landing2")
+    link_into(stream_landing, files[:1])
+    pages = live.page_stream(spark, stream_landing, first.schema, max_files_per_trigger=1)
+    run_dedup_stream(pages, people, out, os.path.join(scratch, "dedup_cp"), "2 days")
+    assert spark.read.parquet(out).count() == 6
+    link_into(stream_landing, files[1:])
+    pages = live.page_stream(spark, stream_landing, first.schema, max_files_per_trigger=1)
+    run_dedup_stream(pages, people, out, os.path.join(scratch, "dedup_cp"), "2 days")
+    kept = spark.read.parquet(out)
+    assert kept.count() == 7
+    assert kept.where("song_name = 'Old'").count() == 0
