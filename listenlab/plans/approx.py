@@ -20,14 +20,14 @@ def approx_population_uniques(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_artist_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per artist: exact credited plays and estimated distinct listeners."""
-    return sketches.approx_artist_reach(Tables(spark, data_dir).plays)
+    return sketches.approx_artist_reach(Tables(spark, data_dir).plays_of("artists"))
 
 
 def approx_daily_active_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per local date: exact plays and estimated distinct listeners from mergeable sketches."""
-    return sketches.approx_daily_active_listeners(Tables(spark, data_dir).plays)
+    return sketches.approx_daily_active_listeners(Tables(spark, data_dir).plays_of("played_at_date"))
 
 
 def approx_top_artists_population(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The population artist chart from a frequent-items sketch."""
-    return sketches.approx_top_artists_population(Tables(spark, data_dir).plays, k)
+    return sketches.approx_top_artists_population(Tables(spark, data_dir).plays_of("artists"), k)

@@ -22,5 +22,9 @@ class Tables:
 
     @property
     def plays(self) -> DataFrame:
-        """Distinct stored plays: one row per (listener_id, played_at)."""
+        """Distinct stored plays: one row per (listener_id, played_at), all columns."""
         return distinct_plays(self.play_history)
+
+    def plays_of(self, *columns: str) -> DataFrame:
+        """Distinct stored plays with only the key and ``columns``."""
+        return distinct_plays(self.play_history, columns)

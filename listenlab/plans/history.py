@@ -24,7 +24,7 @@ CREDITS_CTE = "credits AS (SELECT listener_id, played_at, played_at_date, played
 def total_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lifetime counter per listener: stored plays plus the legacy opening balance."""
     t = Tables(spark, data_dir)
-    return counts.total_plays(t.plays, t.opening_balances)
+    return counts.total_plays(t.plays_of(), t.opening_balances)
 
 
 TOTAL_PLAYS_SQL = f"""
@@ -39,7 +39,7 @@ FROM s FULL OUTER JOIN o ON s.listener_id = o.listener_id
 
 def plays_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listener's plays per local hour of day."""
-    return counts.plays_by_hour(Tables(spark, data_dir).plays)
+    return counts.plays_by_hour(Tables(spark, data_dir).plays_of("played_at_hour"))
 
 
 PLAYS_BY_HOUR_SQL = f"""
@@ -50,7 +50,7 @@ SELECT listener_id, played_at_hour, count(*) AS plays FROM plays GROUP BY 1, 2
 
 def plays_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listener's plays per local day of the week."""
-    return counts.plays_by_weekday(Tables(spark, data_dir).plays)
+    return counts.plays_by_weekday(Tables(spark, data_dir).plays_of("played_at_weekday"))
 
 
 PLAYS_BY_WEEKDAY_SQL = f"""
@@ -61,7 +61,7 @@ SELECT listener_id, played_at_weekday, count(*) AS plays FROM plays GROUP BY 1,
 
 def hour_weekday_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listener's plays per local weekday and hour."""
-    return counts.hour_weekday_heatmap(Tables(spark, data_dir).plays)
+    return counts.hour_weekday_heatmap(Tables(spark, data_dir).plays_of("played_at_weekday", "played_at_hour"))
 
 
 HOUR_WEEKDAY_HEATMAP_SQL = f"""
@@ -72,7 +72,7 @@ SELECT listener_id, played_at_weekday, played_at_hour, count(*) AS plays FROM pl
 
 def population_listening_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Population plays and listeners per local weekday and hour."""
-    return counts.population_listening_patterns(Tables(spark, data_dir).plays)
+    return counts.population_listening_patterns(Tables(spark, data_dir).plays_of("played_at_weekday", "played_at_hour"))
 
 
 POPULATION_LISTENING_PATTERNS_SQL = f"""
@@ -84,7 +84,7 @@ FROM plays GROUP BY 1, 2
 
 def unique_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listener's distinct artists, album names and songs."""
-    return counts.unique_counts(Tables(spark, data_dir).plays)
+    return counts.unique_counts(Tables(spark, data_dir).plays_of("album", "song_name", "artists"))
 
 
 UNIQUE_COUNTS_SQL = f"""
@@ -118,7 +118,7 @@ CASE WHEN {d} = 0 THEN 0.0
 
 def daily_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listener's plays per active local day, rounded to one decimal."""
-    return counts.daily_average(Tables(spark, data_dir).plays)
+    return counts.daily_average(Tables(spark, data_dir).plays_of("played_at_date"))
 
 
 DAILY_AVERAGE_SQL = f"""
@@ -131,7 +131,7 @@ SELECT listener_id, plays, active_days, {ROUND_RATIO_SQL.format(n="plays", d="ac
 def peak_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listener's busiest local hour (earliest on ties) and its plays."""
     t = Tables(spark, data_dir)
-    return counts.peak_hour(t.plays, t.listeners)
+    return counts.peak_hour(t.plays_of("played_at_hour"), t.listeners)
 
 
 PEAK_HOUR_SQL = f"""
@@ -147,7 +147,7 @@ FROM ids LEFT JOIN r ON r.listener_id = ids.listener_id AND r.rk = 1
 
 def daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per listener and local date: plays, distinct artists and distinct songs."""
-    return counts.daily_stats(Tables(spark, data_dir).plays)
+    return counts.daily_stats(Tables(spark, data_dir).plays_of("played_at_date", "song_name", "artists"))
 
 
 DAILY_STATS_SQL = f"""
@@ -164,7 +164,7 @@ FROM p JOIN s USING (listener_id, played_at_date) LEFT JOIN a USING (listener_id
 
 def monthly_listener_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per listener and local month: plays, active days and distinct artists, albums, songs."""
-    return counts.monthly_listener_stats(Tables(spark, data_dir).plays)
+    return counts.monthly_listener_stats(Tables(spark, data_dir).plays_of("played_at_date", "album", "song_name", "artists"))
 
 
 MONTHLY_LISTENER_STATS_SQL = f"""
@@ -184,7 +184,7 @@ FROM p JOIN s USING (listener_id, month) LEFT JOIN a USING (listener_id, month)
 
 def daily_active_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per local date: listeners with a play and their plays."""
-    return counts.daily_active_listeners(Tables(spark, data_dir).plays)
+    return counts.daily_active_listeners(Tables(spark, data_dir).plays_of("played_at_date"))
 
 
 DAILY_ACTIVE_LISTENERS_SQL = f"""
@@ -196,7 +196,7 @@ SELECT played_at_date AS date, count(DISTINCT listener_id) AS listeners, count(*
 def cumulative_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listener's running lifetime counter at the end of every active local date."""
     t = Tables(spark, data_dir)
-    return counts.cumulative_plays(t.plays, t.opening_balances)
+    return counts.cumulative_plays(t.plays_of("played_at_date"), t.opening_balances)
 
 
 CUMULATIVE_PLAYS_SQL = f"""
@@ -228,7 +228,7 @@ FROM ids LEFT JOIN h USING (listener_id)
 
 def top_artists(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Each listener's ``k`` most played artists, every credit a full play."""
-    return rankings.top_artists(Tables(spark, data_dir).plays, k)
+    return rankings.top_artists(Tables(spark, data_dir).plays_of("artists"), k)
 
 
 TOP_ARTISTS_SQL = f"""
@@ -241,7 +241,7 @@ SELECT listener_id, rank, artist, plays FROM r WHERE rank <= 10
 
 def top_albums(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Each listener's ``k`` most played album names."""
-    return rankings.top_albums(Tables(spark, data_dir).plays, k)
+    return rankings.top_albums(Tables(spark, data_dir).plays_of("album"), k)
 
 
 TOP_ALBUMS_SQL = f"""
@@ -256,7 +256,7 @@ SONG_LABEL_SQL = "song_name || ' - ' || array_to_string(artists, ', ')"
 
 def top_songs(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Each listener's ``k`` most played songs, labelled 'Title - A, B'."""
-    return rankings.top_songs(Tables(spark, data_dir).plays, k)
+    return rankings.top_songs(Tables(spark, data_dir).plays_of("song_name", "artists"), k)
 
 
 TOP_SONGS_SQL = f"""
@@ -269,7 +269,7 @@ SELECT listener_id, rank, song_name, artists, label, plays FROM r WHERE rank <=
 
 def population_top_artists(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` most credited artists over all listeners."""
-    return rankings.population_top_artists(Tables(spark, data_dir).plays, k)
+    return rankings.population_top_artists(Tables(spark, data_dir).plays_of("artists"), k)
 
 
 POPULATION_TOP_ARTISTS_SQL = f"""
@@ -282,7 +282,7 @@ SELECT rank, artist, plays, listeners FROM r WHERE rank <= 100
 
 def population_top_albums(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` most played album names over all listeners."""
-    return rankings.population_top_albums(Tables(spark, data_dir).plays, k)
+    return rankings.population_top_albums(Tables(spark, data_dir).plays_of("album"), k)
 
 
 POPULATION_TOP_ALBUMS_SQL = f"""
@@ -295,7 +295,7 @@ SELECT rank, album, plays, listeners FROM r WHERE rank <= 100
 
 def population_top_songs(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` most played songs over all listeners."""
-    return rankings.population_top_songs(Tables(spark, data_dir).plays, k)
+    return rankings.population_top_songs(Tables(spark, data_dir).plays_of("song_name", "artists"), k)
 
 
 POPULATION_TOP_SONGS_SQL = f"""
@@ -309,7 +309,7 @@ SELECT rank, song_name, artists, label, plays, listeners FROM r WHERE rank <= 10
 
 def monthly_top_artists(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Each listener's ``k`` most credited artists in every local month."""
-    return rankings.monthly_top_artists(Tables(spark, data_dir).plays, k)
+    return rankings.monthly_top_artists(Tables(spark, data_dir).plays_of("played_at_date", "artists"), k)
 
 
 MONTHLY_TOP_ARTISTS_SQL = f"""
@@ -323,7 +323,7 @@ SELECT listener_id, month, rank, artist, plays FROM r WHERE rank <= 5
 
 def song_of_the_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listener's most played song on every active local date."""
-    return rankings.song_of_the_day(Tables(spark, data_dir).plays)
+    return rankings.song_of_the_day(Tables(spark, data_dir).plays_of("played_at_date", "song_name", "artists"))
 
 
 SONG_OF_THE_DAY_SQL = f"""
@@ -338,7 +338,7 @@ SELECT listener_id, played_at_date AS date, song_name, artists, label, plays, da
 
 def artist_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every artist: credited plays, distinct listeners, first and last play instant."""
-    return reach.artist_reach(Tables(spark, data_dir).plays)
+    return reach.artist_reach(Tables(spark, data_dir).plays_of("artists", "played_at_utc"))
 
 
 ARTIST_REACH_SQL = f"""
@@ -351,7 +351,7 @@ FROM credits GROUP BY 1
 
 def album_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every album name: plays, listeners, distinct songs and distinct credited artists."""
-    return reach.album_reach(Tables(spark, data_dir).plays)
+    return reach.album_reach(Tables(spark, data_dir).plays_of("album", "song_name", "artists"))
 
 
 ALBUM_REACH_SQL = f"""
@@ -366,7 +366,7 @@ FROM b JOIN s USING (album) LEFT JOIN a USING (album)
 
 def artist_discoveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per listener and artist: first and last play, first date and credits."""
-    return reach.artist_discoveries(Tables(spark, data_dir).plays)
+    return reach.artist_discoveries(Tables(spark, data_dir).plays_of("artists"))
 
 
 ARTIST_DISCOVERIES_SQL = f"""
@@ -379,7 +379,7 @@ FROM credits GROUP BY 1, 2
 
 def new_artists_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Artists each listener heard for the first time in each local month."""
-    return reach.new_artists_per_month(Tables(spark, data_dir).plays)
+    return reach.new_artists_per_month(Tables(spark, data_dir).plays_of("played_at_date", "artists"))
 
 
 NEW_ARTISTS_PER_MONTH_SQL = f"""
@@ -458,7 +458,7 @@ FROM play_history WHERE played_at_date BETWEEN DATE '2024-10-01' AND DATE '2024-
 
 def recent_history(spark: SparkSession, data_dir: str, n: int = 200) -> DataFrame:
     """Each listener's last ``n`` stored plays by arrival order."""
-    return recency.recent_history(Tables(spark, data_dir).plays, n)
+    return recency.recent_history(Tables(spark, data_dir).plays_of("batch_id", "item_pos", "song_name", "artists", "album"), n)
 
 
 RECENT_HISTORY_SQL = f"""
@@ -472,7 +472,7 @@ SELECT listener_id, recency, batch_id, item_pos, song_name, artists, album, play
 def export_snapshots(spark: SparkSession, data_dir: str, n: int = 200) -> DataFrame:
     """Each listener's snapshot document: lifetime total and last ``n`` plays by arrival."""
     t = Tables(spark, data_dir)
-    plays = t.plays
+    plays = t.plays_of("batch_id", "item_pos", "song_name", "artists", "album")
     totals = counts.total_plays(plays, t.opening_balances).select("listener_id", "total_plays")
     return recency.snapshot_documents(plays, totals, n)
 

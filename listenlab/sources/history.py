@@ -23,13 +23,18 @@ PLAY_SCHEMA = (
 )
 
 
-def distinct_plays(history: DataFrame) -> DataFrame:
+def distinct_plays(history: DataFrame, columns: list[str] | tuple[str, ...] | None = None) -> DataFrame:
     """One row per (listener_id, played_at).
 
     Rows sharing a key are identical copies left by retried appends, so any one
-    of them is the play. Columns not used downstream are pruned before the shuffle.
+    of them is the play. Given ``columns``, only the key and those columns are
+    kept and copies are removed by a hash ``distinct`` over them (exact, since
+    copies agree on every column); without, whole rows are kept and unused
+    columns are pruned before the shuffle.
     """
-    return history.dropDuplicates(KEY)
+    if columns is None:
+        return history.dropDuplicates(KEY)
+    return history.select(*KEY, *[c for c in columns if c not in KEY]).distinct()
 
 
 def read_history_range(history: DataFrame, from_date: str | dt.date, to_date: str | dt.date) -> DataFrame:
