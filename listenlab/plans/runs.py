@@ -105,6 +105,17 @@ def snapshot_rejects(docs: DataFrame) -> DataFrame:
     return tracks.unionByName(bad)
 
 
+class RejectedInput(ValueError):
+    """Raised by a strict run when input rows were rejected."""
+
+
+def fail_on_rejects(rejects: DataFrame, what: str) -> None:
+    """Raise :class:`RejectedInput` naming one rejected row, if there is any."""
+    first = rejects.limit(1).collect()
+    if first:
+        raise RejectedInput(f"{what}: rejected input, e.g. {first[0].asDict()}")
+
+
 def run_backfill(spark: SparkSession, docs: DataFrame, listeners: DataFrame | None, wh: Warehouse,
                  run: int, default_tz: str = DEFAULT_TZ) -> int:
     """Load snapshot plays whose key is not stored yet; returns the inserted count.
@@ -167,13 +178,16 @@ def refresh_outputs(spark: SparkSession, wh: Warehouse, changed: DataFrame, list
 
 def run_sync(spark: SparkSession, pages: DataFrame, docs: DataFrame | None, listeners: DataFrame | None,
              balances: DataFrame | None, wh: Warehouse, run: int, as_of: str | dt.date,
-             default_tz: str = DEFAULT_TZ) -> dict[str, int]:
+             default_tz: str = DEFAULT_TZ, strict: bool = False) -> dict[str, int]:
     """One scheduled ingest run over all landed pages.
 
     Loads legacy snapshots first, appends the new page plays, quarantines rejected
     items, advances the counters of listeners with new plays by those plays, and
-    rewrites their snapshots and reports. A second run appends nothing.
+    rewrites their snapshots and reports. A second run appends nothing. With
+    ``strict``, any rejected page item fails the run before anything is written.
     """
+    if strict:
+        fail_on_rejects(page_rejects(pages), "pages")
     backfilled = run_backfill(spark, docs, listeners, wh, run, default_tz) if docs is not None else 0
     before = read_history(spark, wh.history)
     previous = starting_counters(spark, wh, run, before, balances)

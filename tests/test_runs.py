@@ -113,3 +113,15 @@ def test_rebuild_writes_partitioned_table(spark, tables, scratch):
     assert rebuilt.groupBy(*KEY).count().where("count > 1").count() == 0
     assert spark_rows(rebuilt.select(*KEY)) == spark_rows(
         ingest.rebuild_history(tables.snapshot_docs, tables.play_pages, tables.listeners).select(*KEY))
+
+
+def test_strict_run_fails_before_writing(spark, tables, scratch):
+    wh = runs.Warehouse(scratch)
+    runs.load_history(tables.play_history, wh.history)
+    before = spark.read.parquet(wh.history).count()
+    bad = runs.page_rejects(tables.play_pages).count()
+    assert bad > 0
+    with pytest.raises(runs.RejectedInput):
+        runs.run_sync(spark, tables.play_pages, None, tables.listeners, None, wh, run=1, as_of="2024-12-14",
+                      strict=True)
+    assert spark.read.parquet(wh.history).count() == before
