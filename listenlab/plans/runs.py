@@ -242,10 +242,18 @@ def run_repair(spark: SparkSession, history_path: str) -> DataFrame:
     return report
 
 
+def run_reports(spark: SparkSession, history: DataFrame, listeners: DataFrame | None,
+                balances: DataFrame | None, out_path: str, as_of: str | dt.date) -> int:
+    """Write every listener's Markdown report, one file per listener; returns the report count."""
+    stats = summary.stats_summary(history, listeners, balances, as_of)
+    sinks.write_reports(summary.listener_reports(stats), out_path)
+    return stats.count()
+
+
 def run_export(spark: SparkSession, plays: DataFrame, balances: DataFrame | None, out_path: str,
                n: int = SNAPSHOT_SIZE) -> int:
     """Write every listener's snapshot document; returns the number of documents."""
     totals = counts.total_plays(plays, balances).select("listener_id", "total_plays")
     docs = recency.snapshot_documents(plays, totals, n)
     sinks.write_snapshot_documents(docs, out_path)
-    return spark.read.json(out_path).count()
+    return spark.read.option("recursiveFileLookup", "true").text(out_path).count()

@@ -125,3 +125,15 @@ def test_strict_run_fails_before_writing(spark, tables, scratch):
         runs.run_sync(spark, tables.play_pages, None, tables.listeners, None, wh, run=1, as_of="2024-12-14",
                       strict=True)
     assert spark.read.parquet(wh.history).count() == before
+
+
+def test_reports_one_file_per_listener(spark, tables, scratch):
+    out = os.path.join(scratch, "reports")
+    n = runs.run_reports(spark, tables.play_history, tables.listeners, tables.opening_balances, out, "2024-12-14")
+    folders = [d for d in os.listdir(out) if d.startswith("listener=")]
+    assert len(folders) == n
+    for d in folders:
+        files = [f for f in os.listdir(os.path.join(out, d)) if f.endswith(".txt")]
+        assert len(files) == 1
+        text = open(os.path.join(out, d, files[0]), encoding="utf-8").read()
+        assert "songs listened to" in text and "Peak hour" in text

@@ -196,3 +196,13 @@ def test_repeated_autumn_hour_takes_earlier_instant(spark):
     d = fx.docs(spark, [("p", 1, body)])
     row = ingest.snapshot_plays(d, None).select(F.unix_micros("played_at_utc").alias("us")).first()
     assert row.us == int(dt.datetime(2024, 10, 27, 0, 30, tzinfo=fx.UTC).timestamp()) * 1_000_000
+
+
+def test_snapshot_document_lists_last_arrivals_oldest_first(spark, plays):
+    totals = spark.createDataFrame([(1, 10)], "listener_id bigint, total_plays bigint")
+    doc = recency.snapshot_documents(plays, totals, 3).first()
+    assert doc.total_plays == 10
+    assert [(t.song_name, t.played_at) for t in doc.tracks] == [
+        ("Duet", "03/07/2024 - 09:00:00"), ("Écho", "27/10/2024 - 01:30:00"), ("Alpha", "28/10/2024 - 09:00:00")]
+    empty = recency.snapshot_documents(plays, totals, 0).first()
+    assert (empty.total_plays, empty.tracks) == (10, [])
