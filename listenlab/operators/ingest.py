@@ -33,12 +33,24 @@ def with_zone(df: DataFrame, listeners: DataFrame | None, default_tz: str = DEFA
     )
 
 
-def localize_items(items: DataFrame, listeners: DataFrame | None, default_tz: str = DEFAULT_TZ) -> DataFrame:
-    """Valid items with the local key and calendar columns (no deduplication)."""
+def localize_items(items: DataFrame, listeners: DataFrame | None, default_tz: str = DEFAULT_TZ,
+                   spread: bool = True) -> DataFrame:
+    """Valid items with the local key and calendar columns (no deduplication).
+
+    With ``spread``, rows are hash-partitioned by (listener_id, played_at) after
+    the zone lookup. When the listener table is too large to broadcast, the lookup
+    is a shuffle join on listener_id alone; without this step the aggregates that
+    follow would keep that partitioning and a listener holding a large share of
+    the plays would land in one task. Every later aggregate keyed by the play key
+    uses this partitioning without another shuffle, and adaptive execution can
+    split a skewed lookup join because nothing downstream depends on it.
+    """
     valid = items.where(F.col("reason").isNull())
     local = with_zone(valid, listeners, default_tz).withColumn(
         "played_at", play_key(F.col("played_at_utc"), F.col("_tz"))
     )
+    if spread:
+        local = local.repartition("listener_id", "played_at")
     return local.select(
         *[c for c in local.columns if c not in ("_tz",)],
         *[c.alias(n) for n, c in calendar_columns("played_at").items()],
@@ -48,7 +60,7 @@ def localize_items(items: DataFrame, listeners: DataFrame | None, default_tz: st
 def localize_plays(pages: DataFrame, listeners: DataFrame | None, default_tz: str = DEFAULT_TZ) -> DataFrame:
     """One row per valid item of each distinct page, localized to the listener's zone."""
     items = page_items(distinct_pages(pages))
-    return localize_items(items, listeners, default_tz).select(*PLAY_COLUMNS)
+    return localize_items(items, listeners, default_tz, spread=False).select(*PLAY_COLUMNS)
 
 
 def first_arrival(plays: DataFrame, order: list[str] | None = None,
@@ -61,20 +73,34 @@ def first_arrival(plays: DataFrame, order: list[str] | None = None,
     """
     order = order or ["batch_id", "item_pos"]
     payload = [c for c in (payload or _PAYLOAD) if c not in order]
-    firsts = plays.groupBy(*KEY).agg(F.min(F.struct(*order, *payload)).alias("_w"))
-    out = firsts.select(*KEY, "_w.*")
-    return out.select(*KEY, *[c for c in out.columns if c not in KEY],
-                      *[c.alias(n) for n, c in calendar_columns("played_at").items()])
+    # The local date follows from the key; grouping by it too leaves the result
+    # partitioned as the anti-join against stored keys needs it, saving a shuffle.
+    keys = [*KEY, "played_at_date"] if "played_at_date" in plays.columns else list(KEY)
+    firsts = plays.groupBy(*keys).agg(F.min(F.struct(*order, *payload)).alias("_w"))
+    out = firsts.select(*keys, "_w.*")
+    cal = {n: c for n, c in calendar_columns("played_at").items() if n not in keys}
+    return out.select(*KEY, *[c for c in out.columns if c not in KEY], *[c.alias(n) for n, c in cal.items()])
 
 
 def dedup_items(items: DataFrame, listeners: DataFrame | None, default_tz: str = DEFAULT_TZ,
                 extra: tuple[str, ...] = ()) -> DataFrame:
     """First valid arrival per key among page items (re-landed copies need no removal).
 
-    ``extra`` names further item columns (such as ``fetched_at``) to carry from the
-    winning item.
+    Overlapping polls repeat most plays; copies of one play share its instant, so
+    they are first reduced to their earliest arrival per (listener_id, instant),
+    on the map side and before the zone lookup. The local key then merges the few
+    distinct instants that share a local second. Both steps take the least
+    (batch_id, item_pos), so together they give the first arrival per key.
+    ``extra`` names further item columns (such as ``fetched_at``) to carry from
+    the winning item.
     """
-    firsts = first_arrival(localize_items(items, listeners, default_tz), payload=[*_PAYLOAD, *extra])
+    payload = ["song_name", "artists", "album", *extra]
+    valid = items.where(F.col("reason").isNull())
+    per_instant = valid.groupBy("listener_id", "played_at_utc").agg(
+        F.min(F.struct("batch_id", "item_pos", *payload)).alias("_w"))
+    candidates = per_instant.select("listener_id", "played_at_utc", "_w.*").withColumn(
+        "reason", F.lit(None).cast("string"))
+    firsts = first_arrival(localize_items(candidates, listeners, default_tz), payload=[*_PAYLOAD, *extra])
     return firsts.select(*PLAY_COLUMNS, *extra)
 
 
@@ -98,8 +124,8 @@ def stored_on_dates(history: DataFrame, plays: DataFrame) -> DataFrame:
 
 def unseen(plays: DataFrame, history: DataFrame) -> DataFrame:
     """Plays whose (listener_id, played_at) is not stored in ``history``."""
-    stored = stored_on_dates(history, plays)
-    return plays.join(stored, ["listener_id", "played_at", "played_at_date"], "left_anti")
+    stored = stored_on_dates(history, plays).select(*KEY)
+    return plays.join(stored, KEY, "left_anti")
 
 
 def new_plays(pages: DataFrame, history: DataFrame, listeners: DataFrame | None,

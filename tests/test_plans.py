@@ -59,3 +59,18 @@ def test_stored_key_lookup_prunes_dates(spark, sf001, scratch):
     df = ingest.new_plays(t.play_pages, spark.read.parquet(path), t.listeners)
     df.collect()
     assert "dynamicpruning" in plan_of(df)
+
+
+def test_dedup_is_spread_by_play_key_when_listeners_are_not_broadcast(spark, sf001):
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_of(ingest_jobs.dedup_plays(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    lines = plan.split("\n")
+    final = next(i for i, line in enumerate(lines) if "Aggregate(key=[listener_id" in line and "played_at#" in line)
+    below = "\n".join(lines[final:])
+    # the first exchange below the play-key aggregate hashes on the play key, not on listener_id alone
+    first_exchange = next(line for line in below.split("\n") if "Exchange hashpartitioning" in line)
+    assert "played_at" in first_exchange.split("hashpartitioning(")[1].split(")")[0]
