@@ -47,11 +47,13 @@ def listener_song_hours(history: DataFrame) -> DataFrame:
     """Distinct plays counted per listener, local date, hour, weekday, album and song.
 
     Copies of a play share all these columns, so a hash ``distinct`` over them
-    plus the key removes copies without a sort. Every per-listener statistic is a
+    plus the key removes copies without a sort; it is partitioned on the play key
+    so that no listener's plays are deduplicated in a single task. Every per-listener statistic is a
     roll-up of this one aggregate, so its shuffle runs once and is reused.
     """
     cols = LISTENER_SONG_HOUR
-    return history.select(*cols, "played_at").distinct().groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
+    plays = history.select(*cols, "played_at").repartition("listener_id", "played_at").distinct()
+    return plays.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
 
 
 def stats_summary(plays: DataFrame, listeners: DataFrame | None, balances: DataFrame | None,

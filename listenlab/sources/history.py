@@ -31,10 +31,16 @@ def distinct_plays(history: DataFrame, columns: list[str] | tuple[str, ...] | No
     kept and copies are removed by a hash ``distinct`` over them (exact, since
     copies agree on every column); without, whole rows are kept and unused
     columns are pruned before the shuffle.
+
+    The rows are hash-partitioned on the play key explicitly. Copies are rare, so
+    little is lost by not combining them before the shuffle, and the work stays
+    spread by time even when the input arrives partitioned by listener alone (after
+    a join on listener_id), where a listener with a large share of the plays would
+    otherwise be deduplicated in one task.
     """
     if columns is None:
-        return history.dropDuplicates(KEY)
-    return history.select(*KEY, *[c for c in columns if c not in KEY]).distinct()
+        return history.repartition(*KEY).dropDuplicates(KEY)
+    return history.select(*KEY, *[c for c in columns if c not in KEY]).repartition(*KEY).distinct()
 
 
 def read_history_range(history: DataFrame, from_date: str | dt.date, to_date: str | dt.date) -> DataFrame:
