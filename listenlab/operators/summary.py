@@ -11,6 +11,7 @@ from listenlab.functions.numbers import round_ratio_1dp
 from listenlab.functions.text import hour_label, song_label, thousands
 from listenlab.operators.common import all_listener_ids, top_k
 from listenlab.operators.streaks import streak_runs, streaks_of_runs
+from listenlab.sources.history import distinct_plays
 
 NAME_PLAYS = "array<struct<name:string,plays:bigint>>"
 SUMMARY_TOP = 5
@@ -39,21 +40,30 @@ def _ranked_lists(items: DataFrame) -> DataFrame:
     return both.groupBy("listener_id").agg(*cols)
 
 
-LISTENER_SONG_HOUR = ["listener_id", "played_at_date", "played_at_hour", "played_at_weekday", "album",
-                      "song_name", "artists"]
+ROLLUP_COLUMNS = ["listener_id", "played_at_hour", "played_at_date", "album", "song_name", "artists"]
+ROLLUP_SETS = [
+    ["listener_id", "played_at_hour"],
+    ["listener_id", "played_at_date"],
+    ["listener_id", "album"],
+    ["listener_id", "song_name", "artists"],
+]
 
 
-def listener_song_hours(history: DataFrame) -> DataFrame:
-    """Distinct plays counted per listener, local date, hour, weekday, album and song.
+def listener_rollups(history: DataFrame) -> DataFrame:
+    """Plays per listener and hour, per listener and local date, per listener and album,
+    and per listener and song, in one grouping-sets aggregate.
 
-    Copies of a play share all these columns, so a hash ``distinct`` over them
-    plus the key removes copies without a sort; it is partitioned on the play key
-    so that no listener's plays are deduplicated in a single task. Every per-listener statistic is a
-    roll-up of this one aggregate, so its shuffle runs once and is reused.
+    ``kind`` tells the grouping ('hour', 'date', 'album', 'song'). Copies of a play
+    count once. One scan and one shuffle feed every per-listener statistic; the
+    branches that read it share the aggregate's exchange.
     """
-    cols = LISTENER_SONG_HOUR
-    plays = history.select(*cols, "played_at").repartition("listener_id", "played_at").distinct()
-    return plays.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
+    plays = distinct_plays(history, ROLLUP_COLUMNS[1:])
+    kind = (F.when(F.grouping("played_at_hour") == 0, F.lit("hour"))
+            .when(F.grouping("played_at_date") == 0, F.lit("date"))
+            .when(F.grouping("album") == 0, F.lit("album"))
+            .otherwise(F.lit("song")))
+    return plays.groupingSets(ROLLUP_SETS, *ROLLUP_COLUMNS).agg(
+        F.count(F.lit(1)).alias("plays"), kind.alias("kind"))
 
 
 def stats_summary(plays: DataFrame, listeners: DataFrame | None, balances: DataFrame | None,
@@ -61,36 +71,40 @@ def stats_summary(plays: DataFrame, listeners: DataFrame | None, balances: DataF
     """All lifetime statistics of every listener in one row; idle listeners get zeros.
 
     ``plays`` may hold identical copies of a play; they count once. All figures
-    are roll-ups of :func:`listener_song_hours`; every list or map is collected
-    only after it is bounded (24 hours, 7 days, top five).
+    come from :func:`listener_rollups`: artist credits from the song counts (each
+    credit of a song gets the song's plays), weekdays from the local dates. Every
+    list or map is collected only after it is bounded (24 hours, 7 days, top five).
     """
-    base = listener_song_hours(plays)
-    hours = base.groupBy("listener_id", "played_at_hour").agg(F.sum("n").alias("plays"))
+    rollups = listener_rollups(plays)
+
+    def part(kind: str) -> DataFrame:
+        return rollups.where(F.col("kind") == kind)
+
+    hours = part("hour").select("listener_id", "played_at_hour", "plays")
     hour_stats = hours.groupBy("listener_id").agg(
         F.sum("plays").alias("plays"),
         F.map_from_entries(F.array_sort(F.collect_list(F.struct("played_at_hour", "plays")))).alias("plays_by_hour"),
         F.max(F.struct(F.col("plays"), (-F.col("played_at_hour")).alias("neg_hour"))).alias("_peak"),
     ).withColumn("peak_hour", -F.col("_peak.neg_hour")).drop("_peak")
-    weekdays = base.groupBy("listener_id", "played_at_weekday").agg(F.sum("n").alias("plays")).groupBy(
-        "listener_id").agg(
-        F.map_from_entries(F.array_sort(F.collect_list(F.struct("played_at_weekday", "plays")))).alias(
-            "plays_by_weekday"))
+    days = part("date").select("listener_id", "played_at_date", "plays")
+    weekdays = days.groupBy("listener_id", F.date_format("played_at_date", "EEEE").alias("day")).agg(
+        F.sum("plays").alias("plays")).groupBy("listener_id").agg(
+        F.map_from_entries(F.array_sort(F.collect_list(F.struct("day", "plays")))).alias("plays_by_weekday"))
+    songs = part("song").select("listener_id", "song_name", "artists", "plays")
     no_tiebreak = F.array().cast("array<string>")
-    items = base.groupBy("listener_id", "album").agg(F.sum("n").alias("plays")).select(
+    items = part("album").select(
         "listener_id", F.lit("albums").alias("kind"), F.col("album").alias("name"),
         no_tiebreak.alias("tiebreak"), "plays")
+    items = items.unionByName(songs.select(
+        "listener_id", F.lit("songs").alias("kind"), song_label(F.col("song_name"), F.col("artists")).alias("name"),
+        F.col("artists").alias("tiebreak"), "plays"))
     items = items.unionByName(
-        base.groupBy("listener_id", "song_name", "artists").agg(F.sum("n").alias("plays")).select(
-            "listener_id", F.lit("songs").alias("kind"),
-            song_label(F.col("song_name"), F.col("artists")).alias("name"),
-            F.col("artists").alias("tiebreak"), "plays"))
-    items = items.unionByName(
-        base.select("listener_id", "n", F.explode("artists").alias("artist")).groupBy(
-            "listener_id", "artist").agg(F.sum("n").alias("plays")).select(
+        songs.select("listener_id", "plays", F.explode("artists").alias("artist")).groupBy(
+            "listener_id", "artist").agg(F.sum("plays").alias("plays")).select(
             "listener_id", F.lit("artists").alias("kind"), F.col("artist").alias("name"),
             no_tiebreak.alias("tiebreak"), "plays"))
     lists = _ranked_lists(items)
-    runs = streak_runs(base)
+    runs = streak_runs(days)
     streaks = streaks_of_runs(runs, as_of).join(
         runs.groupBy("listener_id").agg(F.sum("days").alias("active_days")), "listener_id")
 
