@@ -70,13 +70,21 @@ def stats_summary(plays: DataFrame, listeners: DataFrame | None, balances: DataF
                   as_of: str | dt.date) -> DataFrame:
     """All lifetime statistics of every listener in one row; idle listeners get zeros.
 
-    ``plays`` may hold identical copies of a play; they count once. All figures
-    come from :func:`listener_rollups`: artist credits from the song counts (each
-    credit of a song gets the song's plays), weekdays from the local dates. Every
-    list or map is collected only after it is bounded (24 hours, 7 days, top five).
+    ``plays`` may hold identical copies of a play; they count once.
     """
-    rollups = listener_rollups(plays)
+    return summary_of_rollups(listener_rollups(plays), listeners, balances, as_of)
 
+
+def summary_of_rollups(rollups: DataFrame, listeners: DataFrame | None, balances: DataFrame | None,
+                       as_of: str | dt.date) -> DataFrame:
+    """The lifetime statistics of every listener from its roll-ups (see :func:`listener_rollups`).
+
+    Roll-ups of disjoint sets of plays add up, so a stream can keep them as deltas
+    and summarise any set of listeners without reading their plays. Artist credits
+    come from the song counts (each credit of a song gets the song's plays),
+    weekdays from the local dates. Every list or map is collected only after it is
+    bounded (24 hours, 7 days, top five).
+    """
     def part(kind: str) -> DataFrame:
         return rollups.where(F.col("kind") == kind)
 

@@ -12,7 +12,9 @@ batch replayed after a failure writes the same result again:
   hash of it: a batch rewrites only the buckets its listeners fall in, and marks them
   with its id, so a replay skips buckets it already applied;
 * the daily table is merged by overwriting the local dates a batch touched;
-* snapshot documents and reports of the listeners with new plays are rewritten.
+* snapshot documents and reports of the listeners with new plays are rewritten, the
+  reports from the summed roll-up deltas of those listeners (see
+  ``summary.listener_rollups``) rather than from their plays.
 
 Late pages are never dropped: the history check is exact, not a watermark. The
 starting aggregates are computed from the starting history before the stream
@@ -51,6 +53,8 @@ LIVE_SCHEMAS = {
     "artist_deltas": "artist string, listener_id bigint, plays bigint, stream_batch int",
     "daily_stats": "listener_id bigint, play_count bigint, unique_artists bigint, unique_songs bigint, date date",
     "appended_plays": PLAY_SCHEMA + ", created_at timestamp, run_id string",
+    "rollup_deltas": ("listener_id bigint, played_at_hour int, played_at_date date, album string, song_name string, "
+                      "artists array<string>, plays bigint, kind string, stream_batch int"),
 }
 
 
@@ -107,6 +111,8 @@ def _deltas(plays: DataFrame, aggregates: tuple[str, ...], balances: DataFrame |
     if "artists" in aggregates:
         out["artist_deltas"] = credits(plays, "listener_id").groupBy("artist", "listener_id").agg(
             F.count(F.lit(1)).alias("plays"))
+    if "outputs" in aggregates:
+        out["rollup_deltas"] = summary.listener_rollups(plays)
     return out
 
 
@@ -191,18 +197,26 @@ class IngestBatch:
             sinks.overwrite_partitions(new, path, ["bucket"])
 
     def refresh_outputs(self, spark: SparkSession, mine: DataFrame) -> None:
-        """Rewrite the snapshot document and report of every listener with new plays."""
+        """Rewrite the snapshot document and report of every listener with new plays.
+
+        Reports come from the summed roll-up deltas of those listeners, so their
+        plays are not re-read; snapshot documents take each listener's last arrivals.
+        """
         ids = F.broadcast(mine.select("listener_id").distinct().checkpoint(eager=True))
         appended = read_live(spark, self.tables, "appended_plays").select(*PLAY_COLUMNS)
-        plays = distinct_plays(self.history.select(*PLAY_COLUMNS).join(ids, "listener_id", "left_semi")
-                               .unionByName(appended.join(ids, "listener_id", "left_semi")))
+        recent_rows = [recency.recent_history(t.join(ids, "listener_id", "left_semi"), SNAPSHOT_SIZE)
+                       .drop("recency") for t in (distinct_plays(self.history, PLAY_COLUMNS[1:]), appended)]
+        plays = recent_rows[0].unionByName(recent_rows[1])
         totals = live_counters(spark, self.tables).join(ids, "listener_id", "left_semi")
         sinks.write_snapshot_documents(recency.snapshot_documents(plays, totals, SNAPSHOT_SIZE),
                                        self.tables.path("snapshots"))
+        rollups = read_live(spark, self.tables, "rollup_deltas").join(ids, "listener_id", "left_semi")
+        rollups = rollups.groupBy("listener_id", "kind", *summary.ROLLUP_COLUMNS[1:]).agg(
+            F.sum("plays").alias("plays"))
         people = self.listeners.join(ids, "listener_id", "left_semi") if self.listeners is not None else None
         bal = self.balances.join(ids, "listener_id", "left_semi") if self.balances is not None else None
         as_of = self.as_of or dt.date.today().isoformat()
-        stats = summary.stats_summary(plays, people, bal, as_of).join(ids, "listener_id", "left_semi")
+        stats = summary.summary_of_rollups(rollups, people, bal, as_of).join(ids, "listener_id", "left_semi")
         sinks.write_reports(summary.listener_reports(stats), self.tables.path("reports"))
 
     def merge_daily(self, spark: SparkSession, mine: DataFrame) -> None:

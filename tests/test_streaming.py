@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from listenlab.operators import counts, ingest, rankings
+from listenlab.operators import counts, ingest, rankings, recency, summary
 from listenlab.plans import streams
 from listenlab.plans.context import Tables
 from listenlab.sources.history import PLAY_COLUMNS, distinct_plays
@@ -31,9 +31,10 @@ def land(spark, pages, folder, parts=3):
     return paths
 
 
-def run(spark, landing, tables_, history, listeners, aggregates=live.AGGREGATES, schema=None):
+def run(spark, landing, tables_, history, listeners, aggregates=live.AGGREGATES, schema=None, balances=None):
     pages = live.page_stream(spark, landing, schema, max_files_per_trigger=1)
-    live.start_ingest_stream(pages, history, listeners, tables_, aggregates=aggregates).awaitTermination()
+    live.start_ingest_stream(pages, history, listeners, tables_, aggregates=aggregates, balances=balances,
+                             as_of="2024-12-14").awaitTermination()
 
 
 def link_into(landing, paths):
@@ -51,10 +52,12 @@ def test_stream_equals_batch_across_restart(spark, tables, scratch):
     t = live.StreamTables(os.path.join(scratch, "stream"))
     live.start_tables(spark, tables.play_history, tables.opening_balances, t)
     link_into(landing, paths[:2])
-    run(spark, landing, t, tables.play_history, tables.listeners, schema=pages.schema)
+    run(spark, landing, t, tables.play_history, tables.listeners, schema=pages.schema,
+        balances=tables.opening_balances)
     first = live.appended_plays(spark, t).count()
     link_into(landing, paths[2:])
-    run(spark, landing, t, tables.play_history, tables.listeners, schema=pages.schema)
+    run(spark, landing, t, tables.play_history, tables.listeners, schema=pages.schema,
+        balances=tables.opening_balances)
 
     want = ingest.new_plays(pages, tables.play_history, tables.listeners)
     got = live.appended_plays(spark, t)
@@ -62,6 +65,7 @@ def test_stream_equals_batch_across_restart(spark, tables, scratch):
     assert spark_rows(got.select(*PLAY_COLUMNS)) == spark_rows(want.select(*PLAY_COLUMNS))
 
     union = distinct_plays(tables.play_history.select(*PLAY_COLUMNS).unionByName(want.select(*PLAY_COLUMNS)))
+    union_full = union
     assert spark_rows(live.live_daily_stats(spark, t)) == spark_rows(counts.daily_stats(union))
     assert spark_rows(live.live_hours(spark, t)) == spark_rows(counts.plays_by_hour(union))
     assert spark_rows(live.live_artist_chart(spark, t)) == spark_rows(rankings.population_top_artists(union))
@@ -76,6 +80,23 @@ def test_stream_equals_batch_across_restart(spark, tables, scratch):
         written = {d.split("=", 1)[1] for d in os.listdir(t.path(out)) if d.startswith("listener=")}
         assert written == changed
 
+    # reports from the stream's roll-ups equal reports from the stored plus new plays
+    stats = summary.stats_summary(union, tables.listeners, tables.opening_balances, "2024-12-14")
+    expected = {str(r.listener_id): r.report for r in summary.listener_reports(stats).collect()}
+    for lid in changed:
+        folder = os.path.join(t.path("reports"), f"listener={lid}")
+        text = "".join(open(os.path.join(folder, f), encoding="utf-8").read()
+                       for f in sorted(os.listdir(folder)) if f.endswith(".txt"))
+        assert text.rstrip("\n") == expected[lid].rstrip("\n")
+    docs = {r.listener_id: r for r in spark.read.json(t.path("snapshots")).collect()}
+    want_docs = {r.listener_id: r for r in recency.snapshot_documents(
+        union_full, counts.total_plays(union_full, tables.opening_balances), 200).collect()}
+    for lid in changed:
+        got_doc, want_doc = docs[int(lid)], want_docs[int(lid)]
+        assert got_doc.total_plays == want_doc.total_plays
+        assert [tuple(x) for x in got_doc.tracks] == [
+            (x.album, x.artists, x.played_at, x.song_name) for x in want_doc.tracks]
+
 
 def test_replayed_micro_batch_changes_nothing(spark, tables, scratch):
     t = live.StreamTables(scratch)
