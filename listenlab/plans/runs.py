@@ -1,8 +1,9 @@
 """Ingest runs that write: backfill, scheduled sync, rebuild, duplicate repair and export.
 
 A warehouse folder holds the history table (partitioned by local date), the
-quarantine of rejected rows, versioned lifetime counters, and one snapshot
-document and one report per listener. Each run takes a run number; rerunning a
+quarantine of rejected rows, versioned lifetime counters, the summary's roll-ups
+(so reports are rebuilt without re-reading plays), and one snapshot document and
+one report per listener. Each run takes a run number; rerunning a
 number after a failure repeats its writes without adding copies:
 
 * new plays are found by an anti-join against the stored history, so plays an
@@ -62,6 +63,10 @@ class Warehouse:
     def reports(self) -> str:
         return os.path.join(self.root, "reports")
 
+    @property
+    def rollups(self) -> str:
+        return os.path.join(self.root, "rollups")
+
 
 def load_history(history: DataFrame, history_path: str) -> None:
     """Write an existing history into a table partitioned by local date.
@@ -117,16 +122,19 @@ def fail_on_rejects(rejects: DataFrame, what: str) -> None:
 
 
 def run_backfill(spark: SparkSession, docs: DataFrame, listeners: DataFrame | None, wh: Warehouse,
-                 run: int, default_tz: str = DEFAULT_TZ) -> int:
+                 run: int, default_tz: str = DEFAULT_TZ, record: bool = True) -> int:
     """Load snapshot plays whose key is not stored yet; returns the inserted count.
 
-    Lifetime counters are left unchanged; a second run inserts nothing.
+    Lifetime counters are left unchanged; a second run inserts nothing. When the
+    warehouse keeps roll-ups (and ``record`` is set), the run's delta is recorded.
     """
     history = read_history(spark, wh.history)
     rows = ingest.backfill_snapshots(docs, history, listeners, default_tz).checkpoint(eager=True)
     sinks.append_plays(rows, wh.history, f"backfill-{run}")
     sinks.write_quarantine(snapshot_rejects(docs).withColumn("batch_or_path", F.col("batch_or_path").cast("string")),
                            os.path.join(wh.quarantine, "backfill"), str(run))
+    if record and sinks.read_parquet_or_none(spark, wh.rollups) is not None:
+        record_rollups(spark, wh, run)
     return _stamped(spark, wh.history, f"backfill-{run}").count()
 
 
@@ -162,17 +170,46 @@ def advance_counters(wh: Warehouse, run: int, added: DataFrame, previous: DataFr
     sinks.overwrite_partitions(new.withColumn("run", F.lit(run)), wh.counters, ["run"])
 
 
+ROLLUP_BASE = -1
+
+
+def record_rollups(spark: SparkSession, wh: Warehouse, run: int) -> None:
+    """Keep the summary's roll-ups of the stored plays: a base and one delta per run.
+
+    The base (written once) covers the plays stored before the first run that
+    records roll-ups; a run's delta covers the rows it stamped (backfill and sync).
+    Both are rebuilt from stamped rows, so a retry rewrites the same folders.
+    """
+    table = sinks.read_parquet_or_none(spark, wh.rollups)
+    has_base = table is not None and table.where(F.col("run") == ROLLUP_BASE).limit(1).count() > 0
+    stored = spark.read.parquet(wh.history)
+    mine = F.col(sinks.RUN_COLUMN).isin(f"backfill-{run}", f"sync-{run}")
+    if not has_base:
+        base = summary.listener_rollups(stored.where(~mine))
+        sinks.overwrite_partitions(base.withColumn("run", F.lit(ROLLUP_BASE)), wh.rollups, ["run"])
+    delta = summary.listener_rollups(stored.where(mine))
+    sinks.overwrite_partitions(delta.withColumn("run", F.lit(run)), wh.rollups, ["run"])
+
+
 def refresh_outputs(spark: SparkSession, wh: Warehouse, changed: DataFrame, listeners: DataFrame | None,
                     balances: DataFrame | None, as_of: str | dt.date, run: int) -> None:
-    """Rewrite the snapshot document and report of the changed listeners only."""
-    ids = changed.select("listener_id").distinct()
-    plays = distinct_plays(read_history(spark, wh.history).join(ids, "listener_id", "left_semi"))
+    """Rewrite the snapshot document and report of the changed listeners only.
+
+    Reports come from the summed roll-ups of those listeners, so their plays are
+    not re-read; snapshot documents take each listener's last arrivals, limited per
+    listener before anything is collected.
+    """
+    ids = F.broadcast(changed.select("listener_id").distinct())
+    plays = distinct_plays(read_history(spark, wh.history).join(ids, "listener_id", "left_semi"),
+                           ["batch_id", "item_pos", "song_name", "artists", "album"])
     totals = spark.read.parquet(wh.counters).where(F.col("run") == run).select("listener_id", "total_plays")
     totals = totals.join(ids, "listener_id", "left_semi")
     sinks.write_snapshot_documents(recency.snapshot_documents(plays, totals, SNAPSHOT_SIZE), wh.snapshots)
-    people = listeners.join(ids, "listener_id", "left_semi") if listeners is not None else ids
+    rollups = spark.read.parquet(wh.rollups).where(F.col("run") <= run).join(ids, "listener_id", "left_semi")
+    rollups = rollups.groupBy("listener_id", "kind", *summary.ROLLUP_COLUMNS[1:]).agg(F.sum("plays").alias("plays"))
+    people = listeners.join(ids, "listener_id", "left_semi") if listeners is not None else None
     bal = balances.join(ids, "listener_id", "left_semi") if balances is not None else None
-    stats = summary.stats_summary(plays, people, bal, as_of).join(ids, "listener_id", "left_semi")
+    stats = summary.summary_of_rollups(rollups, people, bal, as_of).join(ids, "listener_id", "left_semi")
     sinks.write_reports(summary.listener_reports(stats), wh.reports)
 
 
@@ -188,7 +225,7 @@ def run_sync(spark: SparkSession, pages: DataFrame, docs: DataFrame | None, list
     """
     if strict:
         fail_on_rejects(page_rejects(pages), "pages")
-    backfilled = run_backfill(spark, docs, listeners, wh, run, default_tz) if docs is not None else 0
+    backfilled = run_backfill(spark, docs, listeners, wh, run, default_tz, record=False) if docs is not None else 0
     before = read_history(spark, wh.history)
     previous = starting_counters(spark, wh, run, before, balances)
     new = ingest.unseen(ingest.dedup_plays(pages, listeners, default_tz), before).select(*PLAY_COLUMNS)
@@ -198,6 +235,7 @@ def run_sync(spark: SparkSession, pages: DataFrame, docs: DataFrame | None, list
                            os.path.join(wh.quarantine, "sync"), str(run))
     added = _stamped(spark, wh.history, f"sync-{run}")
     advance_counters(wh, run, added, previous)
+    record_rollups(spark, wh, run)
     changed = added.select("listener_id").distinct().checkpoint(eager=True)
     n_changed = changed.count()
     if n_changed:

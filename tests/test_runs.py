@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from listenlab.operators import counts, ingest
+from listenlab.operators import counts, ingest, summary
 from listenlab.plans import runs
 from listenlab.plans.context import Tables
 from listenlab.sources.history import KEY, distinct_plays
@@ -47,6 +47,15 @@ def test_sync_appends_once_and_refreshes_changed_listeners(spark, tables, scratc
         lambda p: ingest.page_items(p.dropDuplicates(["listener_id", "batch_id"]))).where(
         F.col("reason").isNotNull()).count()
 
+    stats = summary.stats_summary(runs.read_history(spark, wh.history), tables.listeners,
+                                  tables.opening_balances, "2024-12-14")
+    expected = {str(r.listener_id): r.report for r in summary.listener_reports(stats).collect()}
+    for lid in changed:
+        folder = os.path.join(wh.reports, f"listener={lid}")
+        text = "".join(open(os.path.join(folder, f), encoding="utf-8").read()
+                       for f in sorted(os.listdir(folder)) if f.endswith(".txt"))
+        assert text.rstrip("\n") == expected[str(lid)].rstrip("\n")
+
     second = runs.run_sync(spark, tables.play_pages, tables.snapshot_docs, tables.listeners,
                            tables.opening_balances, wh, run=2, as_of="2024-12-14")
     assert second == {"backfilled": 0, "appended": 0, "changed_listeners": 0}
