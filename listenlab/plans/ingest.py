@@ -52,7 +52,7 @@ def parse_utc_sql(t: str) -> str:
 
 PARSE_ITEMS_CTE = PAGE_ITEMS_CTE + f""",
 v AS (SELECT items.*, {parse_utc_sql("played_at_text")} AS played_at_utc FROM items),
-judged AS (SELECT v.*, CASE WHEN played_at_text IS NULL OR played_at_text = '' THEN 'missing'
+checked_items AS (SELECT v.*, CASE WHEN played_at_text IS NULL OR played_at_text = '' THEN 'missing'
                             WHEN played_at_utc IS NULL THEN 'bad_time'
                             WHEN no_track THEN 'null_track' WHEN song_name IS NULL THEN 'null_name'
                             WHEN album IS NULL THEN 'null_album' WHEN artists IS NULL THEN 'null_artists'
@@ -61,7 +61,7 @@ judged AS (SELECT v.*, CASE WHEN played_at_text IS NULL OR played_at_text = '' T
 localized AS (SELECT j.listener_id, j.batch_id, j.item_pos, j.fetched_at, j.song_name, j.artists, j.album,
                      j.played_at_utc,
                      date_trunc('second', timezone(coalesce(l.tz, 'Europe/London'), j.played_at_utc)) AS played_at
-              FROM judged j LEFT JOIN listeners l USING (listener_id) WHERE j.reason IS NULL),
+              FROM checked_items j LEFT JOIN listeners l USING (listener_id) WHERE j.reason IS NULL),
 firsts AS (SELECT * FROM localized
            QUALIFY row_number() OVER (PARTITION BY listener_id, played_at ORDER BY batch_id, item_pos) = 1),
 fresh AS (SELECT * FROM firsts f WHERE NOT EXISTS (
@@ -273,7 +273,7 @@ def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REJECT_SUMMARY_SQL = f"""
 WITH {PARSE_ITEMS_CTE}, {SNAPSHOT_CTE},
-r AS (SELECT listener_id, 'page' AS source, reason FROM judged WHERE reason IS NOT NULL
+r AS (SELECT listener_id, 'page' AS source, reason FROM checked_items WHERE reason IS NOT NULL
       UNION ALL SELECT listener_id, 'snapshot', reason FROM cleaned WHERE reason IS NOT NULL
       UNION ALL SELECT listener_id, 'snapshot', 'bad_document' FROM docs
                 WHERE doc IS NULL OR json_type(doc, '$.tracks') IS DISTINCT FROM 'ARRAY')
