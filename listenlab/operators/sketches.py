@@ -80,6 +80,18 @@ def approx_daily_active_listeners(plays: DataFrame) -> DataFrame:
     return daily.select("date", "plays", F.hll_sketch_estimate("sketch").alias("listeners"))
 
 
+def approx_weekly_active_listeners(plays: DataFrame) -> DataFrame:
+    """Per local week (starting Monday): exact plays and estimated distinct listeners.
+
+    Each week's estimate is the union of its days' listener sketches, so weeks are
+    rolled up from the daily sketches without another pass over the plays.
+    """
+    daily = daily_listener_sketches(plays)
+    weekly = daily.groupBy(F.date_trunc("week", F.col("date")).cast("date").alias("week")).agg(
+        F.sum("plays").alias("plays"), F.hll_union_agg("sketch", True).alias("sketch"))
+    return weekly.select("week", "plays", F.hll_sketch_estimate("sketch").alias("listeners"))
+
+
 def listeners_between(daily_sketches: DataFrame, from_date: str, to_date: str) -> DataFrame:
     """Estimated distinct listeners of a date range, merged from per-day sketches."""
     days = daily_sketches.where(F.col("date").between(F.lit(from_date).cast("date"),

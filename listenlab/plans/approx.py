@@ -31,3 +31,8 @@ def approx_daily_active_listeners(spark: SparkSession, data_dir: str) -> DataFra
 def approx_top_artists_population(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The population artist chart from a frequent-items sketch."""
     return sketches.approx_top_artists_population(Tables(spark, data_dir).plays_of("artists"), k)
+
+
+def approx_weekly_active_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per local week: exact plays and distinct listeners estimated from merged daily sketches."""
+    return sketches.approx_weekly_active_listeners(Tables(spark, data_dir).plays_of("played_at_date"))

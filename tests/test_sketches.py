@@ -76,3 +76,15 @@ def test_top_artists_sketch(spark, data_dir):
     shown = {r.artist for r in rows}
     assert all(a in shown for a, c in exact.items() if c > kth + 0.002 * n)
     assert approx.approx_top_artists_population(spark, data_dir, 0).count() == 0
+
+
+def test_weekly_listeners_from_merged_daily_sketches(spark, data_dir):
+    plays = Tables(spark, data_dir).plays
+    week = F.date_trunc("week", "played_at_date").cast("date").alias("week")
+    exact = {r.week: r for r in plays.groupBy(week).agg(
+        F.count(F.lit(1)).alias("plays"), F.count_distinct("listener_id").alias("listeners")).collect()}
+    est = {r.week: r for r in approx.approx_weekly_active_listeners(spark, data_dir).collect()}
+    assert est.keys() == exact.keys()
+    for w, e in exact.items():
+        assert est[w].plays == e.plays and within(est[w].listeners, e.listeners)
+        assert w.weekday() == 0
