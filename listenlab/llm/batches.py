@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 #: Characters of text worked on at once; a longer text is a piece of its own.
-PIECE_CHARS = 1 << 20
+PIECE_CHARS = 1 << 18
 
 
 def pieces(texts: Sequence[str], most: int = PIECE_CHARS) -> Iterator[tuple[int, int]]:

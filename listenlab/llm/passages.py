@@ -27,8 +27,8 @@ LENGTH, Q = 100, 32
 PLACE_BITS = 24
 #: An anchor that this share of the documents have, or more, is split into single strings.
 HOT_SHARE = 0.002
-#: Bytes of grouped text that are sorted at once, about.
-SORTED_BYTES = 4 << 20
+#: Characters of text searched for anchors at once, and bytes of grouped text sorted at once, about.
+PIECE_BYTES, SORTED_BYTES = 1 << 19, 1 << 20
 #: `at` packs a number that tells rows of one doc_id apart, the first string's start, the
 #: number of strings after it, and the anchor's distance from the start.
 START_SHIFT, MORE_SHIFT, SEVEN = 14, 7, 127
@@ -93,7 +93,7 @@ def hot_anchors(rows: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(0).to_pylist()
-            for low, high in pieces(texts):
+            for low, high in pieces(texts, PIECE_BYTES):
                 joined, ends = joined_bytes(texts[low:high])
                 _, _, place, hashes = anchored_segments(np.frombuffer(joined, np.uint8), ends)
                 of = np.searchsorted(ends, place, "right")
@@ -123,7 +123,7 @@ def segments(rows: DataFrame, hot: np.ndarray) -> DataFrame:
             ids, twins = table["id"].to_numpy(), table["twin"].to_numpy()
             once = np.append(True, (np.diff(ids) != 0) | (np.diff(twins) != 0))[: len(ids)]  # repeated rows are one document
             ids, twins, texts = ids[once], twins[once], table["text"].filter(pa.array(once)).to_pylist()
-            for low, high in pieces(texts):
+            for low, high in pieces(texts, PIECE_BYTES):
                 joined, ends = joined_bytes(texts[low:high])
                 first, last, place, anchor = anchored_segments(np.frombuffer(joined, np.uint8), ends)
                 split = np.isin(anchor, hot)
