@@ -101,8 +101,9 @@ def peak_of_hours(hours: DataFrame, by: Sequence[str] = BY_LISTENER) -> DataFram
 def peak_hour(plays: DataFrame, listeners: DataFrame | None) -> DataFrame:
     """Busiest local hour and its plays per listener; hour 0 and 0 plays when idle."""
     peaks = peak_of_hours(plays_by_hour(plays))
-    ids = all_listener_ids(listeners, plays)
-    out = ids.join(peaks, "listener_id", "left").select(
+    if listeners is not None:
+        peaks = peaks.join(listeners.select("listener_id").distinct(), "listener_id", "full_outer")
+    out = peaks.where(F.col("listener_id").isNotNull()).select(
         "listener_id",
         F.coalesce("peak_hour", F.lit(0)).alias("peak_hour"),
         F.coalesce("peak_plays", F.lit(0)).cast("long").alias("peak_plays"),

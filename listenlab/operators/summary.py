@@ -150,24 +150,19 @@ def summary_of_rollups(rollups: DataFrame, listeners: DataFrame | None, balances
 
 
 def report_text(summary: DataFrame) -> Column:
-    """Markdown lifetime report of one summary row."""
-    top_lines = F.array_join(F.transform(
-        "top_artists",
-        lambda e, i: F.format_string("%d. %s (%d plays)", i + 1, e["name"], e["plays"]),
-    ), "\n")
-    top = F.when(F.size("top_artists") > 0, top_lines).otherwise(F.lit("No data yet"))
-    return F.concat(
-        F.lit("# Listening report\n\n## All-time totals\n\n**"), thousands(F.col("total_plays")),
-        F.lit("** songs listened to\n\n- **"), F.col("unique_artists").cast("string"),
-        F.lit("** unique artists\n- **"), F.col("unique_albums").cast("string"),
-        F.lit("** unique albums\n- **"), F.col("unique_songs").cast("string"),
-        F.lit("** unique songs\n- **"), F.format_string("%.1f", F.col("daily_average")),
-        F.lit("** songs per active day\n\n## Most played artists\n\n"), top,
-        F.lit("\n\n## Streaks\n\n- Current: **"), F.col("current_streak").cast("string"),
-        F.lit("** days\n- Longest: **"), F.col("longest_streak").cast("string"),
-        F.lit("** days\n\n## When\n\n- Peak hour: **"), hour_label(F.col("peak_hour")),
-        F.lit("**\n"),
-    )
+    """Markdown lifetime report of one summary row: one sentence, the counts, the chart, and a
+    table with streaks and the busiest hour."""
+    counted = [("unique_artists", "different artists"), ("unique_albums", "different albums"), ("unique_songs", "different songs")]
+    lines = [F.format_string(f"* **%d** {what}", F.col(c)) for c, what in counted]
+    lines.append(F.format_string("* **%.1f** plays on a day with music", F.col("daily_average")))
+    chart = F.transform("top_artists", lambda a, i: F.format_string("%d. %s (%d plays)", i + 1, a["name"], a["plays"]))
+    chart = F.when(F.size("top_artists") > 0, F.array_join(chart, "\n")).otherwise("No data yet")
+    table = F.concat_ws(
+        "\n", F.lit("| Days in a row now | Best run of days | Busiest hour |"), F.lit("| ---: | ---: | ---: |"),
+        F.concat(F.format_string("| %d days | %d days | ", F.col("current_streak"), F.col("longest_streak")),
+                 hour_label(F.col("peak_hour")), F.lit(" |\n")))
+    opening = F.concat(F.lit("**"), thousands(F.col("total_plays")), F.lit("** songs listened to so far."))
+    return F.concat_ws("\n\n", opening, F.concat_ws("\n", *lines), chart, table)
 
 
 def listener_reports(summary: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ import datetime as dt
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listenlab.functions.times import DEFAULT_TZ
@@ -71,12 +71,10 @@ class Warehouse:
 def load_history(history: DataFrame, history_path: str) -> None:
     """Write an existing history into a table partitioned by local date.
 
-    Rows are sorted by date within each task instead of shuffled by date, so no
-    single task receives a whole day of a large history; each task writes at most
-    one file per date it holds.
+    Large dates are split over several tasks, small ones get one file.
     """
     out = history.select(*HISTORY_COLUMNS).withColumn(sinks.RUN_COLUMN, F.lit("load"))
-    (out.sortWithinPartitions("played_at_date").write.mode("append")
+    (sinks.by_date(out).write.mode("append")
         .partitionBy("played_at_date").parquet(history_path))
 
 
@@ -125,7 +123,7 @@ def run_backfill(spark: SparkSession, docs: DataFrame, listeners: DataFrame | No
                  run: int, default_tz: str = DEFAULT_TZ, record: bool = True) -> int:
     """Load snapshot plays whose key is not stored yet; returns the inserted count.
 
-    Lifetime counters are left unchanged; a second run inserts nothing. When the
+    Lifetime counters are left unchanged until the next sync brings the plays in; a second run inserts nothing. When the
     warehouse keeps roll-ups (and ``record`` is set), the run's delta is recorded.
     """
     history = read_history(spark, wh.history)
@@ -138,24 +136,39 @@ def run_backfill(spark: SparkSession, docs: DataFrame, listeners: DataFrame | No
     return _stamped(spark, wh.history, f"backfill-{run}").count()
 
 
-def _latest_counters(spark: SparkSession, wh: Warehouse, before: int) -> DataFrame | None:
+def _latest_counters(spark: SparkSession, wh: Warehouse, before: int) -> tuple[int, DataFrame] | None:
+    """The last run before ``before`` that wrote counters, with them."""
     table = sinks.read_parquet_or_none(spark, wh.counters)
     if table is None:
         return None
     latest = table.where(F.col("run") < before).agg(F.max("run").alias("run")).first()["run"]
     if latest is None:
         return None
-    return table.where(F.col("run") == latest).select("listener_id", "total_plays")
+    return latest, table.where(F.col("run") == latest).select("listener_id", "total_plays")
 
 
-def starting_counters(spark: SparkSession, wh: Warehouse, run: int, history: DataFrame,
-                      balances: DataFrame | None) -> DataFrame:
-    """The counters run ``run`` starts from: the previous run's, or stored plays plus balances."""
-    previous = _latest_counters(spark, wh, run)
-    if previous is not None:
-        return previous
+def _added_since(previous: int | None, run: int) -> Column:
+    """Condition on stored rows: this run's, and what was backfilled since run ``previous``."""
+    backfilled = F.expr(f"try_cast(substring({sinks.RUN_COLUMN}, length('backfill-') + 1) as bigint)")
+    since = run if previous is None else previous + 1
+    late = F.col(sinks.RUN_COLUMN).startswith("backfill-") & backfilled.between(since, run)
+    return F.coalesce((F.col(sinks.RUN_COLUMN) == f"sync-{run}") | late, F.lit(False))
+
+
+def starting_counters(spark: SparkSession, wh: Warehouse, run: int,
+                      balances: DataFrame | None) -> tuple[DataFrame, Column]:
+    """The counters run ``run`` starts from, and the condition on stored rows it has to add.
+
+    These are the previous run's counters, or else the stored plays plus balances. Rows that
+    an earlier attempt of this run wrote are left out of the start, as they are added again.
+    """
+    latest = _latest_counters(spark, wh, run)
+    if latest is not None:
+        return latest[1], _added_since(latest[0], run)
+    mine = _added_since(None, run)
+    history = spark.read.parquet(wh.history).where(~mine).select(*HISTORY_COLUMNS)
     start = counts.total_plays(distinct_plays(history), balances).select("listener_id", "total_plays")
-    return start.checkpoint(eager=True)
+    return start.checkpoint(eager=True), mine
 
 
 def advance_counters(wh: Warehouse, run: int, added: DataFrame, previous: DataFrame) -> None:
@@ -199,7 +212,7 @@ def refresh_outputs(spark: SparkSession, wh: Warehouse, changed: DataFrame, list
     not re-read; snapshot documents take each listener's last arrivals, limited per
     listener before anything is collected.
     """
-    ids = F.broadcast(changed.select("listener_id").distinct())
+    ids = changed.select("listener_id").distinct()
     plays = distinct_plays(read_history(spark, wh.history).join(ids, "listener_id", "left_semi"),
                            ["batch_id", "item_pos", "song_name", "artists", "album"])
     totals = spark.read.parquet(wh.counters).where(F.col("run") == run).select("listener_id", "total_plays")
@@ -219,7 +232,7 @@ def run_sync(spark: SparkSession, pages: DataFrame, docs: DataFrame | None, list
     """One scheduled ingest run over all landed pages.
 
     Loads legacy snapshots first, appends the new page plays, quarantines rejected
-    items, advances the counters of listeners with new plays by those plays, and
+    items, advances the counters by those plays and by what was backfilled since the last run, and
     rewrites their snapshots and reports. A second run appends nothing. With
     ``strict``, any rejected page item fails the run before anything is written.
     """
@@ -227,16 +240,17 @@ def run_sync(spark: SparkSession, pages: DataFrame, docs: DataFrame | None, list
         fail_on_rejects(page_rejects(pages), "pages")
     backfilled = run_backfill(spark, docs, listeners, wh, run, default_tz, record=False) if docs is not None else 0
     before = read_history(spark, wh.history)
-    previous = starting_counters(spark, wh, run, before, balances)
+    previous, mine = starting_counters(spark, wh, run, balances)
     new = ingest.unseen(ingest.dedup_plays(pages, listeners, default_tz), before).select(*PLAY_COLUMNS)
     new = new.checkpoint(eager=True)
     sinks.append_plays(new, wh.history, f"sync-{run}")
     sinks.write_quarantine(page_rejects(pages).withColumn("batch_or_path", F.col("batch_or_path").cast("string")),
                            os.path.join(wh.quarantine, "sync"), str(run))
     added = _stamped(spark, wh.history, f"sync-{run}")
-    advance_counters(wh, run, added, previous)
+    gained = spark.read.parquet(wh.history).where(mine).select(*PLAY_COLUMNS)
+    advance_counters(wh, run, gained, previous)
     record_rollups(spark, wh, run)
-    changed = added.select("listener_id").distinct().checkpoint(eager=True)
+    changed = gained.select("listener_id").distinct().checkpoint(eager=True)
     n_changed = changed.count()
     if n_changed:
         refresh_outputs(spark, wh, changed, listeners, balances, as_of, run)
@@ -248,7 +262,7 @@ def current_counters(spark: SparkSession, wh: Warehouse) -> DataFrame:
     latest = _latest_counters(spark, wh, 2**62)
     if latest is None:
         raise ValueError(f"no counters under {wh.counters}")
-    return latest
+    return latest[1]
 
 
 def run_rebuild(spark: SparkSession, docs: DataFrame, pages: DataFrame, listeners: DataFrame | None,
@@ -256,7 +270,7 @@ def run_rebuild(spark: SparkSession, docs: DataFrame, pages: DataFrame, listener
     """Write a fresh history from snapshots and pages, partitioned by date; quarantine rejects."""
     rows = ingest.rebuild_history(docs, pages, listeners, default_tz).withColumn(
         "created_at", F.current_timestamp()).withColumn(sinks.RUN_COLUMN, F.lit("rebuild"))
-    (rows.sortWithinPartitions("played_at_date").write.mode("overwrite")
+    (sinks.by_date(rows).write.mode("overwrite")
         .partitionBy("played_at_date").parquet(out_path))
     rejects = page_rejects(pages).withColumn("batch_or_path", F.col("batch_or_path").cast("string")).unionByName(
         snapshot_rejects(docs))
@@ -276,7 +290,7 @@ def run_repair(spark: SparkSession, history_path: str) -> DataFrame:
     fixed = table.join(dates, "played_at_date", "left_semi").dropDuplicates(["listener_id", "played_at"])
     fixed = fixed.checkpoint(eager=True)
     if report.count():
-        sinks.overwrite_partitions(fixed.select(*table.columns), history_path, ["played_at_date"])
+        sinks.overwrite_partitions(sinks.by_date(fixed.select(*table.columns)), history_path, ["played_at_date"])
     return report
 
 

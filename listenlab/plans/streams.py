@@ -16,7 +16,7 @@ from listenlab.plans import ingest as ingest_sql
 from listenlab.plans.context import Tables
 from listenlab.plans.history import AS_OF
 from listenlab.streaming import dedup, ingest
-from listenlab.tables import table_path
+from listenlab.tables import is_folder, table_path
 
 
 def work_folder(spark: SparkSession, name: str) -> str:
@@ -31,9 +31,9 @@ def work_folder(spark: SparkSession, name: str) -> str:
 
 def landed_pages(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The landed pages of a data folder as a stream: a ``play_pages`` folder or file."""
-    path = table_path(data_dir, "play_pages")
+    path = table_path(spark, data_dir, "play_pages")
     schema = spark.read.parquet(path).schema
-    if os.path.isdir(path):
+    if is_folder(spark, path):
         return ingest.page_stream(spark, path, schema, max_files_per_trigger=max_files_per_trigger)
     return ingest.page_stream(spark, os.path.dirname(path), schema, glob=os.path.basename(path),
                               max_files_per_trigger=max_files_per_trigger)

@@ -13,12 +13,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+#: Conditions of a missing path, and of a folder without any data file.
+NOTHING_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
+def by_date(plays: DataFrame) -> DataFrame:
+    """Plays dealt out by local date for a write: few files per date, and a date with many
+    plays is split over several tasks when adaptive execution is on."""
+    return plays.hint("rebalance", F.col("played_at_date"))
+
+
 def read_parquet_or_none(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing has been written there yet."""
     try:
         reader = spark.read.schema(schema) if schema is not None else spark.read
         return reader.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in NOTHING_WRITTEN:
+            raise
         return None
 
 
@@ -30,11 +42,10 @@ def append_plays(plays: DataFrame, history_path: str, run_id: str) -> None:
 
     Rows are stamped with ``created_at`` and ``run_id``, the run or micro-batch
     that wrote them, so a retry can find exactly the rows an earlier attempt wrote.
-    An append holds one run's new plays, so one task per touched date keeps files
-    few without making any task large.
+    A run's new plays are mostly of one day, which several tasks write if it is large.
     """
     out = plays.withColumn("created_at", F.current_timestamp()).withColumn(RUN_COLUMN, F.lit(str(run_id)))
-    (out.repartition("played_at_date").write.mode("append")
+    (by_date(out).write.mode("append")
         .partitionBy("played_at_date").parquet(history_path))
 
 

@@ -202,7 +202,7 @@ class IngestBatch:
         Reports come from the summed roll-up deltas of those listeners, so their
         plays are not re-read; snapshot documents take each listener's last arrivals.
         """
-        ids = F.broadcast(mine.select("listener_id").distinct().checkpoint(eager=True))
+        ids = mine.select("listener_id").distinct().checkpoint(eager=True)
         appended = read_live(spark, self.tables, "appended_plays").select(*PLAY_COLUMNS)
         recent_rows = [recency.recent_history(t.join(ids, "listener_id", "left_semi"), SNAPSHOT_SIZE)
                        .drop("recency") for t in (distinct_plays(self.history, PLAY_COLUMNS[1:]), appended)]

@@ -9,12 +9,25 @@ from pyspark.sql import DataFrame, SparkSession
 TABLES = ("listeners", "play_pages", "play_history", "snapshot_docs", "opening_balances")
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Path of table ``name`` in ``data_dir``: ``name.parquet`` or a folder ``name``."""
-    single = os.path.join(data_dir, f"{name}.parquet")
-    return single if os.path.exists(single) or "://" in data_dir else os.path.join(data_dir, name)
+def file_status(spark: SparkSession, path: str):
+    """What the path's own file system says about it, or None when there is nothing."""
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return system.getFileStatus(at) if system.exists(at) else None
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a folder, in any storage that Spark reads."""
+    status = file_status(spark, path)
+    return status is not None and status.isDirectory()
+
+
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Path of table ``name`` in ``data_dir``: ``name.parquet`` or else a folder ``name``."""
+    single, folder = os.path.join(data_dir, f"{name}.parquet"), os.path.join(data_dir, name)
+    return folder if file_status(spark, single) is None and is_folder(spark, folder) else single
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one Parquet table of a data folder."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return spark.read.parquet(table_path(spark, data_dir, name))

@@ -38,7 +38,8 @@ def test_sync_appends_once_and_refreshes_changed_listeners(spark, tables, scratc
     want = counts.total_plays(distinct_plays(runs.read_history(spark, wh.history)), tables.opening_balances)
     assert c == {r.listener_id: r.total_plays for r in want.collect()}
 
-    changed = {r.listener_id for r in appended.select("listener_id").distinct().collect()}
+    gained = after.where(F.col("run_id").isin("sync-1", "backfill-1"))
+    changed = {r.listener_id for r in gained.select("listener_id").distinct().collect()}
     snap_dirs = {d.split("=", 1)[1] for d in os.listdir(wh.snapshots) if d.startswith("listener=")}
     report_dirs = {d.split("=", 1)[1] for d in os.listdir(wh.reports) if d.startswith("listener=")}
     assert snap_dirs == report_dirs == {str(x) for x in changed}
@@ -73,6 +74,25 @@ def test_retried_run_repeats_nothing(spark, tables, scratch):
     assert spark.read.parquet(wh.history).where(F.col("run_id") == "sync-7").count() == first["appended"]
 
 
+def totals_match(spark, wh, balances=None):
+    """The counters are the stored plays plus the opening balances."""
+    got = {r.listener_id: r.total_plays for r in runs.current_counters(spark, wh).collect()}
+    want = counts.total_plays(distinct_plays(runs.read_history(spark, wh.history)), balances)
+    return got == {r.listener_id: r.total_plays for r in want.collect()}
+
+
+def test_counters_count_each_play_once(spark, tables, scratch):
+    wh = runs.Warehouse(scratch)
+    runs.load_history(tables.play_history, wh.history)
+    sync = lambda docs, run: runs.run_sync(spark, tables.play_pages, docs, tables.listeners, None, wh, run, "2024-12-14")
+    sync(None, 7)
+    assert totals_match(spark, wh)
+    sync(None, 7)  # a retry of the first run
+    assert totals_match(spark, wh)
+    late = sync(tables.snapshot_docs, 8)  # old plays that arrive by snapshot later
+    assert late["backfilled"] > 0 and late["changed_listeners"] > 0 and totals_match(spark, wh)
+
+
 def test_export_round_trip_inserts_nothing(spark, tables, scratch):
     plays = distinct_plays(tables.play_history)
     out = os.path.join(scratch, "snapshots")
@@ -145,4 +165,4 @@ def test_reports_one_file_per_listener(spark, tables, scratch):
         files = [f for f in os.listdir(os.path.join(out, d)) if f.endswith(".txt")]
         assert len(files) == 1
         text = open(os.path.join(out, d, files[0]), encoding="utf-8").read()
-        assert "songs listened to" in text and "Peak hour" in text
+        assert "songs listened to" in text and "Busiest hour" in text

@@ -93,8 +93,8 @@ def test_idle_listener_gets_zeros(spark, plays):
         summary.stats_summary(plays, people, None, "2024-10-28")).collect()}
     assert "No data yet" in reports[2] and "00:00" in reports[2]
     text = reports[1]
-    order = [text.index(s) for s in ("**6** songs", "**3** unique artists", "**1.2**", "1. A (4 plays)",
-                                      "2. B (2 plays)", "**2** days", "**3** days", "09:00")]
+    order = [text.index(s) for s in ("**6** songs", "**3** different artists", "**1.2**", "1. A (4 plays)",
+                                      "2. B (2 plays)", "2 days", "3 days", "09:00")]
     assert order == sorted(order)
 
 

@@ -169,3 +169,12 @@ def test_overlapping_polls_late_play_kept_by_ingest_dropped_by_watermark(spark,
     kept = spark.read.parquet(out)
     assert kept.count() == 7
     assert kept.where("song_name = 'Old'").count() == 0
+
+
+def test_streams_read_table_folders_by_uri(spark, sf001, scratch):
+    """Landed pages are found wherever Spark can read them."""
+    for name in ("play_pages", "play_history", "listeners", "opening_balances"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}")
+    got = streams.stream_hourly_histogram(spark, f"file://{scratch}")
+    want = streams.stream_hourly_histogram(spark, sf001)
+    assert want.count() > 0 and spark_rows(got) == spark_rows(want)
