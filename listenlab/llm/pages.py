@@ -252,5 +252,7 @@ def extract(pages: DataFrame, model: Labeller) -> DataFrame:
 def extract_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Main text of every page, by a labeller fitted on a bounded sample of them."""
     pages = spark.read.parquet(f"{sf_dir}/pages.parquet")
-    sample = pages.where("html is not null").orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLE_PAGES).select("html").collect()
+    # Keys are picked first, so that no task sends whole pages that aren't.
+    picked = pages.where("html is not null").select("page_id").distinct().orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLE_PAGES)
+    sample = pages.where("html is not null").join(F.broadcast(picked), "page_id").select("html").collect()
     return extract(pages, fit_labeller(sorted(r["html"] for r in sample)))
