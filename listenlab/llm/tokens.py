@@ -34,7 +34,7 @@ FRESH, LETTERS, NUMBERS, OTHERS, GAP, JOINED, ONE_LEFT, TWO_LEFT = range(8)
 #: White space by the Unicode property, which leaves out the separators U+001C to U+001F.
 WHITE = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Distinct words whose ids a worker remembers.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 
 
 def step(state: int, symbol: int) -> tuple[int, bool]:
@@ -138,7 +138,10 @@ class Merges:
     def __init__(self, path: str):
         with open(path, "rb") as lines:
             self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
+        size = max(self.ranks.values()) + 1
+        self.tokens, self.decimals = [b""] * size, [str(i) for i in range(size)]
+        for token, rank in self.ranks.items():
+            self.tokens[rank] = token
 
     def __call__(self, word: bytes) -> list[int]:
         ranks = self.ranks
@@ -250,7 +253,7 @@ def encoding_digests(docs: DataFrame, path: str) -> DataFrame:
         each = [ids[a:b] for a, b in zip(offsets[:-1], offsets[1:])]
         return [
             np.diff(offsets),
-            [sha256(",".join(map(str, i.tolist())).encode()).hexdigest() for i in each],
+            [sha256(",".join(map(own.merge.decimals.__getitem__, i.tolist())).encode()).hexdigest() for i in each],
             [sha256(own.decode(i)).hexdigest() for i in each],
         ]
 
