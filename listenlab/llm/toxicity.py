@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from .batches import code_points, map_texts
 from .labelled import labelled_sample
 from .linear import SparseRows, fit_calibration, fit_logistic, sigmoid
+from .storage import stored
 
 #: Lengths of the character n-grams, and bits of their hashes.
 GRAMS, BITS = (3, 4, 5), 18
@@ -71,28 +72,33 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = Non
     of toxic labels.
     """
     sample, counts = labelled_sample(docs, labels, "toxic", per_class, usable)
-    sample = map_texts(sample, lambda texts: [pa.array([distinct_grams(t).astype(np.uint32).tobytes() for t in texts], pa.binary())], "grams binary", keep=("doc_id", "label"))
-    rows = sorted(sample.collect())
-    toxic = np.array([r["label"] for r in rows], dtype=np.int64)
+    grams_of = lambda texts: [pa.array([distinct_grams(t).astype(np.uint32).tobytes() for t in texts], pa.binary())]
+    sample = stored(map_texts(sample, grams_of, "grams binary", keep=("doc_id", "label")), "toxicity-sample")
+    keys = sorted(set(map(tuple, sample.select("label", "doc_id").collect())))
+    of_class = [[doc_id for label, doc_id in keys if label == c] for c in (0, 1)]
     width = 1 << BITS
-    if min(toxic.sum(), len(toxic) - toxic.sum()) < 8:
+    if min(map(len, of_class)) < 8:
         share = (counts.get(1, 0) + 1) / (sum(counts.values()) + 2)
         return ToxicityModel(np.zeros(width, np.float32), float(np.log(share / (1 - share))))
-    grams = [np.frombuffer(r["grams"], np.uint32).astype(np.int64) for r in rows]
-    aside = np.zeros(len(rows), bool)
-    for c in (0, 1):
-        aside[np.flatnonzero(toxic == c)[::4]] = True
-
-    def shares(c: int) -> tuple[np.ndarray, int]:
-        of = [grams[i] for i in np.flatnonzero(~aside & (toxic == c))]
-        return np.bincount(np.concatenate(of), minlength=width), len(of)
-
-    (p, n_p), (q, n_q) = shares(1), shares(0)
+    apart = {doc_id for ids in of_class for doc_id in ids[::4]}
+    # The sample is read partition by partition, twice: to count n-grams, and for those used.
+    seen, n = np.zeros((2, width)), np.zeros(2)
+    for r in sample.toLocalIterator():
+        if r["doc_id"] not in apart:
+            n[r["label"]] += 1
+            seen[r["label"], np.frombuffer(r["grams"], np.uint32)] += 1
+    (q, p), (n_q, n_p) = seen, n
     ratio = np.log(((p + 1) / (n_p + 2)) / ((q + 1) / (n_q + 2)))
     both = (p + q + 1) / (n_p + n_q + 2)
     differs = np.abs(p / n_p - q / n_q) / np.sqrt(both * (1 - both) * (1 / n_p + 1 / n_q) + 1e-12)
     ratio[differs < LEAST_DIFFERENCE] = 0
-    scaled = lambda of: SparseRows([(kept := grams[i][ratio[grams[i]] != 0], ratio[kept]) for i in np.flatnonzero(of)])
+    rows = []
+    for r in sample.toLocalIterator():
+        grams = np.frombuffer(r["grams"], np.uint32)
+        rows.append((r["doc_id"], r["label"], grams[ratio[grams] != 0]))
+    rows.sort(key=lambda r: r[0])
+    toxic, aside = np.array([r[1] for r in rows]), np.array([r[0] in apart for r in rows])
+    scaled = lambda of: SparseRows([(rows[i][2], ratio[rows[i][2]]) for i in np.flatnonzero(of)])
     fit, bias = fit_logistic(scaled(~aside), toxic[~aside], width, penalty=1e-3, steps=150, rate=0.05)
     slope, offset = fit_calibration(scaled(aside).dot(fit) + bias, toxic[aside])
     # The sample has other shares of the classes than all labelled rows.
