@@ -38,6 +38,13 @@ def top_k(counts: DataFrame, by: Sequence[str], order: Sequence[Column], k: int)
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 
 
+def with_idle_listeners(figures: DataFrame, listeners: DataFrame | None) -> DataFrame:
+    """Figures per listener, and a row of nulls for every other listener of the listener table."""
+    if listeners is None:
+        return figures
+    return figures.join(listeners.select("listener_id").distinct(), "listener_id", "full_outer")
+
+
 def all_listener_ids(listeners: DataFrame | None, *tables: DataFrame) -> DataFrame:
     """Distinct listener ids of the listener table and of further tables."""
     ids = [t.select("listener_id") for t in tables]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from listenlab.functions.numbers import round_ratio_1dp
 from listenlab.functions.text import hour_label
 from listenlab.functions.times import month_start
-from listenlab.operators.common import BY_LISTENER, all_listener_ids, credits
+from listenlab.operators.common import BY_LISTENER, credits, with_idle_listeners
 
 
 def total_plays(plays: DataFrame, balances: DataFrame | None) -> DataFrame:
@@ -100,9 +100,7 @@ def peak_of_hours(hours: DataFrame, by: Sequence[str] = BY_LISTENER) -> DataFram
 
 def peak_hour(plays: DataFrame, listeners: DataFrame | None) -> DataFrame:
     """Busiest local hour and its plays per listener; hour 0 and 0 plays when idle."""
-    peaks = peak_of_hours(plays_by_hour(plays))
-    if listeners is not None:
-        peaks = peaks.join(listeners.select("listener_id").distinct(), "listener_id", "full_outer")
+    peaks = with_idle_listeners(peak_of_hours(plays_by_hour(plays)), listeners)
     out = peaks.where(F.col("listener_id").isNotNull()).select(
         "listener_id",
         F.coalesce("peak_hour", F.lit(0)).alias("peak_hour"),
@@ -183,7 +181,5 @@ def listener_recency(history: DataFrame, listeners: DataFrame | None, as_of: str
         F.max("played_at_utc").alias("last_played_utc"),
         F.max("played_at_date").alias("last_date"),
     )
-    ids = all_listener_ids(listeners, history)
-    out = ids.join(agg, "listener_id", "left")
-    return out.withColumn(
+    return with_idle_listeners(agg, listeners).withColumn(
         "days_since", F.datediff(F.lit(str(as_of)).cast("date"), F.col("last_date")).cast("int"))

@@ -7,6 +7,8 @@ hour, are one play. The first arrival by (batch_id, item_pos) supplies the row.
 
 from __future__ import annotations
 
+from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,6 +59,24 @@ def localize_items(items: DataFrame, listeners: DataFrame | None, default_tz: st
     )
 
 
+def rezone_plays(plays: DataFrame, tz: str) -> tuple[DataFrame, DataFrame]:
+    """Distinct plays keyed by their wall clock in zone ``tz``, and the plays merged into another.
+
+    Where plays of a listener share a new key, the first by (batch_id, item_pos, old
+    played_at) stays. Other columns are copied. The merged plays keep their old columns.
+    """
+    try:
+        ZoneInfo(tz)
+    except (ZoneInfoNotFoundError, ValueError) as error:
+        raise ValueError(f"unknown time zone {tz!r}") from error
+    moved = plays.select(
+        "listener_id", play_key(F.col("played_at_utc"), F.lit(tz)).alias("played_at"), "batch_id", "item_pos",
+        F.col("played_at").alias("_old"), "song_name", "artists", "album", "played_at_utc", "created_at")
+    kept = first_arrival(moved, order=["batch_id", "item_pos", "_old"], payload=[*_PAYLOAD, "created_at"])
+    keys = kept.select("listener_id", F.col("_old").alias("played_at"))
+    return kept.select(*PLAY_COLUMNS, "created_at"), plays.join(keys, KEY, "left_anti")
+
+
 def localize_plays(pages: DataFrame, listeners: DataFrame | None, default_tz: str = DEFAULT_TZ) -> DataFrame:
     """One row per valid item of each distinct page, localized to the listener's zone."""
     items = page_items(distinct_pages(pages))

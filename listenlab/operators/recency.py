@@ -37,9 +37,8 @@ def snapshot_documents(plays: DataFrame, totals: DataFrame, n: int = 200) -> Dat
     first with the local time as zero-padded day-first text. The list per listener
     is collected only after the window has cut it to ``n`` rows.
     """
-    recent = recent_history(plays, n) if n > 0 else None
-    listeners = plays.select("listener_id").distinct().join(totals, "listener_id", "left")
-    if recent is None:
+    if n == 0:
+        listeners = plays.select("listener_id").distinct().join(totals, "listener_id", "left")
         return listeners.select("listener_id", F.coalesce("total_plays", F.lit(0)).alias("total_plays"),
                                 F.array().cast(SNAPSHOT_TRACK_TYPE).alias("tracks"))
     entry = F.struct(
@@ -49,9 +48,8 @@ def snapshot_documents(plays: DataFrame, totals: DataFrame, n: int = 200) -> Dat
             snapshot_time_text(F.col("played_at")).alias("played_at"),
         ).alias("track"),
     )
-    lists = recent.groupBy("listener_id").agg(F.array_sort(F.collect_list(entry)).alias("_t"))
+    lists = recent_history(plays, n).groupBy("listener_id").agg(F.array_sort(F.collect_list(entry)).alias("_t"))
     lists = lists.select("listener_id", F.transform("_t", lambda e: e["track"]).alias("tracks"))
-    out = listeners.join(lists, "listener_id", "left")
-    return out.select(
+    return lists.join(totals, "listener_id", "left").select(
         "listener_id", F.coalesce("total_plays", F.lit(0)).cast("long").alias("total_plays"),
-        F.coalesce("tracks", F.array().cast(SNAPSHOT_TRACK_TYPE)).alias("tracks"))
+        "tracks")

@@ -9,6 +9,9 @@ Each aggregate keeps a fixed-size buffer per group however many rows it sees.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -100,6 +103,22 @@ def listeners_between(daily_sketches: DataFrame, from_date: str, to_date: str) -
                     F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).alias("listeners"))
 
 
+def listeners_of_ranges(daily_sketches: DataFrame, ranges: Sequence[tuple[str | dt.date, str | dt.date]]) -> DataFrame:
+    """Exact plays and estimated distinct listeners of each distinct inclusive date range.
+
+    Answers come from the per-day sketches alone, joined by date; a range without plays has
+    zeros, and one that ends before it starts is an error.
+    """
+    pairs = sorted({(dt.date.fromisoformat(str(a)), dt.date.fromisoformat(str(b))) for a, b in ranges})
+    if wrong := [f"{a} to {b}" for a, b in pairs if a > b]:
+        raise ValueError(f"ranges end before they start: {', '.join(wrong)}")
+    asked = daily_sketches.sparkSession.createDataFrame(pairs, "from_date date, to_date date")
+    days = asked.withColumn("date", F.explode(F.sequence("from_date", "to_date")))
+    return days.join(daily_sketches, "date", "left").groupBy("from_date", "to_date").agg(
+        F.coalesce(F.sum("plays"), F.lit(0)).alias("plays"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("sketch", True)), F.lit(0)).alias("listeners"))
+
+
 def approx_top_artists_population(plays: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` most credited artists by a frequent-items sketch, ranked by estimate.
 

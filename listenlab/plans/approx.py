@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from listenlab.operators import sketches
 from listenlab.plans.context import Tables
+from listenlab.plans.streams import work_folder
+
+RANGES = (("2024-11-18", "2024-11-24"), ("2024-11-01", "2024-11-30"), ("2024-10-15", "2024-11-14"),
+          ("2024-01-01", "2024-12-31"), ("2022-09-01", "2024-12-14"), ("2020-01-01", "2020-01-31"))
 
 
 def approx_unique_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,3 +40,10 @@ def approx_top_artists_population(spark: SparkSession, data_dir: str, k: int = 1
 def approx_weekly_active_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per local week: exact plays and distinct listeners estimated from merged daily sketches."""
     return sketches.approx_weekly_active_listeners(Tables(spark, data_dir).plays_of("played_at_date"))
+
+
+def daily_listener_ranges(spark: SparkSession, data_dir: str, ranges=RANGES) -> DataFrame:
+    """Plays and estimated distinct listeners of date ranges, answered from stored daily sketches."""
+    path = work_folder(spark, "daily-listeners")
+    sketches.daily_listener_sketches(Tables(spark, data_dir).plays_of("played_at_date")).write.parquet(path)
+    return sketches.listeners_of_ranges(spark.read.parquet(path), ranges)

@@ -7,9 +7,11 @@ result over the tables registered as views under their names.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from listenlab.operators import counts, rankings, reach, recency, streaks, summary
+from listenlab.operators import counts, ingest, rankings, reach, recency, sessions, streaks, summary
 from listenlab.operators.quality import history_duplicate_report as _dups
 from listenlab.plans.context import Tables
 from listenlab.sources.history import HISTORY_COLUMNS
@@ -393,6 +395,40 @@ FROM m
 """
 
 
+def listening_sessions(spark: SparkSession, data_dir: str, gap: dt.timedelta = dt.timedelta(minutes=30)) -> DataFrame:
+    """Each listener's sessions, parted by pauses of ``gap`` or more."""
+    return sessions.listening_sessions(Tables(spark, data_dir).plays_of("played_at_utc", "song_name", "artists"), gap)
+
+
+LISTENING_SESSIONS_SQL = f"""
+WITH {PLAYS_CTE},
+g AS (SELECT *, played_at_utc - lag(played_at_utc) OVER (PARTITION BY listener_id ORDER BY played_at_utc) AS pause FROM plays),
+n AS (SELECT *, count(*) FILTER (pause IS NULL OR pause >= INTERVAL 30 MINUTE)
+                  OVER (PARTITION BY listener_id ORDER BY played_at_utc) AS session FROM g)
+SELECT listener_id, min(played_at_utc) AS session_start, max(played_at_utc) AS session_end, count(*) AS plays,
+       len(list_distinct(flatten(list(artists)))) AS unique_artists,
+       count(DISTINCT (song_name, artists)) AS unique_songs
+FROM n GROUP BY listener_id, session
+"""
+
+
+def rezone_history(spark: SparkSession, data_dir: str, tz: str = "America/New_York") -> DataFrame:
+    """The stored plays keyed by their wall clock in another zone; ``plans.runs.run_rezone`` writes them."""
+    return ingest.rezone_plays(Tables(spark, data_dir).plays, tz)[0]
+
+
+REZONE_HISTORY_SQL = f"""
+WITH {PLAYS_CTE},
+m AS (SELECT * EXCLUDE (played_at), played_at AS old,
+             date_trunc('second', timezone('America/New_York', played_at_utc::TIMESTAMPTZ)) AS played_at FROM plays),
+k AS (SELECT DISTINCT ON (listener_id, played_at) * FROM m ORDER BY listener_id, played_at, batch_id, item_pos, old)
+SELECT listener_id, batch_id, item_pos, song_name, artists, album, played_at_utc, played_at,
+       played_at::DATE AS played_at_date, hour(played_at) AS played_at_hour, dayname(played_at) AS played_at_weekday,
+       created_at
+FROM k
+"""
+
+
 def streak_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """All runs of consecutive active local dates of each listener."""
     return streaks.streak_runs(Tables(spark, data_dir).play_history)

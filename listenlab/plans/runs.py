@@ -294,6 +294,15 @@ def run_repair(spark: SparkSession, history_path: str) -> DataFrame:
     return report
 
 
+def run_rezone(spark: SparkSession, history_path: str, tz: str, out_path: str, merged_path: str) -> None:
+    """Write the history anew with local times in zone ``tz``, partitioned by the new date, and
+    the plays that share another's new key to a table of their own. The old history stays."""
+    kept, merged = ingest.rezone_plays(distinct_plays(read_history(spark, history_path)), tz)
+    stamped = kept.withColumn(sinks.RUN_COLUMN, F.lit("rezone"))
+    sinks.by_date(stamped).write.mode("overwrite").partitionBy("played_at_date").parquet(out_path)
+    merged.write.mode("overwrite").parquet(merged_path)
+
+
 def run_reports(spark: SparkSession, history: DataFrame, listeners: DataFrame | None,
                 balances: DataFrame | None, out_path: str, as_of: str | dt.date) -> int:
     """Write every listener's Markdown report, one file per listener; returns the report count."""
