@@ -1,10 +1,9 @@
 """Bounded-memory approximations for very large histories.
 
-Distinct counts use HyperLogLog: ``approx_count_distinct`` where a single figure is
-needed and DataSketches HLL sketches (``hll_sketch_agg``) where figures must roll
-up across days or ranges. The artist chart uses a frequent-items sketch
+Distinct counts use HLL sketches (``hll_sketch_agg``), which hold few values as they are
+and can be merged across days or ranges. The artist chart uses a frequent-items sketch
 (``approx_top_k``), whose count error is bounded by a fixed share of all credits.
-Each aggregate keeps a fixed-size buffer per group however many rows it sees.
+Each aggregate keeps a buffer of bounded size per group however many rows it sees.
 """
 
 from __future__ import annotations
@@ -18,17 +17,17 @@ from pyspark.sql import functions as F
 from listenlab.functions.times import month_start
 from listenlab.operators.common import check_k, credits
 
-# Relative standard deviation of the HyperLogLog++ counters (1%).
-HLL_RSD = 0.01
-# log2 of the bucket count of mergeable HLL sketches (about 0.8% standard error).
+# log2 of the bucket count of HLL sketches (about 0.8% standard error).
 HLL_LG_K = 14
 # Items tracked by the frequent-items sketch; its count error is at most 3.5 / 16384
 # of all credits, about 0.02%.
 TOP_K_TRACKED = 10000
 
 
-def _approx(col: Column) -> Column:
-    return F.approx_count_distinct(col, HLL_RSD)
+def _approx(col: str | Column) -> Column:
+    """Estimated distinct values. The sketch of a group with few values is small, so that
+    shipping one for each listener or artist costs little."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, F.lit(HLL_LG_K)))
 
 
 def approx_unique_counts(history: DataFrame) -> DataFrame:
@@ -36,11 +35,11 @@ def approx_unique_counts(history: DataFrame) -> DataFrame:
 
     Distinct counts are unchanged by identical repeated rows, so this reads the
     history once with no deduplication shuffle; each listener keeps three
-    fixed-size sketches.
+    sketches of bounded size.
     """
     base = history.groupBy("listener_id").agg(
         _approx("album").alias("unique_albums"),
-        _approx(F.struct("song_name", "artists")).alias("unique_songs"),
+        _approx(F.xxhash64("song_name", "artists")).alias("unique_songs"),
     )
     artists = credits(history, "listener_id").groupBy("listener_id").agg(
         _approx("artist").alias("unique_artists"))
@@ -56,7 +55,7 @@ def approx_population_uniques(history: DataFrame) -> DataFrame:
         F.count_distinct("listener_id", "played_at").alias("plays"),
         _approx("listener_id").alias("listeners"),
         _approx("album").alias("albums"),
-        _approx(F.struct("song_name", "artists")).alias("songs"),
+        _approx(F.xxhash64("song_name", "artists")).alias("songs"),
     )
     artists = credits(monthly, "month").groupBy("month").agg(_approx("artist").alias("artists"))
     out = base.join(artists, "month", "left")

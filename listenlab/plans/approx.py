@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from listenlab.operators import sketches
-from listenlab.plans.context import Tables
-from listenlab.plans.streams import work_folder
+from listenlab.plans.context import Tables, work_folder
 
 RANGES = (("2024-11-18", "2024-11-24"), ("2024-11-01", "2024-11-30"), ("2024-10-15", "2024-11-14"),
           ("2024-01-01", "2024-12-31"), ("2022-09-01", "2024-12-14"), ("2020-01-01", "2020-01-31"))

@@ -2,12 +2,25 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from listenlab.sources.history import distinct_plays
 from listenlab.tables import read_table
 
 
+def work_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for one run under the session's checkpoint folder."""
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        base = spark.sparkContext.getCheckpointDir()
+    if not base:
+        raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
+    return os.path.join(base, f"{name}-{uuid.uuid4().hex}")
+
+
 class Tables:
     """Lazily read input tables of one data folder."""
 

@@ -29,6 +29,9 @@ from pyspark.sql import functions as F
 from listenlab.functions.times import DEFAULT_TZ
 from listenlab.operators import counts, ingest, recency, summary
 from listenlab.operators.quality import history_duplicate_report
+from listenlab.plans import ingest as ingest_jobs
+from listenlab.plans.context import Tables, work_folder
+from listenlab.plans.history import AS_OF, PLAYS_CTE
 from listenlab.sources import sinks
 from listenlab.sources.history import HISTORY_COLUMNS, PLAY_COLUMNS, distinct_plays
 from listenlab.sources.pages import distinct_pages, page_items
@@ -226,29 +229,44 @@ def refresh_outputs(spark: SparkSession, wh: Warehouse, changed: DataFrame, list
     sinks.write_reports(summary.listener_reports(stats), wh.reports)
 
 
+#: Steps of a sync run after which it can stop and carry on later.
+STEPS = ("snapshots", "append", "counters")
+
+
 def run_sync(spark: SparkSession, pages: DataFrame, docs: DataFrame | None, listeners: DataFrame | None,
              balances: DataFrame | None, wh: Warehouse, run: int, as_of: str | dt.date,
-             default_tz: str = DEFAULT_TZ, strict: bool = False) -> dict[str, int]:
+             default_tz: str = DEFAULT_TZ, strict: bool = False, stop_after: str | None = None) -> dict[str, int]:
     """One scheduled ingest run over all landed pages.
 
     Loads legacy snapshots first, appends the new page plays, quarantines rejected
     items, advances the counters by those plays and by what was backfilled since the last run, and
     rewrites their snapshots and reports. A second run appends nothing. With
     ``strict``, any rejected page item fails the run before anything is written.
+    ``stop_after`` ends the run early, after one of ``STEPS``; calling it again with the same
+    run number carries on, with the same outcome as one whole run.
     """
+    if stop_after is not None and stop_after not in STEPS:
+        raise ValueError(f"stop_after must be one of {STEPS}, got {stop_after!r}")
     if strict:
         fail_on_rejects(page_rejects(pages), "pages")
     backfilled = run_backfill(spark, docs, listeners, wh, run, default_tz, record=False) if docs is not None else 0
+    if stop_after == "snapshots":
+        return {"backfilled": backfilled}
     before = read_history(spark, wh.history)
     previous, mine = starting_counters(spark, wh, run, balances)
-    new = ingest.unseen(ingest.dedup_plays(pages, listeners, default_tz), before).select(*PLAY_COLUMNS)
-    new = new.checkpoint(eager=True)
+    # Both the stored dates to look at and the new plays come from these, parsed once.
+    landed = ingest.dedup_plays(pages, listeners, default_tz).checkpoint(eager=True)
+    new = ingest.unseen(landed, before).select(*PLAY_COLUMNS).checkpoint(eager=True)
     sinks.append_plays(new, wh.history, f"sync-{run}")
     sinks.write_quarantine(page_rejects(pages).withColumn("batch_or_path", F.col("batch_or_path").cast("string")),
                            os.path.join(wh.quarantine, "sync"), str(run))
     added = _stamped(spark, wh.history, f"sync-{run}")
+    if stop_after == "append":
+        return {"backfilled": backfilled, "appended": added.count()}
     gained = spark.read.parquet(wh.history).where(mine).select(*PLAY_COLUMNS)
     advance_counters(wh, run, gained, previous)
+    if stop_after == "counters":
+        return {"backfilled": backfilled, "appended": added.count()}
     record_rollups(spark, wh, run)
     changed = gained.select("listener_id").distinct().checkpoint(eager=True)
     n_changed = changed.count()
@@ -318,3 +336,37 @@ def run_export(spark: SparkSession, plays: DataFrame, balances: DataFrame | None
     docs = recency.snapshot_documents(plays, totals, n)
     sinks.write_snapshot_documents(docs, out_path)
     return spark.read.option("recursiveFileLookup", "true").text(out_path).count()
+
+
+def resume_sync(spark: SparkSession, data_dir: str, stop_after: str = "append") -> DataFrame:
+    """Lifetime counters after a sync run that stopped after a step and was then repeated.
+
+    The run works on a warehouse of its own, loaded with the stored history. Each counter is
+    listed with its parts: plays stored before, added from snapshots and from pages, and the
+    opening balance.
+    """
+    t = Tables(spark, data_dir)
+    wh = Warehouse(work_folder(spark, "resume-sync"))
+    load_history(t.play_history, wh.history)
+    for stop in (stop_after, None):
+        run_sync(spark, t.play_pages, t.snapshot_docs, t.listeners, t.opening_balances, wh, run=1, as_of=AS_OF, stop_after=stop)
+    plays = distinct_plays(spark.read.parquet(wh.history), [sinks.RUN_COLUMN])
+    wrote = lambda run: F.count_if(F.col(sinks.RUN_COLUMN) == run)
+    parts = plays.groupBy("listener_id").agg(
+        wrote("load").alias("stored_plays"), wrote("backfill-1").alias("from_snapshots"), wrote("sync-1").alias("from_pages"))
+    opening = t.opening_balances.groupBy("listener_id").agg(F.sum("opening_plays").alias("opening_plays"))
+    out = current_counters(spark, wh).join(parts, "listener_id", "left").join(opening, "listener_id", "left")
+    names = ("stored_plays", "from_snapshots", "from_pages", "opening_plays")
+    return out.select("listener_id", *(F.coalesce(n, F.lit(0)).cast("long").alias(n) for n in names), "total_plays")
+
+
+RESUME_SYNC_SQL = f"""
+WITH {PLAYS_CTE},
+r AS (SELECT listener_id, 1 AS a, 0 AS b, 0 AS c, 0 AS d FROM plays
+      UNION ALL SELECT listener_id, 0, 1, 0, 0 FROM ({ingest_jobs.BACKFILL_SNAPSHOTS_SQL})
+      UNION ALL SELECT listener_id, 0, 0, 1, 0 FROM ({ingest_jobs.SYNC_HISTORY_SQL})
+      UNION ALL SELECT listener_id, 0, 0, 0, opening_plays FROM opening_balances)
+SELECT listener_id, sum(a) AS stored_plays, sum(b) AS from_snapshots, sum(c) AS from_pages, sum(d) AS opening_plays,
+       sum(a + b + c + d) AS total_plays
+FROM r GROUP BY 1
+"""

@@ -8,27 +8,16 @@ then stop) in a fresh folder under the session's checkpoint folder
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from listenlab.plans import ingest as ingest_sql
-from listenlab.plans.context import Tables
+from listenlab.plans.context import Tables, work_folder
 from listenlab.plans.history import AS_OF
 from listenlab.streaming import dedup, ingest
 from listenlab.tables import is_folder, table_path
 
 
-def work_folder(spark: SparkSession, name: str) -> str:
-    """A new folder for one streaming run under the session's checkpoint folder."""
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
-    return os.path.join(base, f"{name}-{uuid.uuid4().hex}")
-
-
 def landed_pages(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The landed pages of a data folder as a stream: a ``play_pages`` folder or file."""
     path = table_path(spark, data_dir, "play_pages")

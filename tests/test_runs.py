@@ -11,7 +11,7 @@ from listenlab.plans import runs
 from listenlab.plans.context import Tables
 from listenlab.sources.history import KEY, distinct_plays
 from listenlab.sources.snapshots import read_snapshot_files
-from tests.compare import spark_rows
+from tests.compare import assert_same, duck, spark_rows
 
 
 @pytest.fixture(scope="module")
@@ -166,3 +166,8 @@ def test_reports_one_file_per_listener(spark, tables, scratch):
         assert len(files) == 1
         text = open(os.path.join(out, d, files[0]), encoding="utf-8").read()
         assert "songs listened to" in text and "Busiest hour" in text
+
+
+@pytest.mark.parametrize("stop_after", ["snapshots", "counters"])
+def test_a_run_stopped_at_any_step_carries_on(spark, sf001, stop_after):
+    assert_same(runs.resume_sync(spark, sf001, stop_after), duck(sf001), runs.RESUME_SYNC_SQL)
