@@ -29,17 +29,34 @@ PLACE_BITS = 24
 HOT_SHARE = 0.002
 #: Characters of text searched for anchors at once, and bytes of grouped text sorted at once, about.
 PIECE_BYTES, SORTED_BYTES = 1 << 19, 1 << 20
+#: String starts looked at together; a longer text is searched in stretches.
+STRETCH = 1 << 21
+#: Segments under one anchor that a task compares at most. More are split into single strings,
+#: which are grouped by hash over all tasks.
+CROWD = 1 << 13
 #: `at` packs a number that tells rows of one doc_id apart, the first string's start, the
 #: number of strings after it, and the anchor's distance from the start.
 START_SHIFT, MORE_SHIFT, SEVEN = 14, 7, 127
 TWIN_SHIFT = 46
 
 
-def anchored_segments(text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+def anchored_segments(text: np.ndarray, ends: np.ndarray, stretch: int = STRETCH) -> tuple[np.ndarray, ...]:
     """First and last string start, anchor place and anchor hash of each segment.
 
-    text: the bytes of several documents in a row; ends: where each of them ends.
+    text: the bytes of several documents in a row; ends: where each of them ends. A string's
+    anchor depends on its own bytes alone, so that stretches of a long text can be searched
+    one by one; a segment on the border of two becomes two.
     """
+    found = []
+    for low in range(0, max(1, len(text) - LENGTH + 1), stretch):
+        part = text[low : low + stretch + LENGTH - 1]
+        first, last, place, anchor = segments_of_stretch(part, np.clip(ends - low, 0, len(part)))
+        found.append((first + low, last + low, place + low, anchor))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def segments_of_stretch(text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """What anchored_segments returns, for at most 1 << PLACE_BITS bytes."""
     n = len(text)
     if n < LENGTH:
         return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
@@ -152,16 +169,19 @@ def segments(rows: DataFrame, hot: np.ndarray) -> DataFrame:
 
 def settle(found: DataFrame) -> DataFrame:
     """Of all segments, those whose strings occur earlier in an equal segment (removed), and the
-    first ones of segments that share their anchor with different ones, to be read again."""
+    first ones of segments that share their anchor with different ones, to be read again.
+
+    crowded tells that more than CROWD segments have the anchor.
+    """
     same = "over (partition by anchor, segment order by id, at)"
     every = "over (partition by anchor)"
     rows = found.repartition("anchor").selectExpr(
         "anchor", "id", "at", "removed",
         f"first_value(struct(id, at)) {same} as first",
-        f"min(segment) {every} as low", f"max(segment) {every} as high",
+        f"min(segment) {every} as low", f"max(segment) {every} as high", f"count(*) {every} > {CROWD} as crowded",
     )
     later = F.col("removed") | (F.struct("id", "at") != F.col("first"))
-    return rows.select("anchor", "id", "at", later.alias("removed"), (F.col("low") != F.col("high")).alias("shared")).where("removed or shared").drop("shared")
+    return rows.select("anchor", "id", "at", later.alias("removed"), "crowded", (F.col("low") != F.col("high")).alias("shared")).where("removed or shared").drop("shared")
 
 
 def sorted_buckets(text: np.ndarray, room: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -218,6 +238,30 @@ def repeats_within(rows: pa.Table) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(ids[begins]), pa.array((where[begins] << START_SHIFT) | (more << MORE_SHIFT))], names=["id", "at"])
 
 
+def texts_of(rows: DataFrame, open_segments: DataFrame) -> DataFrame:
+    """id, text and segments (anchor and at) of the documents that have open segments."""
+    wanted = open_segments.groupBy("id", F.shiftright("at", TWIN_SHIFT).alias("twin")).agg(F.collect_list(F.struct("anchor", "at")).alias("segments"))
+    return rows.join(wanted, ["id", "twin"]).select("id", "text", "segments")
+
+
+def compare_strings(rows: DataFrame, crowded: DataFrame) -> DataFrame:
+    """id and at of the strings in crowded segments that occur earlier in one of them, by hash."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                text = batch.column(1)[i].as_py().encode("utf-8", "surrogatepass")
+                at = batch.column(2)[i].values.field("at").to_numpy()
+                counts = ((at >> MORE_SHIFT) & SEVEN) + 1
+                where = np.repeat((at >> START_SHIFT) - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+                hashes = np.fromiter((xxhash.xxh3_64_intdigest(text[a : a + LENGTH]) for a in (where & 0xFFFFFFFF).tolist()), np.uint64, len(where))
+                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(np.full(len(where), batch.column(0)[i].as_py())), pa.array(where << START_SHIFT)], names=["string", "id", "at"])
+
+    strings = stored(texts_of(rows, crowded).mapInArrow(split, "string long, id long, at long"), "strings")
+    firsts = strings.groupBy("string").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    return strings.join(firsts, "string").where(F.struct("id", "at") != F.col("first")).select("id", "at")
+
+
 def compare_segments(rows: DataFrame, open_segments: DataFrame) -> DataFrame:
     """Read the text of the open segments and find their strings that occur earlier."""
 
@@ -247,8 +291,7 @@ def compare_segments(rows: DataFrame, open_segments: DataFrame) -> DataFrame:
         if held:
             yield repeats_within(pa.Table.from_batches(held))
 
-    wanted = open_segments.groupBy("id", F.shiftright("at", TWIN_SHIFT).alias("twin")).agg(F.collect_list(F.struct("anchor", "at")).alias("segments"))
-    texts = rows.join(wanted, ["id", "twin"]).select("id", "text", "segments").mapInArrow(cut, "anchor long, id long, at long, bytes binary")
+    texts = texts_of(rows, open_segments).mapInArrow(cut, "anchor long, id long, at long, bytes binary")
     return texts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, "id long, at long")
 
 
@@ -263,8 +306,10 @@ def without_repeats(docs: DataFrame, as_text: bool = False) -> DataFrame:
     """
     rows = keyed(docs)
     settled = stored(settle(segments(rows, hot_anchors(rows))), "segments")
-    compared = compare_segments(rows, settled.where("not removed"))
-    removed = settled.where("removed").select("id", "at").union(compared)
+    removed = settled.where("removed").select("id", "at").union(compare_segments(rows, settled.where("not removed and not crowded")))
+    crowded = settled.where("not removed and crowded")
+    if not crowded.isEmpty():
+        removed = removed.union(compare_strings(rows, crowded))
     removed = removed.groupBy("id", F.shiftright("at", TWIN_SHIFT).alias("twin")).agg(F.collect_list("at").alias("removed"))
     rest = F.struct(*(docs[c] for c in docs.columns if c != "text")).alias("rest")
     whole = keyed(docs, rest).join(removed, ["id", "twin"], "left").select("rest", "text", "removed")

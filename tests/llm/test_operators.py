@@ -32,7 +32,9 @@ def words(rng, n):
     return " ".join("".join(rng.choice("abcdefghijklmno") for _ in range(rng.randrange(2, 8))) for _ in range(n))
 
 
-def test_repeated_passages_match_brute_force(spark):
+@pytest.mark.parametrize("crowd", [passages.CROWD, 1])
+def test_repeated_passages_match_brute_force(spark, monkeypatch, crowd):
+    monkeypatch.setattr(passages, "CROWD", crowd)
     rng = random.Random(3)
     shared = [words(rng, n)[:length] for n, length in ((90, 300), (60, 130), (40, 101), (40, 99), (40, 70))]
     docs = [(i, " ".join(rng.choice([words(rng, rng.randrange(30)), rng.choice(shared), rng.choice(shared)[rng.randrange(40) :]]) for _ in range(5))) for i in range(120)]
@@ -50,6 +52,17 @@ def test_repeated_passages_match_brute_force(spark):
     assert got == expected
 
 
+def test_long_texts_have_the_same_anchors_in_stretches():
+    text = np.frombuffer(words(random.Random(9), 900).encode(), np.uint8)
+    ends = np.array([0, 400, 450, 2000, len(text)])
+
+    def anchors(stretch):
+        first, last, place, anchor = passages.anchored_segments(text, ends, stretch)
+        return {s: (p, h) for a, b, p, h in zip(first.tolist(), last.tolist(), place.tolist(), anchor.tolist()) for s in range(a, b + 1)}
+
+    assert anchors(137) == anchors(len(text)) and len(anchors(137)) == len(text) - 50 - 3 * 99
+
+
 def test_linked_fingerprints_match_brute_force(spark):
     rng = random.Random(4)
     base = [words(rng, 80) for _ in range(60)]
