@@ -44,22 +44,19 @@ def with_next(docs: DataFrame) -> DataFrame:
     the next one (of the first one, after the last) as a visitor at its end.
 
     Columns bucket, visitor, doc_id, text. Rows that share a doc_id follow a hash of the text;
-    null ids come last. Only each bucket's bounds and first key reach the driver.
+    null ids come last. Only each bucket's bounds and first key reach the driver and are broadcast.
     """
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     rows = rows.withColumn("id", F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))).withColumn("key", F.xxhash64("text"))
     bounds = rows.select("id").agg(F.percentile_approx("id", [i / n for i in range(1, n)], 10000)).first()[0] if n > 1 else []
-    bucket = F.lit(0)
-    for bound in sorted(set(bounds or [])):
-        bucket = bucket + (F.col("id") <= F.lit(bound)).cast("int")
-    rows = rows.withColumn("bucket", bucket)
+    bounds = F.array(*map(F.lit, sorted(set(bounds or [])))).cast("array<bigint>")
+    rows = rows.withColumn("bucket", F.size(F.filter(bounds, lambda bound: F.col("id") <= bound)))
     heads = sorted((r["bucket"], *r["head"]) for r in rows.groupBy("bucket").agg(F.max(F.struct("id", "key")).alias("head")).collect())
-    visits = F.lit(None).cast("int")
-    for i, (_, id_, key) in enumerate(heads):
-        visits = F.when((F.col("id") == id_) & (F.col("key") == key), heads[i - 1][0]).otherwise(visits)
-    places = F.array(F.struct(F.col("bucket"), F.lit(False).alias("visitor")), F.struct(visits.alias("bucket"), F.lit(True).alias("visitor")))
-    rows = rows.select("doc_id", "text", "id", "key", F.inline(places)).where("bucket is not null")
+    turns = [(heads[i - 1][0], id_, key) for i, (_, id_, key) in enumerate(heads)]
+    turns = docs.sparkSession.createDataFrame(turns, "visits int, id long, key long")
+    places = F.array(F.struct(F.col("bucket"), F.lit(False).alias("visitor")), F.struct(F.col("visits").alias("bucket"), F.lit(True).alias("visitor")))
+    rows = rows.join(F.broadcast(turns), ["id", "key"], "left").select("doc_id", "text", "id", "key", F.inline(places)).where("bucket is not null")
     return rows.repartition(n, "bucket").sortWithinPartitions("bucket", "visitor", F.desc("id"), F.desc("key")).select("bucket", "visitor", "doc_id", "text")
 
 

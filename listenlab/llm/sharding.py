@@ -71,9 +71,8 @@ def shard_documents(docs: DataFrame, shards: int, text: Column | None = None) ->
     sizes = np.zeros(GROUPS, np.int64)
     for group, size in rows.groupBy("group").agg(F.sum("size")).collect():
         sizes[group] = size
-    starts = cuts(sizes, shards)
-    shard = sum(((F.col("group") >= int(s)).cast("int") for s in starts), F.lit(0))
-    rows = rows.withColumn("shard", shard)
+    starts = F.array(*(F.lit(int(s)) for s in cuts(sizes, shards))).cast("array<int>")
+    rows = rows.withColumn("shard", F.size(F.filter(starts, lambda start: F.col("group") >= start)))
     # Slots: numbers within the rows of one input partition, after those of the earlier ones.
     before = "coalesce(sum(n) over (partition by shard order by part rows between unbounded preceding and 1 preceding), 0)"
     offsets = rows.groupBy("shard", "part").agg(F.count("*").alias("n")).select("shard", "part", F.expr(before).alias("before"))
