@@ -113,8 +113,10 @@ def instant_of_local(wall_clock: Column, tz: Column) -> Column:
     In a repeated hour the earlier instant is taken; a wall clock in a skipped hour
     moves forward by the length of the gap.
     """
-    utc_ntz = F.convert_timezone(tz, F.lit("UTC"), wall_clock)
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_ntz(), utc_ntz))
+    # Built from its parts: a difference of wall clocks would be taken in the session zone.
+    utc = F.convert_timezone(tz, F.lit("UTC"), wall_clock)
+    return F.make_timestamp(F.year(utc), F.month(utc), F.dayofmonth(utc), F.hour(utc), F.minute(utc),
+                            F.extract(F.lit("SECOND"), utc), F.lit("UTC"))
 
 
 def calendar_columns(wall_clock: str = "played_at") -> dict[str, Column]:

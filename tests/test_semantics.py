@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from listenlab.functions.numbers import round_ratio_1dp
+from listenlab.functions.times import instant_of_local
 from listenlab.operators import counts, ingest, rankings, recency, streaks, summary
 from listenlab.sources.pages import page_items, validate_play_times
 from listenlab.sources.snapshots import clean_snapshot_rows, read_snapshots
@@ -206,3 +207,10 @@ def test_snapshot_document_lists_last_arrivals_oldest_first(spark, plays):
         ("Duet", "03/07/2024 - 09:00:00"), ("Écho", "27/10/2024 - 01:30:00"), ("Alpha", "28/10/2024 - 09:00:00")]
     empty = recency.snapshot_documents(plays, totals, 0).first()
     assert (empty.total_plays, empty.tracks) == (10, [])
+
+
+def test_instant_of_a_local_time_in_an_hour_that_the_session_zone_skips(spark):
+    assert spark.conf.get("spark.sql.session.timeZone") == "America/Chicago"
+    wall = F.lit("2024-03-09 21:31:46.25").cast("timestamp_ntz")
+    row = spark.range(1).select(F.unix_micros(instant_of_local(wall, F.lit("America/Bogota")))).first()
+    assert row[0] == 1710037906250000  # 2024-03-10 02:31:46.25 UTC
