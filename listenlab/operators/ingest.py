@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listenlab.functions.times import DEFAULT_TZ, calendar_columns, instant_of_local, play_key
+from listenlab.sources.databases import database_rows
 from listenlab.sources.history import KEY, PLAY_COLUMNS
 from listenlab.sources.pages import distinct_pages, page_items
 from listenlab.sources.snapshots import clean_snapshot_rows
@@ -173,6 +174,18 @@ def snapshot_plays(docs: DataFrame, listeners: DataFrame | None, default_tz: str
     )
 
 
+def database_plays(databases: DataFrame, listeners: DataFrame | None, default_tz: str = DEFAULT_TZ) -> DataFrame:
+    """Readable rows of play databases as plays: the least ``id`` per key.
+
+    ``played_at`` stays the wall clock that the text names; ``batch_id`` is -1 and
+    ``item_pos`` the row's place in its database.
+    """
+    rows = with_zone(database_rows(databases).where(F.col("reason").isNull()), listeners, default_tz)
+    rows = rows.withColumn("played_at_utc", instant_of_local(F.col("played_at"), F.col("_tz")))
+    return first_arrival(rows, order=["id"]).select(
+        "*", F.lit(-1).cast("long").alias("batch_id"), (F.col("id") - 1).cast("int").alias("item_pos")).select(*PLAY_COLUMNS)
+
+
 def backfill_snapshots(docs: DataFrame, history: DataFrame, listeners: DataFrame | None,
                        default_tz: str = DEFAULT_TZ) -> DataFrame:
     """Snapshot plays whose key is not yet stored: the rows a backfill inserts."""

@@ -41,6 +41,8 @@ def _ranked_lists(items: DataFrame) -> DataFrame:
 
 
 ROLLUP_COLUMNS = ["listener_id", "played_at_hour", "played_at_date", "album", "song_name", "artists"]
+ROLLUP_SCHEMA = ("listener_id bigint, played_at_hour int, played_at_date date, album string, song_name string, "
+                 "artists array<string>, plays bigint, kind string")
 ROLLUP_SETS = [
     ["listener_id", "played_at_hour"],
     ["listener_id", "played_at_date"],

@@ -13,6 +13,8 @@ number after a failure repeats its writes without adding copies:
   listener;
 * quarantine and counters are written to folders named by the run number.
 
+Runs are numbered upwards, also a stream's that writes to the same history.
+
 Lineage is cut with ``DataFrame.checkpoint`` (in the session's checkpoint folder)
 before a run appends to the table it read.
 """
@@ -33,9 +35,12 @@ from listenlab.plans import ingest as ingest_jobs
 from listenlab.plans.context import Tables, work_folder
 from listenlab.plans.history import AS_OF, PLAYS_CTE
 from listenlab.sources import sinks
-from listenlab.sources.history import HISTORY_COLUMNS, PLAY_COLUMNS, distinct_plays
+from listenlab.sources.databases import database_rows
+from listenlab.sources.deltas import fold_deltas, read_deltas, write_delta
+from listenlab.sources.history import HISTORY_COLUMNS, PLAY_COLUMNS, STORED_SCHEMA, distinct_plays
 from listenlab.sources.pages import distinct_pages, page_items
 from listenlab.sources.snapshots import clean_snapshot_rows, parsed_docs
+from listenlab.tables import file_status
 
 SNAPSHOT_SIZE = 200
 
@@ -70,6 +75,10 @@ class Warehouse:
     def rollups(self) -> str:
         return os.path.join(self.root, "rollups")
 
+    @property
+    def compaction(self) -> str:
+        return os.path.join(self.root, "compaction")
+
 
 def load_history(history: DataFrame, history_path: str) -> None:
     """Write an existing history into a table partitioned by local date.
@@ -151,11 +160,15 @@ def _latest_counters(spark: SparkSession, wh: Warehouse, before: int) -> tuple[i
 
 
 def _added_since(previous: int | None, run: int) -> Column:
-    """Condition on stored rows: this run's, and what was backfilled since run ``previous``."""
-    backfilled = F.expr(f"try_cast(substring({sinks.RUN_COLUMN}, length('backfill-') + 1) as bigint)")
+    """Condition on stored rows: this run's, and what else was added since run ``previous``."""
     since = run if previous is None else previous + 1
-    late = F.col(sinks.RUN_COLUMN).startswith("backfill-") & backfilled.between(since, run)
-    return F.coalesce((F.col(sinks.RUN_COLUMN) == f"sync-{run}") | late, F.lit(False))
+    return F.coalesce(F.col(sinks.RUN_COLUMN) == f"sync-{run}", F.lit(False)) | _added_by("backfill|stream|import", since, run)
+
+
+def _added_by(kinds: str, since: int, run: int) -> Column:
+    """Condition on stored rows: added by runs of these kinds numbered ``since`` to ``run``."""
+    number = F.regexp_extract(sinks.RUN_COLUMN, f"^(?:{kinds})-([0-9]+)", 1).try_cast("bigint")
+    return F.coalesce(number.between(since, run), F.lit(False))
 
 
 def starting_counters(spark: SparkSession, wh: Warehouse, run: int,
@@ -193,18 +206,17 @@ def record_rollups(spark: SparkSession, wh: Warehouse, run: int) -> None:
     """Keep the summary's roll-ups of the stored plays: a base and one delta per run.
 
     The base (written once) covers the plays stored before the first run that
-    records roll-ups; a run's delta covers the rows it stamped (backfill and sync).
-    Both are rebuilt from stamped rows, so a retry rewrites the same folders.
+    records roll-ups; a run's delta covers the rows it stamped (backfill and sync) and those
+    that streams and imports added since the last one. Both are rebuilt from stamped rows, so a retry rewrites the same folders.
     """
-    table = sinks.read_parquet_or_none(spark, wh.rollups)
-    has_base = table is not None and table.where(F.col("run") == ROLLUP_BASE).limit(1).count() > 0
-    stored = spark.read.parquet(wh.history)
-    mine = F.col(sinks.RUN_COLUMN).isin(f"backfill-{run}", f"sync-{run}")
-    if not has_base:
-        base = summary.listener_rollups(stored.where(~mine))
-        sinks.overwrite_partitions(base.withColumn("run", F.lit(ROLLUP_BASE)), wh.rollups, ["run"])
-    delta = summary.listener_rollups(stored.where(mine))
-    sinks.overwrite_partitions(delta.withColumn("run", F.lit(run)), wh.rollups, ["run"])
+    table = sinks.read_parquet_or_none(spark, wh.rollups, f"{summary.ROLLUP_SCHEMA}, run bigint")
+    last = None if table is None else table.where(F.col("run") < run).agg(F.max("run")).first()[0]
+    stored = spark.read.schema(STORED_SCHEMA).parquet(wh.history)
+    own = F.coalesce(F.col(sinks.RUN_COLUMN).isin(f"backfill-{run}", f"sync-{run}"), F.lit(False))
+    mine = own | _added_by("stream|import", (ROLLUP_BASE if last is None else last) + 1, run)
+    if last is None:
+        write_delta(summary.listener_rollups(stored.where(~mine)), wh.rollups, "run", ROLLUP_BASE)
+    write_delta(summary.listener_rollups(stored.where(mine)), wh.rollups, "run", run)
 
 
 def refresh_outputs(spark: SparkSession, wh: Warehouse, changed: DataFrame, listeners: DataFrame | None,
@@ -221,7 +233,7 @@ def refresh_outputs(spark: SparkSession, wh: Warehouse, changed: DataFrame, list
     totals = spark.read.parquet(wh.counters).where(F.col("run") == run).select("listener_id", "total_plays")
     totals = totals.join(ids, "listener_id", "left_semi")
     sinks.write_snapshot_documents(recency.snapshot_documents(plays, totals, SNAPSHOT_SIZE), wh.snapshots)
-    rollups = spark.read.parquet(wh.rollups).where(F.col("run") <= run).join(ids, "listener_id", "left_semi")
+    rollups = read_deltas(spark, wh.rollups, "run", summary.ROLLUP_SCHEMA, run).join(ids, "listener_id", "left_semi")
     rollups = rollups.groupBy("listener_id", "kind", *summary.ROLLUP_COLUMNS[1:]).agg(F.sum("plays").alias("plays"))
     people = listeners.join(ids, "listener_id", "left_semi") if listeners is not None else None
     bal = balances.join(ids, "listener_id", "left_semi") if balances is not None else None
@@ -312,6 +324,78 @@ def run_repair(spark: SparkSession, history_path: str) -> DataFrame:
     return report
 
 
+def run_import(spark: SparkSession, databases: DataFrame, listeners: DataFrame | None, wh: Warehouse, run: int,
+               default_tz: str = DEFAULT_TZ) -> DataFrame:
+    """Append the plays of single-user play databases that are not stored yet.
+
+    Unreadable rows go to the quarantine. Returns the plays imported per listener. The next
+    sync brings them into counters and reports.
+    """
+    rows = ingest.database_plays(databases, listeners, default_tz).checkpoint(eager=True)
+    stored = sinks.read_parquet_or_none(spark, wh.history, STORED_SCHEMA)
+    new = rows if stored is None else ingest.unseen(rows, stored).select(*PLAY_COLUMNS).checkpoint(eager=True)
+    sinks.append_plays(new, wh.history, f"import-{run}")
+    bad = database_rows(databases).where(F.col("reason").isNotNull())
+    sinks.write_quarantine(bad.select("listener_id", "id", "played_at_text", "reason"), os.path.join(wh.quarantine, "import"), str(run))
+    mine = spark.read.schema(STORED_SCHEMA).parquet(wh.history).where(F.col(sinks.RUN_COLUMN) == f"import-{run}")
+    return mine.groupBy("listener_id").agg(F.count(F.lit(1)).alias("imported"))
+
+
+def stored_dates(spark: SparkSession, history_path: str) -> DataFrame:
+    """played_at_date, rows, files and bytes of every date of a stored history."""
+    rows = spark.read.schema(STORED_SCHEMA).parquet(history_path).select("played_at_date", "_metadata.file_path", "_metadata.file_size")
+    files = rows.groupBy("played_at_date", "file_path", "file_size").agg(F.count(F.lit(1)).alias("rows"))
+    return files.groupBy("played_at_date").agg(
+        F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("files"), F.sum("file_size").alias("bytes"))
+
+
+def run_compact(spark: SparkSession, wh: Warehouse, run: int, target_bytes: int = 128 << 20) -> DataFrame:
+    """Merge the small files of each date into files of about ``target_bytes``, and fold the roll-ups.
+
+    Only dates with too many files are rewritten; no row changes. Their rows are copied aside
+    first: a compaction that stopped is finished by running its number again, and until then
+    no other run may write. Returns rows, files_before and files_after per date.
+    """
+    before = stored_dates(spark, wh.history).checkpoint(eager=True)
+    now, step = before, 0
+    while True:
+        aside = os.path.join(wh.compaction, f"run-{run}-{step}")
+        if file_status(spark, os.path.join(aside, "_SUCCESS")) is None:
+            parts = F.greatest(F.lit(1), F.ceil(F.col("bytes") / target_bytes))
+            crowded = now.withColumn("parts", parts).where("files > 1 and (parts = 1 or files >= 2 * parts)")
+            if crowded.isEmpty():
+                break
+            rows = spark.read.schema(STORED_SCHEMA).parquet(wh.history).alias("h").join(
+                F.broadcast(crowded.select(F.col("played_at_date").alias("date"), "parts")),
+                F.col("played_at_date").eqNullSafe(F.col("date"))).select("h.*", "parts")
+            rows.write.mode("overwrite").parquet(aside)
+        _put_back(spark, aside, wh.history, target_bytes)
+        now, step = stored_dates(spark, wh.history).checkpoint(eager=True), step + 1
+    latest = sinks.read_parquet_or_none(spark, wh.rollups, f"{summary.ROLLUP_SCHEMA}, run bigint")
+    if latest is not None:
+        fold_deltas(spark, wh.rollups, "run", summary.ROLLUP_SCHEMA, latest.agg(F.max("run")).first()[0])
+    both = before.withColumn("files_after", F.lit(0)).unionByName(
+        now.select("played_at_date", F.lit(0).alias("rows"), F.lit(0).alias("files"), "bytes", F.col("files").alias("files_after")))
+    return both.groupBy("played_at_date").agg(
+        F.sum("rows").alias("rows"), F.sum("files").alias("files_before"), F.sum("files_after").alias("files_after"))
+
+
+def _put_back(spark: SparkSession, aside: str, history_path: str, target_bytes: int) -> None:
+    """Replace the dates copied aside by the copies and whatever was stored since, in few files."""
+    copies = spark.read.parquet(aside)
+    dates = copies.groupBy(F.col("played_at_date").alias("date")).agg(F.max("parts").alias("parts"))
+    stored = spark.read.schema(STORED_SCHEMA).parquet(history_path)
+    stored = stored.join(F.broadcast(dates), stored.played_at_date.eqNullSafe(F.col("date"))).select(stored["*"], "parts")
+    identity = ("listener_id", "played_at", "created_at", sinks.RUN_COLUMN)
+    same = [stored[c].eqNullSafe(copies[c]) for c in identity]
+    rows = copies.unionByName(stored.join(copies, same, "left_anti").checkpoint(eager=True))
+    files, of_large = dates.agg(F.sum("parts"), F.sum(F.when(F.col("parts") > 1, F.col("parts")).otherwise(0))).first()
+    tasks = min(files, max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * of_large))
+    part = F.pmod(F.xxhash64("listener_id", "played_at"), F.col("parts"))
+    rows = rows.repartition(tasks, "played_at_date", part).drop("parts")
+    sinks.overwrite_partitions(rows, history_path, ["played_at_date"])
+
+
 def run_rezone(spark: SparkSession, history_path: str, tz: str, out_path: str, merged_path: str) -> None:
     """Write the history anew with local times in zone ``tz``, partitioned by the new date, and
     the plays that share another's new key to a table of their own. The old history stays."""

@@ -10,10 +10,14 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from listenlab.plans import ingest as ingest_sql
+from listenlab.plans import runs
 from listenlab.plans.context import Tables, work_folder
 from listenlab.plans.history import AS_OF
+from listenlab.sources import sinks
+from listenlab.sources.history import PLAY_COLUMNS
 from listenlab.streaming import dedup, ingest
 from listenlab.tables import is_folder, table_path
 
@@ -32,12 +36,14 @@ def catch_up(spark: SparkSession, data_dir: str, name: str,
              aggregates: tuple[str, ...] = ()) -> ingest.StreamTables:
     """Run the ingest stream over everything landed in ``data_dir``; returns its tables.
 
+    It appends to a history table of its own, loaded with the stored plays.
     ``aggregates`` names the live tables to maintain (see ``start_ingest_stream``).
     """
     t = Tables(spark, data_dir)
     tables = ingest.StreamTables(work_folder(spark, name))
-    ingest.start_tables(spark, t.play_history, t.opening_balances, tables, aggregates)
-    q = ingest.start_ingest_stream(landed_pages(spark, data_dir), t.play_history, t.listeners, tables,
+    runs.load_history(t.play_history, tables.plays)
+    ingest.start_tables(spark, t.opening_balances, tables, aggregates)
+    q = ingest.start_ingest_stream(landed_pages(spark, data_dir), t.listeners, tables,
                                    aggregates=aggregates, balances=t.opening_balances, as_of=AS_OF)
     q.awaitTermination()
     return tables
@@ -68,6 +74,27 @@ def stream_top_artists(spark: SparkSession, data_dir: str, k: int = 100) -> Data
     return ingest.live_artist_chart(spark, catch_up(spark, data_dir, "stream_top_artists", ("artists",)), k)
 
 
+SWITCH_AT = "2024-12-07T12:00:00Z"
+
+
+def stream_to_batch_handover(spark: SparkSession, data_dir: str, switch_at: str = SWITCH_AT) -> DataFrame:
+    """The plays that a stream and then a scheduled run append to one history, and which did.
+
+    The stream takes the pages fetched before ``switch_at``, the run all others. Neither
+    stores a play that the other has, and the run's lifetime counters include both.
+    """
+    t = Tables(spark, data_dir)
+    wh = runs.Warehouse(work_folder(spark, "handover"))
+    runs.load_history(t.play_history, wh.history)
+    early = F.coalesce(F.col("fetched_at") < F.lit(switch_at).cast("timestamp"), F.lit(False))
+    tables = ingest.StreamTables(os.path.join(wh.root, "stream"), wh.history, run=1)
+    ingest.start_ingest_stream(landed_pages(spark, data_dir).where(early), t.listeners, tables, aggregates=()).awaitTermination()
+    runs.run_sync(spark, t.play_pages.where(~early), None, t.listeners, t.opening_balances, wh, run=2, as_of=AS_OF)
+    by = F.split(sinks.RUN_COLUMN, "-")[0]
+    added = ingest.stored_plays(spark, tables).where(by.isin("stream", "sync"))
+    return added.select(*PLAY_COLUMNS, F.when(by == "stream", "stream").otherwise("batch").alias("added_by"))
+
+
 def dedup_play_stream(spark: SparkSession, data_dir: str, delay: str = "2 days") -> DataFrame:
     """Page plays deduplicated by a watermarked stream (late plays dropped)."""
     t = Tables(spark, data_dir)
@@ -84,6 +111,15 @@ stored AS (SELECT DISTINCT ON (listener_id, played_at) listener_id, played_at, p
 live AS (SELECT * FROM stored
          UNION ALL SELECT listener_id, played_at, played_at::DATE, hour(played_at), song_name, artists FROM fresh)"""
 
+STREAM_TO_BATCH_HANDOVER_SQL = f"""
+WITH {ingest_sql.PARSE_ITEMS_CTE},
+dealt AS (SELECT *, coalesce(fetched_at < TIMESTAMPTZ '{SWITCH_AT}', false) AS streamed FROM localized),
+added AS (SELECT * FROM dealt d WHERE NOT EXISTS (
+            SELECT 1 FROM play_history h WHERE h.listener_id = d.listener_id AND h.played_at = d.played_at)
+          QUALIFY row_number() OVER (PARTITION BY listener_id, played_at ORDER BY streamed DESC, batch_id, item_pos) = 1)
+SELECT {ingest_sql.PLAY_SELECT_SQL}, CASE WHEN streamed THEN 'stream' ELSE 'batch' END AS added_by FROM added
+"""
+
 SYNC_HISTORY_STREAM_SQL = ingest_sql.NEW_PLAYS_SQL
 
 STREAM_LISTENER_COUNTERS_SQL = f"""

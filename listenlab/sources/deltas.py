@@ -1,0 +1,55 @@
+"""Counts kept as one delta per ingest run or micro-batch, and folded now and then.
+
+A delta table has a column ``plays``, key columns, and a partition column that numbers the
+runs. A number's delta is replaced as a whole, so a repeated run counts nothing twice. The sums
+up to a number are kept beside the deltas once they are folded; reads take the last such
+sums and the deltas after them, however many runs there were.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from listenlab.sources import sinks
+
+
+def write_delta(df: DataFrame, path: str, by: str, number: int) -> None:
+    """Write, or replace, the delta of one run."""
+    sinks.overwrite_partitions(df.withColumn(by, F.lit(number).cast("bigint")), path, [by])
+
+
+def _folded(spark: SparkSession, path: str, by: str, schema: str, upto: int | None) -> tuple[int | None, DataFrame | None]:
+    """The last number that sums are kept for, up to ``upto``, and those sums."""
+    table = sinks.read_parquet_or_none(spark, f"{path}_folded", f"{schema}, {by} bigint")
+    if table is None:
+        return None, None
+    if upto is not None:
+        table = table.where(F.col(by) <= upto)
+    last = table.agg(F.max(by)).first()[0]
+    return last, table.where(F.col(by) == last)
+
+
+def read_deltas(spark: SparkSession, path: str, by: str, schema: str, upto: int | None = None) -> DataFrame:
+    """Rows whose ``plays`` add up to the counts after run ``upto`` (the last one when None)."""
+    last, sums = _folded(spark, path, by, schema, upto)
+    deltas = sinks.read_parquet_or_none(spark, path, f"{schema}, {by} bigint")
+    if deltas is None:
+        return spark.createDataFrame([], schema)
+    if upto is not None:
+        deltas = deltas.where(F.col(by) <= upto)
+    rows = deltas if last is None else deltas.where(F.col(by) > last).unionByName(sums)
+    return rows.drop(by)
+
+
+def fold_deltas(spark: SparkSession, path: str, by: str, schema: str, through: int) -> None:
+    """Keep the sums up to run ``through``, one row per key, unless later ones are kept already.
+
+    All runs up to ``through`` must have ended.
+    """
+    last, _ = _folded(spark, path, by, schema, None)
+    if last is not None and last >= through:
+        return
+    rows = read_deltas(spark, path, by, schema, through)
+    sums = rows.groupBy(*(c for c in rows.columns if c != "plays")).agg(F.sum("plays").alias("plays"))
+    write_delta(sums, f"{path}_folded", by, through)

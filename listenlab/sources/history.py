@@ -23,6 +23,9 @@ PLAY_SCHEMA = (
 )
 
 
+STORED_SCHEMA = PLAY_SCHEMA + ", created_at timestamp, run_id string"
+
+
 def distinct_plays(history: DataFrame, columns: list[str] | tuple[str, ...] | None = None) -> DataFrame:
     """One row per (listener_id, played_at).
 

@@ -23,7 +23,7 @@ def by_date(plays: DataFrame) -> DataFrame:
     return plays.hint("rebalance", F.col("played_at_date"))
 
 
-def read_parquet_or_none(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+def read_parquet_or_none(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing has been written there yet."""
     try:
         reader = spark.read.schema(schema) if schema is not None else spark.read

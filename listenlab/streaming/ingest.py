@@ -3,22 +3,21 @@
 Each micro-batch runs in ``foreachBatch`` and is idempotent by its batch id, so a
 batch replayed after a failure writes the same result again:
 
-* new plays are those whose key is neither in the starting history nor appended by
-  an earlier micro-batch (an anti-join against both), stamped with the batch id;
-* the hourly and artist aggregates are per-batch deltas, computed from the rows
-  stamped with that batch id and written into a folder named by it (a replay
-  overwrites it);
-* lifetime counters are upserted into a table keyed by listener and bucketed by a
-  hash of it: a batch rewrites only the buckets its listeners fall in, and marks them
-  with its id, so a replay skips buckets it already applied;
+* new plays are those whose key is not in the history table yet; they are appended to it,
+  stamped with the stream's run number and the batch id, so that scheduled runs and
+  statistics see them;
+* the counters and the hourly, artist and summary counts are per-batch deltas (see
+  ``sources.deltas``), computed from the rows stamped with that batch id; every
+  ``FOLD_EVERY`` batches they are folded into one row per key;
 * the daily table is merged by overwriting the local dates a batch touched;
 * snapshot documents and reports of the listeners with new plays are rewritten, the
   reports from the summed roll-up deltas of those listeners (see
   ``summary.listener_rollups``) rather than from their plays.
 
 Late pages are never dropped: the history check is exact, not a watermark. The
-starting aggregates are computed from the starting history before the stream
+starting aggregates are computed from the stored history before the stream
 starts, so every live result equals the batch result over history plus new plays.
+No scheduled run may write to the history while a stream does.
 """
 
 from __future__ import annotations
@@ -35,58 +34,67 @@ from listenlab.functions.times import DEFAULT_TZ
 from listenlab.operators import counts, ingest, recency, summary
 from listenlab.operators.common import credits, top_k
 from listenlab.sources import sinks
-from listenlab.sources.history import KEY, PLAY_COLUMNS, PLAY_SCHEMA, distinct_plays
+from listenlab.sources.deltas import fold_deltas, read_deltas, write_delta
+from listenlab.sources.history import KEY, PLAY_COLUMNS, STORED_SCHEMA, distinct_plays
 from listenlab.sources.pages import distinct_pages, page_items
 
 BATCH_COL = "stream_batch"
 START = -1
 AGGREGATES = ("counters", "hours", "artists", "daily", "outputs")
-# Hash buckets of the counters table; a micro-batch rewrites the buckets it touches.
-COUNTER_BUCKETS = 64
+#: Micro-batches after which the deltas are folded.
+FOLD_EVERY = 48
 SNAPSHOT_SIZE = 200
 
 
-# Schemas of the tables the stream keeps, so that empty tables read back.
-LIVE_SCHEMAS = {
-    "counters": "listener_id bigint, new_plays bigint, total_plays bigint, applied_batch bigint, bucket int",
-    "hour_deltas": "listener_id bigint, played_at_hour int, plays bigint, stream_batch int",
-    "artist_deltas": "artist string, listener_id bigint, plays bigint, stream_batch int",
-    "daily_stats": "listener_id bigint, play_count bigint, unique_artists bigint, unique_songs bigint, date date",
-    "appended_plays": PLAY_SCHEMA + ", created_at timestamp, run_id string",
-    "rollup_deltas": ("listener_id bigint, played_at_hour int, played_at_date date, album string, song_name string, "
-                      "artists array<string>, plays bigint, kind string, stream_batch int"),
+# Schemas of the tables of deltas, so that empty ones read back.
+DELTA_SCHEMAS = {
+    "counter_deltas": "listener_id bigint, streamed boolean, plays bigint",
+    "hour_deltas": "listener_id bigint, played_at_hour int, plays bigint",
+    "artist_deltas": "artist string, listener_id bigint, plays bigint",
+    "rollup_deltas": summary.ROLLUP_SCHEMA,
 }
-
-
-def read_live(spark: SparkSession, tables: "StreamTables", name: str) -> DataFrame:
-    """One of the stream's tables; empty (with its schema) before anything is written."""
-    schema = LIVE_SCHEMAS[name]
-    table = sinks.read_parquet_or_none(spark, tables.path(name), schema)
-    return table if table is not None else spark.createDataFrame([], schema)
-
-
-def counter_bucket(buckets: int = COUNTER_BUCKETS):
-    """The counters-table bucket of a listener."""
-    return F.pmod(F.xxhash64("listener_id"), F.lit(buckets)).cast("int")
+DAILY_SCHEMA = "listener_id bigint, play_count bigint, unique_artists bigint, unique_songs bigint, date date"
 
 
 @dataclass(frozen=True)
 class StreamTables:
-    """Folder layout written by the ingest stream."""
+    """Folder layout of the ingest stream.
+
+    root: the stream's own tables. history: the history table that it appends to, by default
+    one under root. run: the stream's number among the runs that write to that history.
+    """
 
     root: str
+    history: str | None = None
+    run: int = 1
 
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
 
     @property
-    def appended(self) -> str:
-        return self.path("appended_plays")
+    def plays(self) -> str:
+        return self.history or self.path("play_history")
 
     @property
     def checkpoint(self) -> str:
         return self.path("_checkpoint")
 
+    @property
+    def stamp(self) -> str:
+        """What the run stamps of this stream's rows start with."""
+        return f"stream-{self.run}-"
+
+
+def stored_plays(spark: SparkSession, tables: StreamTables) -> DataFrame:
+    """The history table that the stream appends to; empty before anything is written."""
+    table = sinks.read_parquet_or_none(spark, tables.plays, STORED_SCHEMA)
+    return table if table is not None else spark.createDataFrame([], STORED_SCHEMA)
+
+
+def live_counts(spark: SparkSession, tables: StreamTables, name: str) -> DataFrame:
+    """Rows of one of ``DELTA_SCHEMAS`` whose plays add up to the current counts."""
+    return read_deltas(spark, tables.path(name), BATCH_COL, DELTA_SCHEMAS[name])
+
 
 def page_stream(spark: SparkSession, landing: str, schema, glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
@@ -99,12 +107,8 @@ def page_stream(spark: SparkSession, landing: str, schema, glob: str | None = No
     return reader.parquet(landing)
 
 
-def _write_delta(df: DataFrame, tables: StreamTables, name: str, batch: int) -> None:
-    sinks.overwrite_partitions(df.withColumn(BATCH_COL, F.lit(batch)), tables.path(name), [BATCH_COL])
-
-
-def _deltas(plays: DataFrame, aggregates: tuple[str, ...], balances: DataFrame | None = None) -> dict[str, DataFrame]:
-    """Additive aggregates of a set of distinct plays, as (table name, rows)."""
+def _deltas(plays: DataFrame, aggregates: tuple[str, ...]) -> dict[str, DataFrame]:
+    """Counts of a set of distinct plays, but those of counters, by table name."""
     out = {}
     if "hours" in aggregates:
         out["hour_deltas"] = counts.plays_by_hour(plays)
@@ -116,17 +120,16 @@ def _deltas(plays: DataFrame, aggregates: tuple[str, ...], balances: DataFrame |
     return out
 
 
-def start_tables(spark: SparkSession, history: DataFrame, balances: DataFrame | None,
-                 tables: StreamTables, aggregates: tuple[str, ...] = AGGREGATES) -> None:
-    """Write the starting aggregates of the history, before the stream starts."""
-    plays = distinct_plays(history)
-    for name, df in _deltas(plays, aggregates, balances).items():
-        _write_delta(df, tables, name, START)
+def start_tables(spark: SparkSession, balances: DataFrame | None, tables: StreamTables,
+                 aggregates: tuple[str, ...] = AGGREGATES) -> None:
+    """Write the starting aggregates of the stored history, before the stream starts."""
+    plays = distinct_plays(stored_plays(spark, tables).select(*PLAY_COLUMNS))
+    start = _deltas(plays, aggregates)
     if "counters" in aggregates or "outputs" in aggregates:
-        start = counts.total_plays(plays, balances).select(
-            "listener_id", F.lit(0).cast("long").alias("new_plays"), "total_plays",
-            F.lit(START).cast("long").alias("applied_batch"), counter_bucket().alias("bucket"))
-        sinks.overwrite_partitions(start, tables.path("counters"), ["bucket"])
+        start["counter_deltas"] = counts.total_plays(plays, balances).select(
+            "listener_id", F.lit(False).alias("streamed"), F.col("total_plays").alias("plays"))
+    for name, df in start.items():
+        write_delta(df, tables.path(name), BATCH_COL, START)
     if "daily" in aggregates:
         sinks.overwrite_partitions(counts.daily_stats(plays), tables.path("daily_stats"), ["date"])
 
@@ -134,68 +137,43 @@ def start_tables(spark: SparkSession, history: DataFrame, balances: DataFrame |
 class IngestBatch:
     """The ``foreachBatch`` body of the ingest stream."""
 
-    def __init__(self, history: DataFrame, listeners: DataFrame | None, tables: StreamTables,
+    def __init__(self, listeners: DataFrame | None, tables: StreamTables,
                  default_tz: str = DEFAULT_TZ, aggregates: tuple[str, ...] = AGGREGATES,
-                 balances: DataFrame | None = None, as_of: str | None = None):
-        self.history = history
+                 balances: DataFrame | None = None, as_of: str | None = None, fold_every: int = FOLD_EVERY):
         self.listeners = listeners
         self.tables = tables
         self.default_tz = default_tz
         self.aggregates = aggregates
         self.balances = balances
         self.as_of = as_of
-
-    def stored_keys(self, spark: SparkSession) -> DataFrame:
-        keys = self.history.select(*KEY, "played_at_date")
-        appended = read_live(spark, self.tables, "appended_plays")
-        return keys.unionByName(appended.select(*KEY, "played_at_date"))
+        self.fold_every = fold_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rejects = page_items(distinct_pages(batch)).where(F.col("reason").isNotNull()).select(
             "listener_id", "batch_id", "item_pos", "played_at_text", "reason")
-        _write_delta(rejects, self.tables, "quarantine", batch_id)
+        write_delta(rejects, self.tables.path("quarantine"), BATCH_COL, batch_id)
 
-        new = ingest.unseen(ingest.dedup_items(page_items(batch), self.listeners, self.default_tz),
-                            self.stored_keys(spark))
-        run_id = f"stream-{batch_id}"
-        sinks.append_plays(new.select(*PLAY_COLUMNS), self.tables.appended, run_id)
+        # Both the stored dates to look at and the new plays come from these, parsed once.
+        landed = ingest.dedup_plays(batch, self.listeners, self.default_tz).checkpoint(eager=True)
+        new = ingest.unseen(landed, stored_plays(spark, self.tables).select(*KEY, "played_at_date"))
+        run_id = f"{self.tables.stamp}{batch_id}"
+        sinks.append_plays(new.select(*PLAY_COLUMNS), self.tables.plays, run_id)
 
-        mine = read_live(spark, self.tables, "appended_plays").where(F.col(sinks.RUN_COLUMN) == run_id)
-        mine = mine.select(*PLAY_COLUMNS)
-        for name, df in _deltas(mine, self.aggregates).items():
-            _write_delta(df, self.tables, name, batch_id)
+        mine = stored_plays(spark, self.tables).where(F.col(sinks.RUN_COLUMN) == run_id).select(*PLAY_COLUMNS)
+        deltas = _deltas(mine, self.aggregates)
         if "counters" in self.aggregates or "outputs" in self.aggregates:
-            self.upsert_counters(spark, mine, batch_id)
+            deltas["counter_deltas"] = mine.groupBy("listener_id").agg(
+                F.lit(True).alias("streamed"), F.count(F.lit(1)).alias("plays"))
+        for name, df in deltas.items():
+            if batch_id and batch_id % self.fold_every == 0:
+                fold_deltas(spark, self.tables.path(name), BATCH_COL, DELTA_SCHEMAS[name], batch_id - 1)
+            write_delta(df, self.tables.path(name), BATCH_COL, batch_id)
         if "daily" in self.aggregates:
             self.merge_daily(spark, mine)
         if "outputs" in self.aggregates:
             self.refresh_outputs(spark, mine)
 
-    def upsert_counters(self, spark: SparkSession, mine: DataFrame, batch_id: int) -> None:
-        """Add this batch's new plays to the counters of its listeners' buckets.
-
-        Buckets already marked with this batch id (a replay after the write) are
-        skipped, so no play is counted twice.
-        """
-        path = self.tables.path("counters")
-        delta = mine.groupBy("listener_id").agg(F.count(F.lit(1)).alias("_add")).withColumn(
-            "bucket", counter_bucket())
-        buckets = delta.select("bucket").distinct()
-        state = read_live(spark, self.tables, "counters").join(F.broadcast(buckets), "bucket", "left_semi")
-        done = state.where(F.col("applied_batch") >= batch_id).select("bucket").distinct()
-        pending = F.broadcast(buckets.join(F.broadcast(done), "bucket", "left_anti"))
-        old = state.join(pending, "bucket", "left_semi")
-        add = delta.join(pending, "bucket", "left_semi")
-        new = old.join(add, ["listener_id", "bucket"], "full_outer").select(
-            "listener_id",
-            (F.coalesce("new_plays", F.lit(0)) + F.coalesce("_add", F.lit(0))).cast("long").alias("new_plays"),
-            (F.coalesce("total_plays", F.lit(0)) + F.coalesce("_add", F.lit(0))).cast("long").alias("total_plays"),
-            F.lit(batch_id).cast("long").alias("applied_batch"), "bucket",
-        ).checkpoint(eager=True)
-        if new.limit(1).count():
-            sinks.overwrite_partitions(new, path, ["bucket"])
-
     def refresh_outputs(self, spark: SparkSession, mine: DataFrame) -> None:
         """Rewrite the snapshot document and report of every listener with new plays.
 
@@ -203,14 +181,12 @@ class IngestBatch:
         plays are not re-read; snapshot documents take each listener's last arrivals.
         """
         ids = mine.select("listener_id").distinct().checkpoint(eager=True)
-        appended = read_live(spark, self.tables, "appended_plays").select(*PLAY_COLUMNS)
-        recent_rows = [recency.recent_history(t.join(ids, "listener_id", "left_semi"), SNAPSHOT_SIZE)
-                       .drop("recency") for t in (distinct_plays(self.history, PLAY_COLUMNS[1:]), appended)]
-        plays = recent_rows[0].unionByName(recent_rows[1])
+        plays = distinct_plays(stored_plays(spark, self.tables).join(ids, "listener_id", "left_semi"),
+                               ["batch_id", "item_pos", "song_name", "artists", "album"])
         totals = live_counters(spark, self.tables).join(ids, "listener_id", "left_semi")
         sinks.write_snapshot_documents(recency.snapshot_documents(plays, totals, SNAPSHOT_SIZE),
                                        self.tables.path("snapshots"))
-        rollups = read_live(spark, self.tables, "rollup_deltas").join(ids, "listener_id", "left_semi")
+        rollups = live_counts(spark, self.tables, "rollup_deltas").join(ids, "listener_id", "left_semi")
         rollups = rollups.groupBy("listener_id", "kind", *summary.ROLLUP_COLUMNS[1:]).agg(
             F.sum("plays").alias("plays"))
         people = self.listeners.join(ids, "listener_id", "left_semi") if self.listeners is not None else None
@@ -222,16 +198,14 @@ class IngestBatch:
     def merge_daily(self, spark: SparkSession, mine: DataFrame) -> None:
         """Recompute the daily table for the local dates this batch touched."""
         dates = F.broadcast(mine.select("played_at_date").distinct())
-        appended = read_live(spark, self.tables, "appended_plays").select(*PLAY_COLUMNS)
-        touched = [t.join(dates, "played_at_date", "left_semi")
-                   for t in (self.history.select(*PLAY_COLUMNS), appended)]
-        plays = distinct_plays(touched[0].unionByName(touched[1]))
+        touched = stored_plays(spark, self.tables).join(dates, "played_at_date", "left_semi")
+        plays = distinct_plays(touched.select(*PLAY_COLUMNS))
         daily = counts.daily_stats(plays).checkpoint(eager=True)
         if daily.limit(1).count():
             sinks.overwrite_partitions(daily, self.tables.path("daily_stats"), ["date"])
 
 
-def start_ingest_stream(pages: DataFrame, history: DataFrame, listeners: DataFrame | None,
+def start_ingest_stream(pages: DataFrame, listeners: DataFrame | None,
                         tables: StreamTables, available_now: bool = True,
                         interval: str = "30 minutes", default_tz: str = DEFAULT_TZ,
                         aggregates: tuple[str, ...] = AGGREGATES, balances: DataFrame | None = None,
@@ -244,7 +218,7 @@ def start_ingest_stream(pages: DataFrame, history: DataFrame, listeners: DataFra
     (snapshot documents and reports of changed listeners, streaks as of ``as_of``,
     today when None).
     """
-    body = IngestBatch(history, listeners, tables, default_tz, aggregates, balances, as_of)
+    body = IngestBatch(listeners, tables, default_tz, aggregates, balances, as_of)
     writer = pages.writeStream.foreachBatch(body).option(
         "checkpointLocation", tables.checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
@@ -252,24 +226,26 @@ def start_ingest_stream(pages: DataFrame, history: DataFrame, listeners: DataFra
 
 
 def appended_plays(spark: SparkSession, tables: StreamTables) -> DataFrame:
-    """Every play the stream appended, one row per key."""
-    return read_live(spark, tables, "appended_plays").select(*PLAY_COLUMNS)
+    """Every play the stream appended to the history, one row per key."""
+    mine = F.col(sinks.RUN_COLUMN).startswith(tables.stamp)
+    return stored_plays(spark, tables).where(mine).select(*PLAY_COLUMNS)
 
 
 def live_counters(spark: SparkSession, tables: StreamTables) -> DataFrame:
     """Lifetime counter per listener: starting plays and balances plus streamed new plays."""
-    return read_live(spark, tables, "counters").select("listener_id", "new_plays", "total_plays")
+    return live_counts(spark, tables, "counter_deltas").groupBy("listener_id").agg(
+        F.sum(F.when(F.col("streamed"), F.col("plays")).otherwise(0)).alias("new_plays"), F.sum("plays").alias("total_plays"))
 
 
 def live_hours(spark: SparkSession, tables: StreamTables) -> DataFrame:
     """Plays per listener and local hour, kept current by the stream."""
-    d = read_live(spark, tables, "hour_deltas")
+    d = live_counts(spark, tables, "hour_deltas")
     return d.groupBy("listener_id", "played_at_hour").agg(F.sum("plays").cast("long").alias("plays"))
 
 
 def live_artist_chart(spark: SparkSession, tables: StreamTables, k: int = 100) -> DataFrame:
     """The population artist chart with distinct listeners, kept current by the stream."""
-    d = read_live(spark, tables, "artist_deltas")
+    d = live_counts(spark, tables, "artist_deltas")
     pairs = d.groupBy("artist", "listener_id").agg(F.sum("plays").alias("plays"))
     chart = pairs.groupBy("artist").agg(F.sum("plays").cast("long").alias("plays"),
                                         F.count(F.lit(1)).alias("listeners"))
@@ -278,5 +254,6 @@ def live_artist_chart(spark: SparkSession, tables: StreamTables, k: int = 100) -
 
 def live_daily_stats(spark: SparkSession, tables: StreamTables) -> DataFrame:
     """Per listener and local date: plays, distinct artists and songs, kept current by the stream."""
-    return read_live(spark, tables, "daily_stats").select(
-        "listener_id", "date", "play_count", "unique_artists", "unique_songs")
+    daily = sinks.read_parquet_or_none(spark, tables.path("daily_stats"), DAILY_SCHEMA)
+    daily = daily if daily is not None else spark.createDataFrame([], DAILY_SCHEMA)
+    return daily.select("listener_id", "date", "play_count", "unique_artists", "unique_songs")

@@ -171,3 +171,47 @@ def test_reports_one_file_per_listener(spark, tables, scratch):
 @pytest.mark.parametrize("stop_after", ["snapshots", "counters"])
 def test_a_run_stopped_at_any_step_carries_on(spark, sf001, stop_after):
     assert_same(runs.resume_sync(spark, sf001, stop_after), duck(sf001), runs.RESUME_SYNC_SQL)
+
+
+def data_files(path):
+    return {os.path.join(r, f) for r, _, names in os.walk(path) for f in names if f.endswith(".parquet")}
+
+
+def test_compaction_merges_files_and_keeps_every_row(spark, tables, scratch):
+    wh = runs.Warehouse(scratch)
+    few = tables.play_history.where("played_at_date >= '2024-11-20'")
+    for part in range(3):
+        runs.load_history(few.where(F.pmod("listener_id", F.lit(3)) == part), wh.history)
+    rows = spark_rows(spark.read.parquet(wh.history))
+    report = runs.run_compact(spark, wh, 1, target_bytes=1 << 20).collect()
+    assert any(r.files_before > 1 for r in report) and all(r.files_after == 1 for r in report)
+    assert spark_rows(spark.read.parquet(wh.history)) == rows
+    files = data_files(wh.history)
+    runs.run_compact(spark, wh, 2, target_bytes=1 << 20)
+    assert data_files(wh.history) == files
+
+    # A run that stopped while it replaced a date, repeated after another play was stored.
+    runs.load_history(few.limit(1).withColumn("created_at", F.current_timestamp()), wh.history)
+    rows = spark_rows(spark.read.parquet(wh.history))
+    copied = spark.read.parquet(os.path.join(wh.compaction, "run-1-0")).select("played_at_date").first()[0]
+    for file in data_files(os.path.join(wh.history, f"played_at_date={copied}")):
+        if file in files:
+            os.remove(file)
+    runs.run_compact(spark, wh, 1, target_bytes=1 << 20)
+    assert spark_rows(spark.read.parquet(wh.history)) == rows
+
+
+def test_unreadable_database_rows_are_quarantined(spark, scratch):
+    # Made-up rows of one listener's database.
+    rows = [(1, 1, "Caf\u00e9", '["Bj\\u00f6rk", "A \\"B\\""]', "One", "31/03/2024 - 01:30:00"), (1, 2, "Song", "[]", " ", "27/10/2024 - 01:30:00"),
+            (1, 3, "Song", "not json", "One", "01/01/2024 - 10:00:00"), (1, 4, "Song", "[]", "One", "30/02/2024 - 10:00:00"), (1, 5, "Song", "[]", "One", None)]
+    databases = spark.createDataFrame(rows, "listener_id long, id int, song_name string, artists string, album string, played_at string")
+    wh = runs.Warehouse(scratch)
+    for run in (1, 2):
+        counted = runs.run_import(spark, databases, None, wh, run).collect()
+        assert [(r.listener_id, r.imported) for r in counted] == ([(1, 2)] if run == 1 else [])
+    got = {r.item_pos: r for r in spark.read.parquet(wh.history).select("*", F.unix_seconds("played_at_utc").alias("utc")).collect()}
+    assert got[0].artists == ["Bj\u00f6rk", 'A "B"'] and got[1].artists == [] and got[1].album == " "
+    assert got[0].utc == 1711848600 and got[1].utc == 1729989000  # skipped hour: an hour on; repeated hour: the earlier one
+    bad = spark.read.parquet(os.path.join(wh.quarantine, "import")).where("run = 1")
+    assert {r.id: r.reason for r in bad.collect()} == {3: "bad_artists", 4: "bad_time", 5: "missing"}

@@ -8,8 +8,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from listenlab.operators import counts, ingest, rankings, recency, summary
-from listenlab.plans import streams
+from listenlab.plans import runs, streams
 from listenlab.plans.context import Tables
+from listenlab.sources.deltas import read_deltas
 from listenlab.sources.history import PLAY_COLUMNS, distinct_plays
 from listenlab.streaming import ingest as live
 from tests.compare import spark_rows
@@ -31,9 +32,9 @@ def land(spark, pages, folder, parts=3):
     return paths
 
 
-def run(spark, landing, tables_, history, listeners, aggregates=live.AGGREGATES, schema=None, balances=None):
+def run(spark, landing, tables_, listeners, aggregates=live.AGGREGATES, schema=None, balances=None):
     pages = live.page_stream(spark, landing, schema, max_files_per_trigger=1)
-    live.start_ingest_stream(pages, history, listeners, tables_, aggregates=aggregates, balances=balances,
+    live.start_ingest_stream(pages, listeners, tables_, aggregates=aggregates, balances=balances,
                              as_of="2024-12-14").awaitTermination()
 
 
@@ -50,13 +51,14 @@ def test_stream_equals_batch_across_restart(spark, tables, scratch):
     paths = land(spark, pages, os.path.join(scratch, "files"))
     landing = os.path.join(scratch, "landing")
     t = live.StreamTables(os.path.join(scratch, "stream"))
-    live.start_tables(spark, tables.play_history, tables.opening_balances, t)
+    runs.load_history(tables.play_history, t.plays)
+    live.start_tables(spark, tables.opening_balances, t)
     link_into(landing, paths[:2])
-    run(spark, landing, t, tables.play_history, tables.listeners, schema=pages.schema,
+    run(spark, landing, t, tables.listeners, schema=pages.schema,
         balances=tables.opening_balances)
     first = live.appended_plays(spark, t).count()
     link_into(landing, paths[2:])
-    run(spark, landing, t, tables.play_history, tables.listeners, schema=pages.schema,
+    run(spark, landing, t, tables.listeners, schema=pages.schema,
         balances=tables.opening_balances)
 
     want = ingest.new_plays(pages, tables.play_history, tables.listeners)
@@ -100,16 +102,41 @@ def test_stream_equals_batch_across_restart(spark, tables, scratch):
 
 def test_replayed_micro_batch_changes_nothing(spark, tables, scratch):
     t = live.StreamTables(scratch)
-    live.start_tables(spark, tables.play_history, tables.opening_balances, t, ("counters",))
-    body = live.IngestBatch(tables.play_history, tables.listeners, t, aggregates=("counters",))
+    runs.load_history(tables.play_history, t.plays)
+    live.start_tables(spark, tables.opening_balances, t, ("counters",))
+    body = live.IngestBatch(tables.listeners, t, aggregates=("counters",), fold_every=1)
     body(tables.play_pages, 0)
     once = spark_rows(live.appended_plays(spark, t))
     counters = spark_rows(live.live_counters(spark, t))
     body(tables.play_pages, 0)
     assert spark_rows(live.appended_plays(spark, t)) == once
     assert spark_rows(live.live_counters(spark, t)) == counters
-    body(tables.play_pages, 1)
-    assert spark_rows(live.appended_plays(spark, t)) == once
+    for batch in (1, 2, 1):  # each folds the deltas before it
+        body(tables.play_pages, batch)
+        assert spark_rows(live.appended_plays(spark, t)) == once
+        assert spark_rows(live.live_counters(spark, t)) == counters
+
+
+def test_batch_run_after_the_stream_counts_its_plays_once(spark, tables, scratch):
+    """Also when the history is compacted in between and the stream's last batch is replayed."""
+    wh = runs.Warehouse(scratch)
+    runs.load_history(tables.play_history, wh.history)
+    sync = lambda pages, number: runs.run_sync(spark, pages, None, tables.listeners, None, wh, number, "2024-12-14")
+    sync(tables.play_pages.limit(0), 1)
+    t = live.StreamTables(os.path.join(scratch, "stream"), wh.history, run=2)
+    body = live.IngestBatch(tables.listeners, t, aggregates=())
+    body(tables.play_pages, 0)
+    streamed = live.appended_plays(spark, t).count()
+    runs.run_compact(spark, wh, 3)
+    body(tables.play_pages, 0)
+    last = sync(tables.play_pages, 4)
+    assert streamed > 0 and last["appended"] == 0 and live.appended_plays(spark, t).count() == streamed
+    history = distinct_plays(runs.read_history(spark, wh.history))
+    assert spark_rows(runs.current_counters(spark, wh)) == spark_rows(counts.total_plays(history, None).select("listener_id", "total_plays"))
+    rollups = read_deltas(spark, wh.rollups, "run", summary.ROLLUP_SCHEMA).groupBy("listener_id", "kind", *summary.ROLLUP_COLUMNS[1:]).agg(
+        F.sum("plays").alias("plays"))
+    want = summary.listener_rollups(history).select(*rollups.columns)
+    assert spark_rows(rollups) == spark_rows(want)
 
 
 def test_registered_stream_jobs_match_batch(spark, sf001):
@@ -146,14 +173,13 @@ def test_overlapping_polls_late_play_kept_by_ingest_dropped_by_watermark(spark,
     landing = os.path.join(scratch, "landing")
     link_into(landing, files[:1])
     people = fx.listeners(spark)
-    empty = tables.play_history.limit(0)
 
     t = live.StreamTables(os.path.join(scratch, "ingest"))
-    live.start_tables(spark, empty, None, t, ("counters",))
-    run(spark, landing, t, empty, people, ("counters",), first.schema)
+    live.start_tables(spark, None, t, ("counters",))
+    run(spark, landing, t, people, ("counters",), first.schema)
     assert live.appended_plays(spark, t).count() == 6
     link_into(landing, files[1:])
-    run(spark, landing, t, empty, people, ("counters",), first.schema)
+    run(spark, landing, t, people, ("counters",), first.schema)
     assert live.appended_plays(spark, t).count() == 8
     assert live.live_counters(spark, t).first().total_plays == 8
 
