@@ -31,8 +31,8 @@ HOT_SHARE = 0.002
 PIECE_BYTES, SORTED_BYTES = 1 << 19, 1 << 20
 #: String starts looked at together; a longer text is searched in stretches.
 STRETCH = 1 << 21
-#: Segments under one anchor that a task compares at most. More are split into single strings,
-#: which are grouped by hash over all tasks.
+#: Segments under one anchor whose text a task holds at most. More are split into single
+#: strings, which are compared by hash.
 CROWD = 1 << 13
 #: `at` packs a number that tells rows of one doc_id apart, the first string's start, the
 #: number of strings after it, and the anchor's distance from the start.
@@ -238,46 +238,41 @@ def repeats_within(rows: pa.Table) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(ids[begins]), pa.array((where[begins] << START_SHIFT) | (more << MORE_SHIFT))], names=["id", "at"])
 
 
-def texts_of(rows: DataFrame, open_segments: DataFrame) -> DataFrame:
-    """id, text and segments (anchor and at) of the documents that have open segments."""
-    wanted = open_segments.groupBy("id", F.shiftright("at", TWIN_SHIFT).alias("twin")).agg(F.collect_list(F.struct("anchor", "at")).alias("segments"))
-    return rows.join(wanted, ["id", "twin"]).select("id", "text", "segments")
-
-
-def compare_strings(rows: DataFrame, crowded: DataFrame) -> DataFrame:
-    """id and at of the strings in crowded segments that occur earlier in one of them, by hash."""
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                text = batch.column(1)[i].as_py().encode("utf-8", "surrogatepass")
-                at = batch.column(2)[i].values.field("at").to_numpy()
-                counts = ((at >> MORE_SHIFT) & SEVEN) + 1
-                where = np.repeat((at >> START_SHIFT) - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-                hashes = np.fromiter((xxhash.xxh3_64_intdigest(text[a : a + LENGTH]) for a in (where & 0xFFFFFFFF).tolist()), np.uint64, len(where))
-                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(np.full(len(where), batch.column(0)[i].as_py())), pa.array(where << START_SHIFT)], names=["string", "id", "at"])
-
-    strings = stored(texts_of(rows, crowded).mapInArrow(split, "string long, id long, at long"), "strings")
-    firsts = strings.groupBy("string").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    return strings.join(firsts, "string").where(F.struct("id", "at") != F.col("first")).select("id", "at")
-
-
 def compare_segments(rows: DataFrame, open_segments: DataFrame) -> DataFrame:
-    """Read the text of the open segments and find their strings that occur earlier."""
+    """Read the text of the open segments and find their strings that occur earlier.
+
+    Crowded segments are split into single strings, which their hashes stand for (bytes is
+    null then); of those only the last one seen is held.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 text = batch.column(1)[i].as_py().encode("utf-8", "surrogatepass")
                 own = batch.column(2)[i].values
-                at = own.field("at").to_numpy()
-                start, more = (at >> START_SHIFT) & 0xFFFFFFFF, (at >> MORE_SHIFT) & SEVEN
-                parts = [text[a:b] for a, b in zip(start.tolist(), (start + more + LENGTH).tolist())]
-                yield pa.RecordBatch.from_arrays([own.field("anchor"), pa.array(np.full(len(at), batch.column(0)[i].as_py())), own.field("at"), pa.array(parts, pa.binary())], names=["anchor", "id", "at", "bytes"])
+                anchor, at, crowded = (own.field(k).to_numpy(zero_copy_only=False) for k in ("anchor", "at", "crowded"))
+                start, more = at >> START_SHIFT, (at >> MORE_SHIFT) & SEVEN
+                counts = more[crowded] + 1
+                single = np.repeat(start[crowded] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+                hashes = np.fromiter((xxhash.xxh3_64_intdigest(text[a : a + LENGTH]) for a in (single & 0xFFFFFFFF).tolist()), np.uint64, len(single))
+                begins = (start & 0xFFFFFFFF)[~crowded]
+                parts = [text[a:b] for a, b in zip(begins.tolist(), (begins + more[~crowded] + LENGTH).tolist())]
+                anchors = np.concatenate([anchor[~crowded], hashes.view(np.int64)])
+                places = np.concatenate([at[~crowded], single << START_SHIFT])
+                yield pa.RecordBatch.from_arrays([pa.array(anchors), pa.array(np.full(len(places), batch.column(0)[i].as_py())), pa.array(places), pa.array(parts + [None] * len(single), pa.binary())], names=["anchor", "id", "at", "bytes"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        held, size, last = [], 0, None
         for batch in batches:
+            single = batch.filter(batch["bytes"].is_null())
+            if single.num_rows:  # sorted: the first of equal strings stays
+                strings = single["anchor"].to_numpy()
+                again = np.append(strings[0] == last, strings[1:] == strings[:-1])
+                last = strings[-1]
+                yield single.select(["id", "at"]).filter(pa.array(again))
+            batch = batch.filter(batch["bytes"].is_valid())
+            if not batch.num_rows:
+                continue
             held.append(batch)
             size += batch.nbytes
             if size > SORTED_BYTES:
@@ -291,8 +286,9 @@ def compare_segments(rows: DataFrame, open_segments: DataFrame) -> DataFrame:
         if held:
             yield repeats_within(pa.Table.from_batches(held))
 
-    texts = texts_of(rows, open_segments).mapInArrow(cut, "anchor long, id long, at long, bytes binary")
-    return texts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, "id long, at long")
+    wanted = open_segments.groupBy("id", F.shiftright("at", TWIN_SHIFT).alias("twin")).agg(F.collect_list(F.struct("anchor", "at", "crowded")).alias("segments"))
+    texts = rows.join(wanted, ["id", "twin"]).select("id", "text", "segments").mapInArrow(cut, "anchor long, id long, at long, bytes binary")
+    return texts.repartition("anchor").sortWithinPartitions("anchor", "id", "at").mapInArrow(compare, "id long, at long")
 
 
 def without_repeats(docs: DataFrame, as_text: bool = False) -> DataFrame:
@@ -306,10 +302,7 @@ def without_repeats(docs: DataFrame, as_text: bool = False) -> DataFrame:
     """
     rows = keyed(docs)
     settled = stored(settle(segments(rows, hot_anchors(rows))), "segments")
-    removed = settled.where("removed").select("id", "at").union(compare_segments(rows, settled.where("not removed and not crowded")))
-    crowded = settled.where("not removed and crowded")
-    if not crowded.isEmpty():
-        removed = removed.union(compare_strings(rows, crowded))
+    removed = settled.where("removed").select("id", "at").union(compare_segments(rows, settled.where("not removed")))
     removed = removed.groupBy("id", F.shiftright("at", TWIN_SHIFT).alias("twin")).agg(F.collect_list("at").alias("removed"))
     rest = F.struct(*(docs[c] for c in docs.columns if c != "text")).alias("rest")
     whole = keyed(docs, rest).join(removed, ["id", "twin"], "left").select("rest", "text", "removed")
