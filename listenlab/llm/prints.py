@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 
 from .storage import stored
 
-#: Bits of a fingerprint, and differing bits up to which a search finds others.
-BITS, RADIUS = 128, 3
+BITS = 128
+#: First bit and width of the blocks that each half of a fingerprint is cut into for a search.
+BLOCKS = ((0, 21), (21, 21), (42, 22))
+#: Differing bits up to which a search finds others: with these, a block differs in one bit at
+#: most. One changed word in prose of 100 words or more rarely flips more.
+RADIUS = 4 * len(BLOCKS) - 1
 COLUMNS = "n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
 
 
@@ -93,17 +97,23 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
 def near_fingerprints(prints: DataFrame, queries: DataFrame) -> DataFrame:
     """fingerprint of each query and n_near, the documents within RADIUS bits of it (with itself).
 
-    Both tables have a column fingerprint. It is cut into RADIUS + 1 blocks: near ones agree
-    in a block at least, so that an equality join on the blocks finds them all.
+    Both tables have a column fingerprint. Near ones agree in a block but for one bit at most:
+    each is filed under its blocks, and a query asks for its own blocks and for those with one
+    bit flipped, so that an equality join finds them all. A pair counts in its first such block.
     """
-    width = BITS // 4 // (RADIUS + 1)
-    blocks = F.expr(f"transform(sequence(0, {RADIUS}), i -> struct(i as block, substring(fingerprint, i * {width} + 1, {width}) as part))")
-    table = prints.groupBy("fingerprint").agg(F.count("*").alias("n")).select(F.col("fingerprint").alias("other"), "n", F.inline(blocks))
-    asked = queries.select("fingerprint").distinct().select("fingerprint", F.inline(blocks))
-    word = lambda c, i: f"cast(conv(substring({c}, {8 * i + 1}, 8), 16, 10) as bigint)"
-    apart = " + ".join(f"bit_count({word('fingerprint', i)} ^ {word('other', i)})" for i in range(BITS // 32))
-    near = asked.join(table, ["block", "part"]).where(f"{apart} <= {RADIUS}")
-    return near.groupBy("fingerprint", "other").agg(F.first("n").alias("n")).groupBy("fingerprint").agg(F.sum("n").alias("n_near"))
+    halves = [F.conv(F.substring("fingerprint", at, BITS // 8), 16, -10).cast("bigint").alias(half) for at, half in ((1, "high"), (BITS // 8 + 1, "low"))]
+    places = [(half, start, width) for half in ("high", "low") for start, width in BLOCKS]
+    block = lambda half, start, width: F.shiftrightunsigned(half, start).bitwiseAND(F.lit((1 << width) - 1))
+    keys = [(block(*place) + F.lit(i << 32), place[2]) for i, place in enumerate(places)]
+    flips = lambda key, width: F.transform(F.sequence(F.lit(-1), F.lit(width - 1)), lambda b: F.when(b < 0, key).otherwise(key.bitwiseXOR(F.pow(F.lit(2), b).cast("bigint"))))
+    table = prints.groupBy("fingerprint").agg(F.count("*").alias("n")).select("n", *halves)
+    table = table.select("n", F.col("high").alias("other_high"), F.col("low").alias("other_low"), F.explode(F.array(*(key for key, _ in keys))).alias("key"))
+    asked = queries.select("fingerprint").distinct().select("fingerprint", *halves).select("*", F.explode(F.flatten(F.array(*(flips(*key) for key in keys)))).alias("key"))
+    differing = {half: F.col(half).bitwiseXOR(F.col(f"other_{half}")) for half in ("high", "low")}
+    alike = [F.bit_count(block(differing[half], start, width)) <= 1 for half, start, width in places]
+    first = F.coalesce(*(F.when(same, i) for i, same in enumerate(alike)))
+    near = asked.join(table, "key").where((F.bit_count(differing["high"]) + F.bit_count(differing["low"]) <= RADIUS) & (first == F.shiftright("key", 32)))
+    return near.groupBy("fingerprint").agg(F.sum("n").alias("n_near"))
 
 
 def fingerprint_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -205,6 +205,25 @@ def test_edited_texts_and_near_fingerprints(spark):
     assert near == {r.fingerprint: sum(apart(r.fingerprint, o.fingerprint) <= prints.RADIUS for o in found.values()) for r in found.values()}
 
 
+def test_texts_with_one_changed_word_are_near(spark):
+    rng = random.Random(11)
+    texts = [words(rng, n).split() for n in range(100, 500, 2)]
+    edited = [[*t[: len(t) // 2], "changed", *t[len(t) // 2 + 1 :]] for t in texts]
+    table, queries = (spark.createDataFrame([(prints.fingerprint(" ".join(t)).hex(),) for t in x], "fingerprint string") for x in (texts, edited))
+    found = prints.near_fingerprints(table, queries).collect()
+    assert len(found) > 0.95 * len(texts) and all(r.n_near == 1 for r in found)
+
+
+def test_search_finds_every_fingerprint_within_the_radius(spark):
+    rng = random.Random(12)
+    queries = [rng.getrandbits(128) for _ in range(20)]
+    flip = lambda q, n: q ^ sum(1 << b for b in rng.sample(range(128), n))
+    others = [flip(q, n) for q in queries for n in range(2 * prints.RADIUS) for _ in range(10)] + queries[:5] * 2
+    table, asked = (spark.createDataFrame([(f"{x:032x}",) for x in rows], "fingerprint string") for rows in (others, queries))
+    got = {r.fingerprint: r.n_near for r in prints.near_fingerprints(table, asked).collect()}
+    assert got == {f"{q:032x}": sum((q ^ o).bit_count() <= prints.RADIUS for o in others) for q in queries}
+
+
 def test_personal_data_by_pattern_and_context(spark):
     # Invented numbers: those of "customer card" fail the card check but for the seeds.
     seeds = [f"{4111111111111111 + 10**7 * k}" for k in range(200)]
