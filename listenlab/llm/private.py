@@ -1,7 +1,8 @@
 """Personal data: plain patterns, and identifiers found by the contexts those appear in.
 
 What the plain patterns find seeds a bootstrap. A lexical pattern is the two words before an
-identifier with the identifier's shape. Spark scores the graph of patterns and identifiers
+identifier with the identifier's form, such as a run of digit groups, however these are
+written. Spark scores the graph of patterns and identifiers
 in rounds: patterns that hold known identifiers almost always are trusted, and what stands
 in enough trusted patterns becomes known itself.
 """
@@ -25,8 +26,11 @@ DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-#: A word from its first digit or @ on; blanks part words.
-MARKED = re.compile(r"[0-9@][^ \t-\r]*")
+#: Groups of digits, with a blank, sign or brackets between them at most, after a blank or punctuation.
+GROUPS = re.compile(r"""(?<![^\s.,;:!?()\[\]{}<>"'])(?:\([0-9]++\)[ -]?|\+)?[0-9]++(?:[ ./-]?[0-9]++|[ -]?\([0-9]++\)[ ./-]?[0-9]++)*+""")
+DOTTED = re.compile(r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}")
+#: A word from its @ on; blanks part words.
+MARKED = re.compile(r"@[^ \t-\r]*")
 BLANKS, TRIMMED = " \t\n\r\x0b\x0c", ".,;:!?()[]{}<>\"'"
 #: Rounds of the bootstrap; known identifiers that a pattern needs and their least share in it.
 ROUNDS, LEAST_KNOWN, LEAST_SHARE = 3, 5, 0.9
@@ -63,7 +67,7 @@ def plain_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def marked_words(text: str) -> Iterator[tuple[int, int]]:
-    """Words with a digit or @, without punctuation around them."""
+    """Words with an @, without punctuation around them."""
     for m in MARKED.finditer(text):
         start = m.start()
         while start and text[start - 1] not in BLANKS:
@@ -73,9 +77,44 @@ def marked_words(text: str) -> Iterator[tuple[int, int]]:
         yield start + left, start + len(word.rstrip(TRIMMED))
 
 
-def shape(value: str) -> str:
-    """Digits as 9, runs of letters as a, the rest as it is."""
-    return re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]", "9", value))
+def n_digits(value: str) -> int:
+    """Digits after leading zeros."""
+    return len(re.sub("[^0-9]", "", value).lstrip("0"))
+
+
+def digit_groups(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
+    """Numbers between two places, whose groups may be words of their own.
+
+    A word with 10 digits or more, or with four dotted groups, ends a number; a word that goes
+    on with other characters is none.
+    """
+    for m in GROUPS.finditer(text, start, end):
+        words = [(m.start() + w.start(), m.start() + w.end()) for w in re.finditer("[^ ]+", m[0])]
+        if m.end() < len(text) and text[m.end()] not in BLANKS and text[m.end()] not in TRIMMED:
+            words.pop()
+        first, last, whole = None, None, False
+        for a, b in words:
+            dotted, digits = DOTTED.fullmatch(text, a, b), n_digits(text[a:b])
+            if first is not None and (whole or dotted or digits >= 14):
+                yield first, last
+                first = None
+            first, last, whole = a if first is None else first, b, dotted or digits >= 10
+        if first is not None:
+            yield first, last
+
+
+def form(value: str) -> str | None:
+    """What an identifier looks like at large; None if it can't be one.
+
+    Numbers are told apart by length only: phone numbers have 7 to 13 digits after leading
+    zeros, card numbers 14 to 19.
+    """
+    if "@" in value:
+        return "name@host" if value.strip("@").count("@") == 1 else None
+    if DOTTED.fullmatch(value):
+        return "dotted"
+    digits = n_digits(value)
+    return "short number" if 7 <= digits <= 13 else "long number" if 14 <= digits <= 19 else None
 
 
 def number(text: str) -> int:
@@ -83,19 +122,25 @@ def number(text: str) -> int:
 
 
 def spans_in_context(text: str) -> list[tuple]:
-    """Plain spans, and further words with digits or @ (kind null), each with its pattern's and value's number."""
+    """Plain spans, and what else has the form of an identifier (kind null), each with its pattern's and value's number."""
     found = [(kind, a, b) for a, kind, b in plain_spans(text)]
-    covered, i = sorted((a, b) for _, a, b in found), 0
-    for a, b in marked_words(text) if re.search("[0-9@]", text) else ():
+    covered, i, at = sorted((a, b) for _, a, b in found), 0, 0
+    for a, b in marked_words(text) if "@" in text else ():
         while i < len(covered) and covered[i][1] <= a:
             i += 1
         if a < b and (i == len(covered) or covered[i][0] >= b):
             found.append((None, a, b))
+    for a, b in sorted((a, b) for _, a, b in found) + [(len(text), len(text))]:
+        found += [(None, *span) for span in digit_groups(text, at, a)] if at < a else []
+        at = max(at, b)
     rows = []
     for kind, a, b in found:
-        before = text[max(0, a - 80) : a].lower().split()[-2:]
         value = text[a:b]
-        rows.append((kind, a, b, number(" ".join([*before, shape(value[:200])])), number(value)))
+        if like := form(value):
+            before = text[max(0, a - 80) : a].lower().split()[-2:]
+            rows.append((kind, a, b, number(" ".join([*before, like])), number(value)))
+        elif kind is not None:
+            rows.append((kind, a, b, number(value), number(value)))
     return rows
 
 

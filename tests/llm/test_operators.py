@@ -236,6 +236,28 @@ def test_personal_data_by_pattern_and_context(spark):
     assert redacted[90] == "our customer card [CARD] is new" and redacted[92] == "write to [EMAIL] or [PHONE]"
 
 
+def test_identifiers_in_known_contexts_are_found_however_written(spark):
+    # Invented names and numbers; only the seeds match the plain patterns.
+    seeds = [f"ring me at +1 (555) 555-01{k:02} today" for k in range(100)] + [f"mail goes to user{k}@mail.example today" for k in range(30)] + [f"the host is 10.0.0.{k} today" for k in range(30)]
+    new = ["020-7946-0958", "020 7946 0958", "(020) 7946 0958", "02079460958", "0044 20 7946 0958", *(f"0161 496 000{k}" for k in range(5))]
+    hidden = [("ring me at", 3, n) for n in new] + [("mail goes to", 0, "jos\u00e9@mail.example"), ("the host is", 1, "10.0.0.300")]
+    # The new numbers also stand in a context without seeds, which then is known too.
+    spread = [("desk line is", 3, n) for n in [*new, "(0113) 496-0000"]]
+    none = ["ring me at 24 hours", "ring me at 020-7946-0958x", "order number 020 7946 0959 left", "mail goes to @home", "room 020 7946"]
+    docs = [*seeds, *(f"{before} {value}, please" for before, _, value in hidden + spread), *none]
+    rows = {r.doc_id: r for r in private.personal_data(frame(spark, list(enumerate(docs)))).collect()}
+    assert all(len(rows[i].plain) == 1 and rows[i].spans == rows[i].plain for i in range(len(seeds)))
+    for i, (before, kind, value) in enumerate(hidden + spread, len(seeds)):
+        assert not rows[i].plain and [tuple(s) for s in rows[i].spans] == [(len(before) + 1, kind, len(before) + 1 + len(value))], docs[i]
+    assert not any(rows[i].spans for i in range(len(docs) - len(none), len(docs)))
+
+
+def test_numbers_next_to_each_other_stay_apart():
+    # Invented numbers.
+    text = "4111111111111112 4111111111111113 12 10.0.0.300 24 (020) 7946 0958"
+    assert [text[a:b] for a, b in private.digit_groups(text, 0, len(text))] == ["4111111111111112", "4111111111111113", "12", "10.0.0.300", "24 (020) 7946 0958"]
+
+
 def test_main_text_of_pages_with_an_unseen_layout():
     rng = random.Random(8)
     paragraphs = lambda n: "".join(f"<p>{words(rng, 30)}." for _ in range(n))
