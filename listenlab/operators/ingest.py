@@ -144,7 +144,10 @@ def stored_on_dates(history: DataFrame, plays: DataFrame) -> DataFrame:
 
 
 def unseen(plays: DataFrame, history: DataFrame) -> DataFrame:
-    """Plays whose (listener_id, played_at) is not stored in ``history``."""
+    """Plays whose (listener_id, played_at) is not stored in ``history``.
+
+    ``plays`` is read twice, for its dates and for itself; give a checkpointed one if it is costly.
+    """
     stored = stored_on_dates(history, plays).select(*KEY)
     return plays.join(stored, KEY, "left_anti")
 
@@ -152,7 +155,7 @@ def unseen(plays: DataFrame, history: DataFrame) -> DataFrame:
 def new_plays(pages: DataFrame, history: DataFrame, listeners: DataFrame | None,
               default_tz: str = DEFAULT_TZ) -> DataFrame:
     """Deduplicated page plays whose listener and local second are not yet stored."""
-    return unseen(dedup_plays(pages, listeners, default_tz), history).select(*PLAY_COLUMNS)
+    return unseen(dedup_plays(pages, listeners, default_tz).checkpoint(eager=True), history).select(*PLAY_COLUMNS)
 
 
 def snapshot_plays(docs: DataFrame, listeners: DataFrame | None, default_tz: str = DEFAULT_TZ) -> DataFrame:
@@ -189,12 +192,12 @@ def database_plays(databases: DataFrame, listeners: DataFrame | None, default_tz
 def backfill_snapshots(docs: DataFrame, history: DataFrame, listeners: DataFrame | None,
                        default_tz: str = DEFAULT_TZ) -> DataFrame:
     """Snapshot plays whose key is not yet stored: the rows a backfill inserts."""
-    return unseen(snapshot_plays(docs, listeners, default_tz), history).select(*PLAY_COLUMNS)
+    return unseen(snapshot_plays(docs, listeners, default_tz).checkpoint(eager=True), history).select(*PLAY_COLUMNS)
 
 
 def rebuild_history(docs: DataFrame, pages: DataFrame, listeners: DataFrame | None,
                     default_tz: str = DEFAULT_TZ) -> DataFrame:
     """A history from scratch: snapshot plays first, then page plays with unseen keys."""
-    from_snapshots = snapshot_plays(docs, listeners, default_tz)
-    from_pages = unseen(dedup_plays(pages, listeners, default_tz), from_snapshots)
+    from_snapshots = snapshot_plays(docs, listeners, default_tz).checkpoint(eager=True)
+    from_pages = unseen(dedup_plays(pages, listeners, default_tz).checkpoint(eager=True), from_snapshots)
     return from_snapshots.select(*PLAY_COLUMNS).unionByName(from_pages.select(*PLAY_COLUMNS))

@@ -12,7 +12,11 @@ from pyspark.sql import functions as F
 
 from listenlab.functions.times import snapshot_time_text
 from listenlab.operators.common import check_k
+from listenlab.sources.history import KEY
 
+SNAPSHOT_SIZE = 200
+RECENT_SCHEMA = ("listener_id bigint, batch_id bigint, item_pos int, song_name string, artists array<string>, "
+                 "album string, played_at timestamp_ntz")
 SNAPSHOT_TRACK_TYPE = "array<struct<song_name:string,artists:array<string>,album:string,played_at:string>>"
 
 
@@ -30,6 +34,17 @@ def recent_history(plays: DataFrame, n: int = 200) -> DataFrame:
                          "album", "played_at")
 
 
+def last_arrivals(plays: DataFrame, n: int = SNAPSHOT_SIZE) -> DataFrame:
+    """The rows a snapshot needs: each listener's last ``n`` plays by arrival, as in RECENT_SCHEMA.
+
+    Of several rows with one key the first arrival counts. Lists of disjoint sets of plays can be
+    joined and cut again, so they are kept from run to run instead of reading the history.
+    """
+    rest = ["batch_id", "item_pos", "song_name", "artists", "album"]
+    plays = plays.groupBy(*KEY).agg(F.min(F.struct(*rest)).alias("_w")).select(*KEY, "_w.*")
+    return recent_history(plays, n).select("listener_id", *rest, "played_at")
+
+
 def snapshot_documents(plays: DataFrame, totals: DataFrame, n: int = 200) -> DataFrame:
     """One snapshot row per listener with plays: lifetime total and the last ``n`` plays.
 

@@ -412,23 +412,6 @@ FROM n GROUP BY listener_id, session
 """
 
 
-def rezone_history(spark: SparkSession, data_dir: str, tz: str = "America/New_York") -> DataFrame:
-    """The stored plays keyed by their wall clock in another zone; ``plans.runs.run_rezone`` writes them."""
-    return ingest.rezone_plays(Tables(spark, data_dir).plays, tz)[0]
-
-
-REZONE_HISTORY_SQL = f"""
-WITH {PLAYS_CTE},
-m AS (SELECT * EXCLUDE (played_at), played_at AS old,
-             date_trunc('second', timezone('America/New_York', played_at_utc::TIMESTAMPTZ)) AS played_at FROM plays),
-k AS (SELECT DISTINCT ON (listener_id, played_at) * FROM m ORDER BY listener_id, played_at, batch_id, item_pos, old)
-SELECT listener_id, batch_id, item_pos, song_name, artists, album, played_at_utc, played_at,
-       played_at::DATE AS played_at_date, hour(played_at) AS played_at_hour, dayname(played_at) AS played_at_weekday,
-       created_at
-FROM k
-"""
-
-
 def streak_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """All runs of consecutive active local dates of each listener."""
     return streaks.streak_runs(Tables(spark, data_dir).play_history)
@@ -505,14 +488,6 @@ SELECT listener_id, recency, batch_id, item_pos, song_name, artists, album, play
 """
 
 
-def export_snapshots(spark: SparkSession, data_dir: str, n: int = 200) -> DataFrame:
-    """Each listener's snapshot document: lifetime total and last ``n`` plays by arrival."""
-    t = Tables(spark, data_dir)
-    plays = t.plays_of("batch_id", "item_pos", "song_name", "artists", "album")
-    totals = counts.total_plays(plays, t.opening_balances).select("listener_id", "total_plays")
-    return recency.snapshot_documents(plays, totals, n)
-
-
 def history_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listener-dates where retried appends stored some play more than once."""
     return _dups(Tables(spark, data_dir).play_history)
@@ -525,30 +500,12 @@ FROM play_history GROUP BY 1, 2 HAVING count(*) > count(DISTINCT played_at)
 """
 
 
-def repair_history_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history with retried-append copies removed: one row per listener and local second."""
-    history = Tables(spark, data_dir).play_history
-    return history.dropDuplicates(["listener_id", "played_at"]).select(*HISTORY_COLUMNS)
-
-
-REPAIR_HISTORY_DUPLICATES_SQL = """
-SELECT DISTINCT ON (listener_id, played_at) listener_id, batch_id, item_pos, song_name, artists, album,
-       played_at_utc, played_at, played_at_date, played_at_hour, played_at_weekday, created_at
-FROM play_history
-"""
-
-
 def stats_summary(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     """All lifetime statistics of each listener in one row."""
     t = Tables(spark, data_dir)
     return summary.stats_summary(t.play_history, t.listeners, t.opening_balances, as_of)
 
 
-def listener_reports(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
-    """One Markdown report per listener."""
-    return summary.listener_reports(stats_summary(spark, data_dir, as_of))
-
-
 STATS_SUMMARY_SQL = f"""
 WITH {PLAYS_CTE}, {CREDITS_CTE}, {RUNS_CTE},
 ids AS (SELECT listener_id FROM listeners UNION SELECT listener_id FROM play_history),
@@ -589,16 +546,3 @@ SELECT listener_id, plays + coalesce(opening, 0) AS total_plays, coalesce(uar, 0
 FROM j
 """
 
-EXPORT_SNAPSHOTS_SQL = f"""
-WITH {PLAYS_CTE},
-r AS (SELECT *, row_number() OVER (PARTITION BY listener_id ORDER BY batch_id DESC, item_pos DESC, played_at DESC)
-                AS recency FROM plays),
-t AS (SELECT listener_id, list(struct_pack(song_name := song_name, artists := artists, album := album,
-                                           played_at := strftime(played_at, '%d/%m/%Y - %H:%M:%S'))
-                               ORDER BY recency DESC) AS tracks
-      FROM r WHERE recency <= 200 GROUP BY 1),
-n AS (SELECT listener_id, count(*) AS plays FROM plays GROUP BY 1),
-o AS (SELECT listener_id, sum(opening_plays) AS opening FROM opening_balances GROUP BY 1)
-SELECT n.listener_id, n.plays + coalesce(o.opening, 0) AS total_plays, t.tracks
-FROM n JOIN t USING (listener_id) LEFT JOIN o USING (listener_id)
-"""

@@ -173,26 +173,6 @@ SELECT {PLAY_SELECT_SQL} FROM fresh
 """
 
 
-def sync_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The plays a scheduled ingest run appends from the landed pages.
-
-    Legacy snapshots are loaded first, so page plays whose key a snapshot supplies
-    are not appended again. The writes are made by ``plans.runs.run_sync``.
-    """
-    t = Tables(spark, data_dir)
-    from_snapshots = ingest.backfill_snapshots(t.snapshot_docs, t.play_history, t.listeners)
-    stored = t.play_history.select("listener_id", "played_at", "played_at_date").unionByName(
-        from_snapshots.select("listener_id", "played_at", "played_at_date"))
-    return ingest.unseen(ingest.dedup_plays(t.play_pages, t.listeners), stored).select(*PLAY_COLUMNS)
-
-
-SYNC_HISTORY_SQL = f"""
-WITH {PARSE_ITEMS_CTE}, {SNAPSHOT_CTE}
-SELECT {PLAY_SELECT_SQL} FROM fresh f
-WHERE NOT EXISTS (SELECT 1 FROM snap_plays s WHERE s.listener_id = f.listener_id AND s.played_at = f.played_at)
-"""
-
-
 def changed_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listeners with new plays in the landed pages, whose snapshots and reports need a refresh."""
     return quality.changed_listeners(new_plays(spark, data_dir))
@@ -237,34 +217,6 @@ FROM cleaned
 """
 
 
-def backfill_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Snapshot plays a one-off backfill inserts: accepted, first per key, not yet stored."""
-    t = Tables(spark, data_dir)
-    return ingest.backfill_snapshots(t.snapshot_docs, t.play_history, t.listeners)
-
-
-BACKFILL_SNAPSHOTS_SQL = f"""
-WITH {SNAPSHOT_CTE}
-SELECT {PLAY_SELECT_SQL} FROM snap_plays s
-WHERE NOT EXISTS (SELECT 1 FROM play_history h WHERE h.listener_id = s.listener_id AND h.played_at = s.played_at)
-"""
-
-
-def rebuild_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A fresh history from every legacy snapshot and every landed page."""
-    t = Tables(spark, data_dir)
-    return ingest.rebuild_history(t.snapshot_docs, t.play_pages, t.listeners)
-
-
-REBUILD_HISTORY_SQL = f"""
-WITH {PARSE_ITEMS_CTE}, {SNAPSHOT_CTE}
-SELECT {PLAY_SELECT_SQL} FROM snap_plays
-UNION ALL
-SELECT {PLAY_SELECT_SQL} FROM firsts f
-WHERE NOT EXISTS (SELECT 1 FROM snap_plays s WHERE s.listener_id = f.listener_id AND s.played_at = f.played_at)
-"""
-
-
 def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected page items and snapshot tracks per listener, source and reason."""
     t = Tables(spark, data_dir)

@@ -1,19 +1,20 @@
 """Ingest runs that write: backfill, scheduled sync, rebuild, duplicate repair and export.
 
-A warehouse folder holds the history table (partitioned by local date), the
-quarantine of rejected rows, versioned lifetime counters, the summary's roll-ups
-(so reports are rebuilt without re-reading plays), and one snapshot document and
-one report per listener. Each run takes a run number; rerunning a
-number after a failure repeats its writes without adding copies:
+A warehouse folder holds the history table (partitioned by local date) with its log of runs, the
+quarantine of rejected rows, figures kept per listener (lifetime counters, the summary's roll-ups and
+the last plays, see ``sources.kept``), and one snapshot document and one report per listener.
+A run reads the history only where it has to: the keys of the local dates that its plays fall on, and
+the dates that the log lists for plays added since the last run. Each run takes a run number;
+rerunning a number after a failure repeats its writes without adding copies:
 
 * new plays are found by an anti-join against the stored history, so plays an
   earlier attempt appended are not appended again;
 * what changed is read back from the rows stamped with the run number, not from
   the anti-join, so a retry after a partial run still refreshes every changed
   listener;
-* quarantine and counters are written to folders named by the run number.
+* quarantine, log and kept figures are written to places named by the run number.
 
-Runs are numbered upwards, also a stream's that writes to the same history.
+Runs are numbered upwards, one by one, also a stream's that writes to the same history.
 
 Lineage is cut with ``DataFrame.checkpoint`` (in the session's checkpoint folder)
 before a run appends to the table it read.
@@ -25,7 +26,7 @@ import datetime as dt
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listenlab.functions.times import DEFAULT_TZ
@@ -34,16 +35,16 @@ from listenlab.operators.quality import history_duplicate_report
 from listenlab.plans import ingest as ingest_jobs
 from listenlab.plans.context import Tables, work_folder
 from listenlab.plans.history import AS_OF, PLAYS_CTE
-from listenlab.sources import sinks
+from listenlab.plans.outputs import write_outputs
+from listenlab.sources import responses, sinks
 from listenlab.sources.databases import database_rows
-from listenlab.sources.deltas import fold_deltas, read_deltas, write_delta
 from listenlab.sources.history import HISTORY_COLUMNS, PLAY_COLUMNS, STORED_SCHEMA, distinct_plays
+from listenlab.sources.kept import KeptTable
 from listenlab.sources.pages import distinct_pages, page_items
+from listenlab.sources.run_log import added_plays, append_logged, read_log
 from listenlab.sources.snapshots import clean_snapshot_rows, parsed_docs
 from listenlab.tables import file_status
 
-SNAPSHOT_SIZE = 200
-
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -60,8 +61,8 @@ class Warehouse:
         return os.path.join(self.root, "quarantine")
 
     @property
-    def counters(self) -> str:
-        return os.path.join(self.root, "counters")
+    def counters(self) -> KeptTable:
+        return KeptTable(os.path.join(self.root, "counters"), "listener_id bigint, plays bigint")
 
     @property
     def snapshots(self) -> str:
@@ -72,8 +73,12 @@ class Warehouse:
         return os.path.join(self.root, "reports")
 
     @property
-    def rollups(self) -> str:
-        return os.path.join(self.root, "rollups")
+    def rollups(self) -> KeptTable:
+        return KeptTable(os.path.join(self.root, "rollups"), summary.ROLLUP_SCHEMA)
+
+    @property
+    def recent(self) -> KeptTable:
+        return KeptTable(os.path.join(self.root, "recent"), recency.RECENT_SCHEMA, recency.last_arrivals)
 
     @property
     def compaction(self) -> str:
@@ -92,13 +97,12 @@ def load_history(history: DataFrame, history_path: str) -> None:
 
 def read_history(spark: SparkSession, history_path: str) -> DataFrame:
     """The stored history with its stored columns (run stamps left out)."""
-    return spark.read.parquet(history_path).select(*HISTORY_COLUMNS)
+    return spark.read.schema(STORED_SCHEMA).parquet(history_path).select(*HISTORY_COLUMNS)
 
 
-def _stamped(spark: SparkSession, history_path: str, run_id: str) -> DataFrame:
-    """The rows a run wrote, found by their stamp."""
-    table = spark.read.parquet(history_path)
-    return table.where(F.col(sinks.RUN_COLUMN) == F.lit(run_id)).select(*PLAY_COLUMNS)
+def _logged(spark: SparkSession, wh: Warehouse, run_id: str) -> int:
+    """How many plays a run added, by the log."""
+    return read_log(spark, wh.history).where(F.col("run_id") == run_id).agg(F.sum("plays")).first()[0] or 0
 
 
 def page_rejects(pages: DataFrame) -> DataFrame:
@@ -132,113 +136,60 @@ def fail_on_rejects(rejects: DataFrame, what: str) -> None:
 
 
 def run_backfill(spark: SparkSession, docs: DataFrame, listeners: DataFrame | None, wh: Warehouse,
-                 run: int, default_tz: str = DEFAULT_TZ, record: bool = True) -> int:
+                 run: int, default_tz: str = DEFAULT_TZ) -> int:
     """Load snapshot plays whose key is not stored yet; returns the inserted count.
 
-    Lifetime counters are left unchanged until the next sync brings the plays in; a second run inserts nothing. When the
-    warehouse keeps roll-ups (and ``record`` is set), the run's delta is recorded.
+    Lifetime counters and reports are left unchanged until the next sync brings the plays in; a
+    second run inserts nothing.
     """
-    history = read_history(spark, wh.history)
-    rows = ingest.backfill_snapshots(docs, history, listeners, default_tz).checkpoint(eager=True)
-    sinks.append_plays(rows, wh.history, f"backfill-{run}")
+    listed = ingest.snapshot_plays(docs, listeners, default_tz).checkpoint(eager=True)
+    new = ingest.unseen(listed, read_history(spark, wh.history)).select(*PLAY_COLUMNS).checkpoint(eager=True)
+    append_logged(new, listed, wh.history, f"backfill-{run}")
     sinks.write_quarantine(snapshot_rejects(docs).withColumn("batch_or_path", F.col("batch_or_path").cast("string")),
                            os.path.join(wh.quarantine, "backfill"), str(run))
-    if record and sinks.read_parquet_or_none(spark, wh.rollups) is not None:
-        record_rollups(spark, wh, run)
-    return _stamped(spark, wh.history, f"backfill-{run}").count()
-
-
-def _latest_counters(spark: SparkSession, wh: Warehouse, before: int) -> tuple[int, DataFrame] | None:
-    """The last run before ``before`` that wrote counters, with them."""
-    table = sinks.read_parquet_or_none(spark, wh.counters)
-    if table is None:
-        return None
-    latest = table.where(F.col("run") < before).agg(F.max("run").alias("run")).first()["run"]
-    if latest is None:
-        return None
-    return latest, table.where(F.col("run") == latest).select("listener_id", "total_plays")
+    return _logged(spark, wh, f"backfill-{run}")
 
 
-def _added_since(previous: int | None, run: int) -> Column:
-    """Condition on stored rows: this run's, and what else was added since run ``previous``."""
-    since = run if previous is None else previous + 1
-    return F.coalesce(F.col(sinks.RUN_COLUMN) == f"sync-{run}", F.lit(False)) | _added_by("backfill|stream|import", since, run)
+def _advance(spark: SparkSession, wh: Warehouse, run: int, table: KeptTable, gained: DataFrame, figures, start=None) -> None:
+    """Bring one kept table forward by the plays gained; the first run starts it from all others.
 
-
-def _added_by(kinds: str, since: int, run: int) -> Column:
-    """Condition on stored rows: added by runs of these kinds numbered ``since`` to ``run``."""
-    number = F.regexp_extract(sinks.RUN_COLUMN, f"^(?:{kinds})-([0-9]+)", 1).try_cast("bigint")
-    return F.coalesce(number.between(since, run), F.lit(False))
-
-
-def starting_counters(spark: SparkSession, wh: Warehouse, run: int,
-                      balances: DataFrame | None) -> tuple[DataFrame, Column]:
-    """The counters run ``run`` starts from, and the condition on stored rows it has to add.
-
-    These are the previous run's counters, or else the stored plays plus balances. Rows that
-    an earlier attempt of this run wrote are left out of the start, as they are added again.
+    ``figures`` turns plays into the table's rows, ``start`` those of the base if they differ.
     """
-    latest = _latest_counters(spark, wh, run)
-    if latest is not None:
-        return latest[1], _added_since(latest[0], run)
-    mine = _added_since(None, run)
-    history = spark.read.parquet(wh.history).where(~mine).select(*HISTORY_COLUMNS)
-    start = counts.total_plays(distinct_plays(history), balances).select("listener_id", "total_plays")
-    return start.checkpoint(eager=True), mine
+    if table.latest(spark, run) is None:
+        mine = [r[0] for r in read_log(spark, wh.history).where(F.col("run") == run).select("run_id").distinct().collect()]
+        others = spark.read.schema(STORED_SCHEMA).parquet(wh.history).where(~F.coalesce(F.col(sinks.RUN_COLUMN).isin(mine), F.lit(False)))
+        table.start((start or figures)(others), run - 1)
+    table.write(figures(gained), run)
 
 
-def advance_counters(wh: Warehouse, run: int, added: DataFrame, previous: DataFrame) -> None:
-    """Write run ``run``'s counters: the previous counters plus this run's new plays.
+def gained_plays(spark: SparkSession, wh: Warehouse, run: int) -> DataFrame:
+    """Stored plays that the kept figures lack: this run's, and what was added since the last one."""
+    last = wh.counters.latest(spark, run)
+    return added_plays(spark, wh.history, run if last is None else last + 1, run)
 
-    Each run's counters are one folder, so a retry rewrites the same folder from
-    the same previous version.
-    """
-    delta = added.groupBy("listener_id").agg(F.count(F.lit(1)).alias("_add"))
-    new = previous.join(delta, "listener_id", "full_outer").select(
-        "listener_id", (F.coalesce("total_plays", F.lit(0)) + F.coalesce("_add", F.lit(0))).alias("total_plays"))
-    sinks.overwrite_partitions(new.withColumn("run", F.lit(run)), wh.counters, ["run"])
 
+def advance_counters(spark: SparkSession, wh: Warehouse, run: int, gained: DataFrame, balances: DataFrame | None) -> None:
+    """Add the gained plays to the lifetime counters; they start from stored plays and balances."""
+    plays = F.count(F.lit(1)).alias("plays")
+    _advance(spark, wh, run, wh.counters, gained, lambda rows: distinct_plays(rows, []).groupBy("listener_id").agg(plays),
+             lambda rows: counts.total_plays(distinct_plays(rows, []), balances).select("listener_id", F.col("total_plays").alias("plays")))
 
-ROLLUP_BASE = -1
 
-
-def record_rollups(spark: SparkSession, wh: Warehouse, run: int) -> None:
-    """Keep the summary's roll-ups of the stored plays: a base and one delta per run.
-
-    The base (written once) covers the plays stored before the first run that
-    records roll-ups; a run's delta covers the rows it stamped (backfill and sync) and those
-    that streams and imports added since the last one. Both are rebuilt from stamped rows, so a retry rewrites the same folders.
-    """
-    table = sinks.read_parquet_or_none(spark, wh.rollups, f"{summary.ROLLUP_SCHEMA}, run bigint")
-    last = None if table is None else table.where(F.col("run") < run).agg(F.max("run")).first()[0]
-    stored = spark.read.schema(STORED_SCHEMA).parquet(wh.history)
-    own = F.coalesce(F.col(sinks.RUN_COLUMN).isin(f"backfill-{run}", f"sync-{run}"), F.lit(False))
-    mine = own | _added_by("stream|import", (ROLLUP_BASE if last is None else last) + 1, run)
-    if last is None:
-        write_delta(summary.listener_rollups(stored.where(~mine)), wh.rollups, "run", ROLLUP_BASE)
-    write_delta(summary.listener_rollups(stored.where(mine)), wh.rollups, "run", run)
+def advance_summaries(spark: SparkSession, wh: Warehouse, run: int, gained: DataFrame) -> None:
+    """Add the gained plays to the summary's roll-ups and to the last plays of each listener."""
+    _advance(spark, wh, run, wh.rollups, gained, summary.listener_rollups)
+    _advance(spark, wh, run, wh.recent, gained, recency.last_arrivals)
 
 
 def refresh_outputs(spark: SparkSession, wh: Warehouse, changed: DataFrame, listeners: DataFrame | None,
                     balances: DataFrame | None, as_of: str | dt.date, run: int) -> None:
     """Rewrite the snapshot document and report of the changed listeners only.
 
-    Reports come from the summed roll-ups of those listeners, so their plays are
-    not re-read; snapshot documents take each listener's last arrivals, limited per
-    listener before anything is collected.
+    All comes from the figures kept for those listeners; the history isn't read.
     """
     ids = changed.select("listener_id").distinct()
-    plays = distinct_plays(read_history(spark, wh.history).join(ids, "listener_id", "left_semi"),
-                           ["batch_id", "item_pos", "song_name", "artists", "album"])
-    totals = spark.read.parquet(wh.counters).where(F.col("run") == run).select("listener_id", "total_plays")
-    totals = totals.join(ids, "listener_id", "left_semi")
-    sinks.write_snapshot_documents(recency.snapshot_documents(plays, totals, SNAPSHOT_SIZE), wh.snapshots)
-    rollups = read_deltas(spark, wh.rollups, "run", summary.ROLLUP_SCHEMA, run).join(ids, "listener_id", "left_semi")
-    rollups = rollups.groupBy("listener_id", "kind", *summary.ROLLUP_COLUMNS[1:]).agg(F.sum("plays").alias("plays"))
-    people = listeners.join(ids, "listener_id", "left_semi") if listeners is not None else None
-    bal = balances.join(ids, "listener_id", "left_semi") if balances is not None else None
-    stats = summary.summary_of_rollups(rollups, people, bal, as_of).join(ids, "listener_id", "left_semi")
-    sinks.write_reports(summary.listener_reports(stats), wh.reports)
+    totals = wh.counters.rows(spark, run, ids).withColumnRenamed("plays", "total_plays")
+    write_outputs(ids, totals, wh.recent.rows(spark, run, ids), wh.rollups.rows(spark, run, ids), listeners, balances, as_of, wh.snapshots, wh.reports)
 
 
 #: Steps of a sync run after which it can stop and carry on later.
@@ -261,38 +212,50 @@ def run_sync(spark: SparkSession, pages: DataFrame, docs: DataFrame | None, list
         raise ValueError(f"stop_after must be one of {STEPS}, got {stop_after!r}")
     if strict:
         fail_on_rejects(page_rejects(pages), "pages")
-    backfilled = run_backfill(spark, docs, listeners, wh, run, default_tz, record=False) if docs is not None else 0
+    backfilled = run_backfill(spark, docs, listeners, wh, run, default_tz) if docs is not None else 0
     if stop_after == "snapshots":
         return {"backfilled": backfilled}
-    before = read_history(spark, wh.history)
-    previous, mine = starting_counters(spark, wh, run, balances)
     # Both the stored dates to look at and the new plays come from these, parsed once.
     landed = ingest.dedup_plays(pages, listeners, default_tz).checkpoint(eager=True)
-    new = ingest.unseen(landed, before).select(*PLAY_COLUMNS).checkpoint(eager=True)
-    sinks.append_plays(new, wh.history, f"sync-{run}")
+    new = ingest.unseen(landed, read_history(spark, wh.history)).select(*PLAY_COLUMNS).checkpoint(eager=True)
+    append_logged(new, landed, wh.history, f"sync-{run}")
     sinks.write_quarantine(page_rejects(pages).withColumn("batch_or_path", F.col("batch_or_path").cast("string")),
                            os.path.join(wh.quarantine, "sync"), str(run))
-    added = _stamped(spark, wh.history, f"sync-{run}")
+    result = {"backfilled": backfilled, "appended": _logged(spark, wh, f"sync-{run}")}
     if stop_after == "append":
-        return {"backfilled": backfilled, "appended": added.count()}
-    gained = spark.read.parquet(wh.history).where(mine).select(*PLAY_COLUMNS)
-    advance_counters(wh, run, gained, previous)
+        return result
+    gained = gained_plays(spark, wh, run).select(*PLAY_COLUMNS).checkpoint(eager=True)
+    advance_counters(spark, wh, run, gained, balances)
     if stop_after == "counters":
-        return {"backfilled": backfilled, "appended": added.count()}
-    record_rollups(spark, wh, run)
+        return result
+    advance_summaries(spark, wh, run, gained)
     changed = gained.select("listener_id").distinct().checkpoint(eager=True)
     n_changed = changed.count()
     if n_changed:
         refresh_outputs(spark, wh, changed, listeners, balances, as_of, run)
-    return {"backfilled": backfilled, "appended": added.count(), "changed_listeners": n_changed}
+    return {**result, "changed_listeners": n_changed}
+
+
+def run_sync_files(spark: SparkSession, folder: str, docs: DataFrame | None, listeners: DataFrame | None,
+                   balances: DataFrame | None, wh: Warehouse, run: int, as_of: str | dt.date,
+                   default_tz: str = DEFAULT_TZ) -> dict[str, int]:
+    """One scheduled ingest run over response files (see ``sources.responses``).
+
+    Files that aren't one whole JSON object are recorded with their path; once landed again, the next run
+    takes their plays.
+    """
+    found = responses.read_responses(spark, folder).checkpoint(eager=True)
+    broken = responses.broken_files(found)
+    sinks.write_quarantine(broken, os.path.join(wh.quarantine, "files"), str(run))
+    result = run_sync(spark, responses.pages_of(found), docs, listeners, balances, wh, run, as_of, default_tz)
+    return {**result, "broken_files": broken.count()}
 
 
 def current_counters(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    """The counters of the latest run."""
-    latest = _latest_counters(spark, wh, 2**62)
-    if latest is None:
-        raise ValueError(f"no counters under {wh.counters}")
-    return latest[1]
+    """The lifetime counters after the last run: listener_id, total_plays."""
+    if wh.counters.latest(spark) is None:
+        raise ValueError(f"no counters under {wh.counters.path}")
+    return wh.counters.rows(spark).withColumnRenamed("plays", "total_plays")
 
 
 def run_rebuild(spark: SparkSession, docs: DataFrame, pages: DataFrame, listeners: DataFrame | None,
@@ -334,10 +297,10 @@ def run_import(spark: SparkSession, databases: DataFrame, listeners: DataFrame |
     rows = ingest.database_plays(databases, listeners, default_tz).checkpoint(eager=True)
     stored = sinks.read_parquet_or_none(spark, wh.history, STORED_SCHEMA)
     new = rows if stored is None else ingest.unseen(rows, stored).select(*PLAY_COLUMNS).checkpoint(eager=True)
-    sinks.append_plays(new, wh.history, f"import-{run}")
+    append_logged(new, rows, wh.history, f"import-{run}")
     bad = database_rows(databases).where(F.col("reason").isNotNull())
     sinks.write_quarantine(bad.select("listener_id", "id", "played_at_text", "reason"), os.path.join(wh.quarantine, "import"), str(run))
-    mine = spark.read.schema(STORED_SCHEMA).parquet(wh.history).where(F.col(sinks.RUN_COLUMN) == f"import-{run}")
+    mine = added_plays(spark, wh.history, run, run).where(F.col(sinks.RUN_COLUMN) == f"import-{run}")
     return mine.groupBy("listener_id").agg(F.count(F.lit(1)).alias("imported"))
 
 
@@ -350,7 +313,7 @@ def stored_dates(spark: SparkSession, history_path: str) -> DataFrame:
 
 
 def run_compact(spark: SparkSession, wh: Warehouse, run: int, target_bytes: int = 128 << 20) -> DataFrame:
-    """Merge the small files of each date into files of about ``target_bytes``, and fold the roll-ups.
+    """Merge the small files of each date into files of about ``target_bytes``, and fold the kept figures.
 
     Only dates with too many files are rewritten; no row changes. Their rows are copied aside
     first: a compaction that stopped is finished by running its number again, and until then
@@ -371,9 +334,10 @@ def run_compact(spark: SparkSession, wh: Warehouse, run: int, target_bytes: int
             rows.write.mode("overwrite").parquet(aside)
         _put_back(spark, aside, wh.history, target_bytes)
         now, step = stored_dates(spark, wh.history).checkpoint(eager=True), step + 1
-    latest = sinks.read_parquet_or_none(spark, wh.rollups, f"{summary.ROLLUP_SCHEMA}, run bigint")
-    if latest is not None:
-        fold_deltas(spark, wh.rollups, "run", summary.ROLLUP_SCHEMA, latest.agg(F.max("run")).first()[0])
+    for table in (wh.counters, wh.rollups, wh.recent):
+        last = table.latest(spark)
+        if last is not None:
+            table.fold(spark, last)
     both = before.withColumn("files_after", F.lit(0)).unionByName(
         now.select("played_at_date", F.lit(0).alias("rows"), F.lit(0).alias("files"), "bytes", F.col("files").alias("files_after")))
     return both.groupBy("played_at_date").agg(
@@ -414,43 +378,9 @@ def run_reports(spark: SparkSession, history: DataFrame, listeners: DataFrame |
 
 
 def run_export(spark: SparkSession, plays: DataFrame, balances: DataFrame | None, out_path: str,
-               n: int = SNAPSHOT_SIZE) -> int:
+               n: int = recency.SNAPSHOT_SIZE) -> int:
     """Write every listener's snapshot document; returns the number of documents."""
     totals = counts.total_plays(plays, balances).select("listener_id", "total_plays")
     docs = recency.snapshot_documents(plays, totals, n)
     sinks.write_snapshot_documents(docs, out_path)
     return spark.read.option("recursiveFileLookup", "true").text(out_path).count()
-
-
-def resume_sync(spark: SparkSession, data_dir: str, stop_after: str = "append") -> DataFrame:
-    """Lifetime counters after a sync run that stopped after a step and was then repeated.
-
-    The run works on a warehouse of its own, loaded with the stored history. Each counter is
-    listed with its parts: plays stored before, added from snapshots and from pages, and the
-    opening balance.
-    """
-    t = Tables(spark, data_dir)
-    wh = Warehouse(work_folder(spark, "resume-sync"))
-    load_history(t.play_history, wh.history)
-    for stop in (stop_after, None):
-        run_sync(spark, t.play_pages, t.snapshot_docs, t.listeners, t.opening_balances, wh, run=1, as_of=AS_OF, stop_after=stop)
-    plays = distinct_plays(spark.read.parquet(wh.history), [sinks.RUN_COLUMN])
-    wrote = lambda run: F.count_if(F.col(sinks.RUN_COLUMN) == run)
-    parts = plays.groupBy("listener_id").agg(
-        wrote("load").alias("stored_plays"), wrote("backfill-1").alias("from_snapshots"), wrote("sync-1").alias("from_pages"))
-    opening = t.opening_balances.groupBy("listener_id").agg(F.sum("opening_plays").alias("opening_plays"))
-    out = current_counters(spark, wh).join(parts, "listener_id", "left").join(opening, "listener_id", "left")
-    names = ("stored_plays", "from_snapshots", "from_pages", "opening_plays")
-    return out.select("listener_id", *(F.coalesce(n, F.lit(0)).cast("long").alias(n) for n in names), "total_plays")
-
-
-RESUME_SYNC_SQL = f"""
-WITH {PLAYS_CTE},
-r AS (SELECT listener_id, 1 AS a, 0 AS b, 0 AS c, 0 AS d FROM plays
-      UNION ALL SELECT listener_id, 0, 1, 0, 0 FROM ({ingest_jobs.BACKFILL_SNAPSHOTS_SQL})
-      UNION ALL SELECT listener_id, 0, 0, 1, 0 FROM ({ingest_jobs.SYNC_HISTORY_SQL})
-      UNION ALL SELECT listener_id, 0, 0, 0, opening_plays FROM opening_balances)
-SELECT listener_id, sum(a) AS stored_plays, sum(b) AS from_snapshots, sum(c) AS from_pages, sum(d) AS opening_plays,
-       sum(a + b + c + d) AS total_plays
-FROM r GROUP BY 1
-"""

@@ -6,13 +6,14 @@ batch replayed after a failure writes the same result again:
 * new plays are those whose key is not in the history table yet; they are appended to it,
   stamped with the stream's run number and the batch id, so that scheduled runs and
   statistics see them;
-* the counters and the hourly, artist and summary counts are per-batch deltas (see
-  ``sources.deltas``), computed from the rows stamped with that batch id; every
-  ``FOLD_EVERY`` batches they are folded into one row per key;
+* where a play that the stream stored before has an earlier arrival in this batch, as happens when
+  files land out of order, the stored row is replaced (see ``replace_winners``), so the outcome
+  doesn't depend on the order or size of micro-batches;
+* the counters, the hourly, artist and summary counts and the last plays are kept tables (see
+  ``sources.kept``), brought forward by the rows stamped with that batch id;
 * the daily table is merged by overwriting the local dates a batch touched;
-* snapshot documents and reports of the listeners with new plays are rewritten, the
-  reports from the summed roll-up deltas of those listeners (see
-  ``summary.listener_rollups``) rather than from their plays.
+* snapshot documents and reports of the listeners with new plays are rewritten from the kept
+  tables, not from their plays.
 
 Late pages are never dropped: the history check is exact, not a watermark. The
 starting aggregates are computed from the stored history before the stream
@@ -24,6 +25,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,26 +35,35 @@ from pyspark.sql.streaming import StreamingQuery
 from listenlab.functions.times import DEFAULT_TZ
 from listenlab.operators import counts, ingest, recency, summary
 from listenlab.operators.common import credits, top_k
-from listenlab.sources import sinks
-from listenlab.sources.deltas import fold_deltas, read_deltas, write_delta
-from listenlab.sources.history import KEY, PLAY_COLUMNS, STORED_SCHEMA, distinct_plays
+from listenlab.sources import responses, sinks
+from listenlab.plans.outputs import write_outputs
+from listenlab.sources.history import HISTORY_COLUMNS, KEY, PLAY_COLUMNS, STORED_SCHEMA, distinct_plays
+from listenlab.sources.kept import FOLD_EVERY, KeptTable, sums
 from listenlab.sources.pages import distinct_pages, page_items
+from listenlab.sources.run_log import append_logged, plays_on, read_log
+from listenlab.tables import file_status
 
-BATCH_COL = "stream_batch"
 START = -1
 AGGREGATES = ("counters", "hours", "artists", "daily", "outputs")
-#: Micro-batches after which the deltas are folded.
-FOLD_EVERY = 48
-SNAPSHOT_SIZE = 200
 
 
-# Schemas of the tables of deltas, so that empty ones read back.
-DELTA_SCHEMAS = {
-    "counter_deltas": "listener_id bigint, streamed boolean, plays bigint",
-    "hour_deltas": "listener_id bigint, played_at_hour int, plays bigint",
-    "artist_deltas": "artist string, listener_id bigint, plays bigint",
-    "rollup_deltas": summary.ROLLUP_SCHEMA,
+def _above_zero(rows: DataFrame) -> DataFrame:
+    """Summed plays; a song or artist whose only play was replaced is gone."""
+    return sums(rows).where("plays != 0")
+
+
+def _artists(plays: DataFrame) -> DataFrame:
+    return credits(plays, "listener_id").groupBy("artist", "listener_id").agg(F.count(F.lit(1)).alias("plays"))
+
+
+#: Kept tables: the aggregate that each belongs to, its schema, how rows merge, and how plays give them.
+KEPT: dict[str, tuple[str, str, Callable, Callable]] = {
+    "hours": ("hours", "listener_id bigint, played_at_hour int, plays bigint", _above_zero, counts.plays_by_hour),
+    "artists": ("artists", "artist string, listener_id bigint, plays bigint", _above_zero, _artists),
+    "rollups": ("outputs", summary.ROLLUP_SCHEMA, _above_zero, summary.listener_rollups),
+    "recent": ("outputs", recency.RECENT_SCHEMA, recency.last_arrivals, recency.last_arrivals),
 }
+COUNTERS = "listener_id bigint, streamed boolean, plays bigint"
 DAILY_SCHEMA = "listener_id bigint, play_count bigint, unique_artists bigint, unique_songs bigint, date date"
 
 
@@ -75,6 +86,13 @@ class StreamTables:
     def plays(self) -> str:
         return self.history or self.path("play_history")
 
+    def kept(self, name: str) -> KeptTable:
+        """One of the KEPT tables, or the counters."""
+        if name == "counters":
+            return KeptTable(self.path(name), COUNTERS)
+        _, schema, merge, _ = KEPT[name]
+        return KeptTable(self.path(name), schema, merge)
+
     @property
     def checkpoint(self) -> str:
         return self.path("_checkpoint")
@@ -91,11 +109,6 @@ def stored_plays(spark: SparkSession, tables: StreamTables) -> DataFrame:
     return table if table is not None else spark.createDataFrame([], STORED_SCHEMA)
 
 
-def live_counts(spark: SparkSession, tables: StreamTables, name: str) -> DataFrame:
-    """Rows of one of ``DELTA_SCHEMAS`` whose plays add up to the current counts."""
-    return read_deltas(spark, tables.path(name), BATCH_COL, DELTA_SCHEMAS[name])
-
-
 def page_stream(spark: SparkSession, landing: str, schema, glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed page files as a stream, oldest files first."""
@@ -107,33 +120,56 @@ def page_stream(spark: SparkSession, landing: str, schema, glob: str | None = No
     return reader.parquet(landing)
 
 
-def _deltas(plays: DataFrame, aggregates: tuple[str, ...]) -> dict[str, DataFrame]:
-    """Counts of a set of distinct plays, but those of counters, by table name."""
-    out = {}
-    if "hours" in aggregates:
-        out["hour_deltas"] = counts.plays_by_hour(plays)
-    if "artists" in aggregates:
-        out["artist_deltas"] = credits(plays, "listener_id").groupBy("artist", "listener_id").agg(
-            F.count(F.lit(1)).alias("plays"))
-    if "outputs" in aggregates:
-        out["rollup_deltas"] = summary.listener_rollups(plays)
-    return out
-
-
 def start_tables(spark: SparkSession, balances: DataFrame | None, tables: StreamTables,
                  aggregates: tuple[str, ...] = AGGREGATES) -> None:
     """Write the starting aggregates of the stored history, before the stream starts."""
     plays = distinct_plays(stored_plays(spark, tables).select(*PLAY_COLUMNS))
-    start = _deltas(plays, aggregates)
+    for name, (part, _, _, figures) in KEPT.items():
+        if part in aggregates:
+            tables.kept(name).start(figures(plays), START)
     if "counters" in aggregates or "outputs" in aggregates:
-        start["counter_deltas"] = counts.total_plays(plays, balances).select(
-            "listener_id", F.lit(False).alias("streamed"), F.col("total_plays").alias("plays"))
-    for name, df in start.items():
-        write_delta(df, tables.path(name), BATCH_COL, START)
+        tables.kept("counters").start(counts.total_plays(plays, balances).select(
+            "listener_id", F.lit(False).alias("streamed"), F.col("total_plays").alias("plays")), START)
     if "daily" in aggregates:
         sinks.overwrite_partitions(counts.daily_stats(plays), tables.path("daily_stats"), ["date"])
 
 
+def _once(df: DataFrame, path: str) -> DataFrame:
+    """df as written by the first attempt that got through; later attempts read it."""
+    spark = df.sparkSession
+    if file_status(spark, os.path.join(path, "_SUCCESS")) is None:
+        df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def replace_winners(spark: SparkSession, landed: DataFrame, tables: StreamTables, batch_id: int) -> tuple[DataFrame, DataFrame] | None:
+    """Put earlier arrivals of this batch in the place of plays that the stream stored before.
+
+    Returns the rows replaced and those now stored, or None if there are none. Only the
+    dates of such plays are rewritten. Both steps are written aside first, so that a replayed
+    batch finds the same ones and finishes what a failed attempt began.
+    """
+    aside = tables.path(f"replaced/batch-{batch_id}")
+    log = read_log(spark, tables.plays).where(F.col("run") == tables.run).where(F.col("run_id").startswith(tables.stamp))
+    log = log.join(F.broadcast(landed.select("played_at_date").distinct()), "played_at_date", "left_semi")
+    found = log.agg(F.collect_set("played_at_date").alias("dates"), F.collect_set("run_id").alias("ids")).first()
+    if not found["dates"]:
+        return None
+    rest = [c for c in PLAY_COLUMNS if c not in KEY]
+    old = plays_on(spark, tables.plays, found["dates"], found["ids"]).select(*KEY, F.struct(*rest).alias("old"))
+    pairs = landed.select(*KEY, F.struct(*rest).alias("new")).join(old, KEY).where(
+        F.struct("new.batch_id", "new.item_pos") < F.struct("old.batch_id", "old.item_pos"))
+    pairs = _once(pairs, os.path.join(aside, "pairs"))
+    dates = [r[0] for r in pairs.select("new.played_at_date").distinct().collect()]
+    if not dates:
+        return None
+    stored = stored_plays(spark, tables).where(F.col("played_at_date").isin(dates)).join(pairs.select(*KEY, "new"), KEY, "left")
+    kept = [c if c in KEY or c not in PLAY_COLUMNS else F.coalesce(F.col(f"new.{c}"), F.col(c)).alias(c) for c in (*HISTORY_COLUMNS, sinks.RUN_COLUMN)]
+    rows = _once(stored.select(*kept), os.path.join(aside, "dates"))
+    sinks.overwrite_partitions(sinks.by_date(rows), tables.plays, ["played_at_date"])
+    return pairs.select(*KEY, "old.*").select(*PLAY_COLUMNS), pairs.select(*KEY, "new.*").select(*PLAY_COLUMNS)
+
+
 class IngestBatch:
     """The ``foreachBatch`` body of the ingest stream."""
 
@@ -150,50 +186,55 @@ class IngestBatch:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        if "broken" in batch.columns:
+            batch = batch.checkpoint(eager=True)
+            sinks.write_quarantine(responses.broken_files(batch), self.tables.path("broken_files"), str(batch_id))
+            batch = responses.pages_of(batch)
         rejects = page_items(distinct_pages(batch)).where(F.col("reason").isNotNull()).select(
             "listener_id", "batch_id", "item_pos", "played_at_text", "reason")
-        write_delta(rejects, self.tables.path("quarantine"), BATCH_COL, batch_id)
+        sinks.write_quarantine(rejects, self.tables.path("quarantine"), str(batch_id))
 
         # Both the stored dates to look at and the new plays come from these, parsed once.
         landed = ingest.dedup_plays(batch, self.listeners, self.default_tz).checkpoint(eager=True)
+        replaced = replace_winners(spark, landed, self.tables, batch_id)
         new = ingest.unseen(landed, stored_plays(spark, self.tables).select(*KEY, "played_at_date"))
         run_id = f"{self.tables.stamp}{batch_id}"
-        sinks.append_plays(new.select(*PLAY_COLUMNS), self.tables.plays, run_id)
-
-        mine = stored_plays(spark, self.tables).where(F.col(sinks.RUN_COLUMN) == run_id).select(*PLAY_COLUMNS)
-        deltas = _deltas(mine, self.aggregates)
+        append_logged(new.select(*PLAY_COLUMNS).checkpoint(eager=True), landed, self.tables.plays, run_id)
+
+        dates = [r[0] for r in read_log(spark, self.tables.plays).where(
+            (F.col("run") == self.tables.run) & (F.col("run_id") == run_id)).select("played_at_date").collect()]
+        mine = plays_on(spark, self.tables.plays, dates, [run_id]).select(*PLAY_COLUMNS).checkpoint(eager=True)
+        for name, (part, _, _, figures) in KEPT.items():
+            if part in self.aggregates:
+                self.tables.kept(name).write(self.change(spark, name, figures, mine, replaced), batch_id, self.fold_every)
         if "counters" in self.aggregates or "outputs" in self.aggregates:
-            deltas["counter_deltas"] = mine.groupBy("listener_id").agg(
-                F.lit(True).alias("streamed"), F.count(F.lit(1)).alias("plays"))
-        for name, df in deltas.items():
-            if batch_id and batch_id % self.fold_every == 0:
-                fold_deltas(spark, self.tables.path(name), BATCH_COL, DELTA_SCHEMAS[name], batch_id - 1)
-            write_delta(df, self.tables.path(name), BATCH_COL, batch_id)
+            gained = mine.groupBy("listener_id").agg(F.lit(True).alias("streamed"), F.count(F.lit(1)).alias("plays"))
+            self.tables.kept("counters").write(gained, batch_id, self.fold_every)
+        touched = mine if replaced is None else mine.unionByName(replaced[1])
         if "daily" in self.aggregates:
-            self.merge_daily(spark, mine)
+            self.merge_daily(spark, touched)
         if "outputs" in self.aggregates:
-            self.refresh_outputs(spark, mine)
-
-    def refresh_outputs(self, spark: SparkSession, mine: DataFrame) -> None:
-        """Rewrite the snapshot document and report of every listener with new plays.
-
-        Reports come from the summed roll-up deltas of those listeners, so their
-        plays are not re-read; snapshot documents take each listener's last arrivals.
-        """
-        ids = mine.select("listener_id").distinct().checkpoint(eager=True)
-        plays = distinct_plays(stored_plays(spark, self.tables).join(ids, "listener_id", "left_semi"),
-                               ["batch_id", "item_pos", "song_name", "artists", "album"])
-        totals = live_counters(spark, self.tables).join(ids, "listener_id", "left_semi")
-        sinks.write_snapshot_documents(recency.snapshot_documents(plays, totals, SNAPSHOT_SIZE),
-                                       self.tables.path("snapshots"))
-        rollups = live_counts(spark, self.tables, "rollup_deltas").join(ids, "listener_id", "left_semi")
-        rollups = rollups.groupBy("listener_id", "kind", *summary.ROLLUP_COLUMNS[1:]).agg(
-            F.sum("plays").alias("plays"))
-        people = self.listeners.join(ids, "listener_id", "left_semi") if self.listeners is not None else None
-        bal = self.balances.join(ids, "listener_id", "left_semi") if self.balances is not None else None
-        as_of = self.as_of or dt.date.today().isoformat()
-        stats = summary.summary_of_rollups(rollups, people, bal, as_of).join(ids, "listener_id", "left_semi")
-        sinks.write_reports(summary.listener_reports(stats), self.tables.path("reports"))
+            self.refresh_outputs(spark, touched)
+
+    def change(self, spark: SparkSession, name: str, figures: Callable[[DataFrame], DataFrame], mine: DataFrame,
+               replaced: tuple[DataFrame, DataFrame] | None) -> DataFrame:
+        """What this batch changes in a kept table: its new plays, and new for replaced ones."""
+        if replaced is None:
+            return figures(mine)
+        old, new = replaced
+        if name == "recent":  # a play may have moved back behind one that isn't kept
+            ids = new.select("listener_id").distinct()
+            moved = stored_plays(spark, self.tables).join(ids, "listener_id", "left_semi")
+            return figures(moved.select(*PLAY_COLUMNS).unionByName(mine))
+        return figures(mine.unionByName(new)).unionByName(figures(old).withColumn("plays", -F.col("plays")))
+
+    def refresh_outputs(self, spark: SparkSession, touched: DataFrame) -> None:
+        """Rewrite the snapshot document and report of every listener with new or replaced plays."""
+        ids = touched.select("listener_id").distinct().checkpoint(eager=True)
+        kept = lambda name: self.tables.kept(name).rows(spark, listeners=ids)
+        totals = kept("counters").groupBy("listener_id").agg(F.sum("plays").alias("total_plays"))
+        write_outputs(ids, totals, kept("recent"), kept("rollups"), self.listeners, self.balances,
+                      self.as_of or dt.date.today().isoformat(), self.tables.path("snapshots"), self.tables.path("reports"))
 
     def merge_daily(self, spark: SparkSession, mine: DataFrame) -> None:
         """Recompute the daily table for the local dates this batch touched."""
@@ -212,6 +253,8 @@ def start_ingest_stream(pages: DataFrame, listeners: DataFrame | None,
                         as_of: str | None = None) -> StreamingQuery:
     """Start the ingest stream with a durable checkpoint.
 
+    ``pages`` are landed pages, or response files as ``sources.responses`` streams them.
+
     ``available_now`` processes everything landed so far and stops; otherwise a
     micro-batch runs every ``interval``. ``aggregates`` names what to maintain
     besides the appended plays: counters, hours, artists, daily, and outputs
@@ -233,21 +276,18 @@ def appended_plays(spark: SparkSession, tables: StreamTables) -> DataFrame:
 
 def live_counters(spark: SparkSession, tables: StreamTables) -> DataFrame:
     """Lifetime counter per listener: starting plays and balances plus streamed new plays."""
-    return live_counts(spark, tables, "counter_deltas").groupBy("listener_id").agg(
+    return tables.kept("counters").rows(spark).groupBy("listener_id").agg(
         F.sum(F.when(F.col("streamed"), F.col("plays")).otherwise(0)).alias("new_plays"), F.sum("plays").alias("total_plays"))
 
 
 def live_hours(spark: SparkSession, tables: StreamTables) -> DataFrame:
     """Plays per listener and local hour, kept current by the stream."""
-    d = live_counts(spark, tables, "hour_deltas")
-    return d.groupBy("listener_id", "played_at_hour").agg(F.sum("plays").cast("long").alias("plays"))
+    return tables.kept("hours").rows(spark)
 
 
 def live_artist_chart(spark: SparkSession, tables: StreamTables, k: int = 100) -> DataFrame:
     """The population artist chart with distinct listeners, kept current by the stream."""
-    d = live_counts(spark, tables, "artist_deltas")
-    pairs = d.groupBy("artist", "listener_id").agg(F.sum("plays").alias("plays"))
-    chart = pairs.groupBy("artist").agg(F.sum("plays").cast("long").alias("plays"),
+    chart = tables.kept("artists").rows(spark).groupBy("artist").agg(F.sum("plays").cast("long").alias("plays"),
                                         F.count(F.lit(1)).alias("listeners"))
     return top_k(chart, [], [F.desc("plays"), F.asc("artist")], k).select("rank", "artist", "plays", "listeners")
 

@@ -4,6 +4,7 @@ per-group top-k is limited before the shuffle, and key lookups prune date partit
 import inspect
 
 import pytest
+from pyspark.sql import functions as F
 
 from listenlab.operators import ingest
 from listenlab.plans import approx, history
@@ -61,6 +62,25 @@ def test_stored_key_lookup_prunes_dates(spark, sf001, scratch):
     assert "dynamicpruning" in plan_of(df)
 
 
+def test_later_runs_read_only_logged_dates(spark, sf001, scratch):
+    """What a run added is found by its dates and stamp; outputs come from the kept figures of some buckets."""
+    t = Tables(spark, sf001)
+    wh = runs.Warehouse(scratch)
+    runs.load_history(t.play_history.where("played_at_date >= '2024-12-01'"), wh.history)
+    early = F.pmod("batch_id", F.lit(2)) == 0
+    runs.run_sync(spark, t.play_pages.where(early), None, t.listeners, None, wh, 1, "2024-12-14")
+    runs.run_sync(spark, t.play_pages.where(~early), None, t.listeners, None, wh, 2, "2024-12-14")
+    gained = runs.added_plays(spark, wh.history, 2, 2)
+    scan = next(line for line in plan_of(gained).split("\n") if "FileScan" in line)
+    assert "played_at_date" in scan.split("PartitionFilters:")[1].split("PushedFilters:")[0] and "run_id" in scan.split("PushedFilters:")[1]
+    kept = plan_of(wh.rollups.rows(spark, 2, gained.limit(1)))
+    assert "base-" in kept and "bucket" in kept.split("PartitionFilters:")[1] and "play_history" not in kept
+
+
+def test_pages_are_parsed_once(spark, sf001):
+    assert plan_of(ingest_jobs.new_plays(spark, sf001)).count("play_pages") == 0  # they were checkpointed
+
+
 def test_dedup_is_spread_by_play_key_when_listeners_are_not_broadcast(spark, sf001):
     old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

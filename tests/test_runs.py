@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from listenlab.operators import counts, ingest, summary
-from listenlab.plans import runs
+from listenlab.plans import runs, written
 from listenlab.plans.context import Tables
 from listenlab.sources.history import KEY, distinct_plays
 from listenlab.sources.snapshots import read_snapshot_files
@@ -170,7 +170,7 @@ def test_reports_one_file_per_listener(spark, tables, scratch):
 
 @pytest.mark.parametrize("stop_after", ["snapshots", "counters"])
 def test_a_run_stopped_at_any_step_carries_on(spark, sf001, stop_after):
-    assert_same(runs.resume_sync(spark, sf001, stop_after), duck(sf001), runs.RESUME_SYNC_SQL)
+    assert_same(written.resume_sync(spark, sf001, stop_after), duck(sf001), written.RESUME_SYNC_SQL)
 
 
 def data_files(path):

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from listenlab.operators import counts, ingest, rankings, recency, summary
 from listenlab.plans import runs, streams
 from listenlab.plans.context import Tables
-from listenlab.sources.deltas import read_deltas
 from listenlab.sources.history import PLAY_COLUMNS, distinct_plays
 from listenlab.streaming import ingest as live
 from tests.compare import spark_rows
@@ -100,6 +99,26 @@ def test_stream_equals_batch_across_restart(spark, tables, scratch):
             (x.album, x.artists, x.played_at, x.song_name) for x in want_doc.tracks]
 
 
+def test_files_in_reverse_order_give_the_same_history_and_figures(spark, tables, scratch):
+    """One file for each micro-batch, last fetched first, and the last batch replayed."""
+    paths = land(spark, tables.play_pages, os.path.join(scratch, "files"))
+    t = live.StreamTables(os.path.join(scratch, "stream"))
+    stored = tables.play_history.where("played_at_date >= '2024-11-01'")
+    runs.load_history(stored, t.plays)
+    live.start_tables(spark, tables.opening_balances, t)
+    body = live.IngestBatch(tables.listeners, t, balances=tables.opening_balances, as_of="2024-12-14")
+    for number, path in enumerate([*reversed(paths), paths[0]]):
+        body(spark.read.parquet(path), min(number, 2))
+    want = ingest.new_plays(tables.play_pages, stored, tables.listeners).checkpoint()
+    assert spark_rows(live.appended_plays(spark, t)) == spark_rows(want)
+    assert not spark.read.parquet(t.path("replaced/batch-2/pairs")).isEmpty()
+    union = distinct_plays(stored.select(*PLAY_COLUMNS).unionByName(want)).checkpoint()
+    assert spark_rows(live.live_artist_chart(spark, t, 10**6)) == spark_rows(rankings.population_top_artists(union, 10**6))
+    assert spark_rows(t.kept("rollups").rows(spark)) == spark_rows(summary.listener_rollups(union))
+    assert spark_rows(t.kept("recent").rows(spark)) == spark_rows(recency.last_arrivals(union))
+    assert spark_rows(live.live_daily_stats(spark, t)) == spark_rows(counts.daily_stats(union))
+
+
 def test_replayed_micro_batch_changes_nothing(spark, tables, scratch):
     t = live.StreamTables(scratch)
     runs.load_history(tables.play_history, t.plays)
@@ -133,8 +152,7 @@ def test_batch_run_after_the_stream_counts_its_plays_once(spark, tables, scratch
     assert streamed > 0 and last["appended"] == 0 and live.appended_plays(spark, t).count() == streamed
     history = distinct_plays(runs.read_history(spark, wh.history))
     assert spark_rows(runs.current_counters(spark, wh)) == spark_rows(counts.total_plays(history, None).select("listener_id", "total_plays"))
-    rollups = read_deltas(spark, wh.rollups, "run", summary.ROLLUP_SCHEMA).groupBy("listener_id", "kind", *summary.ROLLUP_COLUMNS[1:]).agg(
-        F.sum("plays").alias("plays"))
+    rollups = wh.rollups.rows(spark)
     want = summary.listener_rollups(history).select(*rollups.columns)
     assert spark_rows(rollups) == spark_rows(want)
 
