@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .batches import map_texts
+from .pages import ATTRIBUTES
 from .storage import stored
 
 #: Share of a host's score that its links pass on.
@@ -29,7 +30,7 @@ LIMIT = 0.5
 FAN = 100_000
 #: What doesn't count as links, and the attributes of a link.
 UNSEEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
-LINK = re.compile(r"""<a(?:rea)?[\s/]((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)""", re.I)
+LINK = re.compile(r"<a(?:rea)?[\s/](" + ATTRIBUTES + ")", re.I)
 TARGET = re.compile(r"""(?:\A|[\s"'/])href\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 ELSEWHERE = re.compile(r"\s*(?:https?:)?//([^/?#\\\s]+)", re.I)
 

@@ -210,7 +210,8 @@ def prove_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     altered = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
     rows = docs.select("doc_id", "lang", leaf(*first, F.col("text")).alias("digest"), F.when(altered, leaf(*first, lower)).alias("altered"))
-    manifest = Manifest(rows, "doc_id", "lang")
+    # The texts are read once; ranges are drawn from the digests.
+    manifest = Manifest(stored(rows, "digests"), "doc_id", "lang")
     proofs = prove(manifest.leaves, manifest.nodes, ["doc_id", "digest", "altered"])
     siblings = F.array_join(F.transform("proof", lambda step: F.concat(step["before"], step["after"])), "")
     found = proofs.withColumn("folded_root", fold(F.coalesce("altered", "digest"), F.col("proof")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
@@ -15,9 +16,12 @@ from pyspark.sql import functions as F
 from .batches import map_texts
 from .linear import sigmoid
 
-#: Comments, elements whose content is no text, and tags.
+#: What may stand in a tag after its name: a quoted value may hold `>`.
+ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
+#: Comments, elements whose content is no text, and tags. What is never closed ends with the page.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|textarea|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)([^>]*)>|<[!?][^>]*>",
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|textarea|svg)\b" + ATTRIBUTES + r"(?:>.*?(?:</\1\s*>|\Z)|\Z)"
+    r"|<(/?)([a-z][^\s/>]*)(" + ATTRIBUTES + r")(?:>|\Z)|<[!?][^>]*(?:>|\Z)",
     re.S | re.I,
 )
 NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -35,15 +39,47 @@ PATH_SLOTS, WORD_SLOTS = 128, 32
 WIDTH, HIDDEN = PATH_SLOTS + WORD_SLOTS + 3, 16
 #: Pages that the labeller is fitted on, and blocks of each that are read then, at most.
 SAMPLE_PAGES, SAMPLE_BLOCKS, EPOCHS = 400, 80, 12
-#: Pages labelled at once.
-TOGETHER = 64
+#: Blocks labelled at once, filled up to the longest page's number for each page; a longer page goes alone.
+TOGETHER = 1 << 14
+
+
+class Path:
+    """An open element's names (tag, classes, ids) and the elements around it, shared by all blocks inside."""
+
+    __slots__ = ("names", "around", "marks")
+
+    def __init__(self, names: tuple[str, ...], around: Path | None = None):
+        self.names, self.around, self.marks = names, around, None
+
+    def all_names(self) -> list[str]:
+        """From the outermost element inwards."""
+        found, at = [], self
+        while at:
+            found.append(at.names)
+            at = at.around
+        return [n for names in reversed(found) for n in names]
+
+    def slots(self) -> np.ndarray:
+        """1 in the slot of each hashed name of the path; worked out once for each element."""
+        chain, at = [], self
+        while at and at.marks is None:
+            chain.append(at)
+            at = at.around
+        marks = at.marks if at else np.zeros(PATH_SLOTS, np.uint8)
+        for at in reversed(chain):
+            slots = [crc32(part.encode("utf-8", "replace")) % PATH_SLOTS for name in at.names for part in (name, *re.split(r"[-_]", name))]
+            if not all(marks[s] for s in slots):
+                marks = marks.copy()
+                marks[slots] = 1
+            at.marks = marks
+        return marks
 
 
 @dataclass
 class Block:
-    """path: names of the open elements (tags, classes, ids); linked: characters inside links."""
+    """path: the open elements; linked: characters inside links."""
 
-    path: tuple[str, ...]
+    path: Path
     text: str
     linked: int = 0
 
@@ -51,14 +87,16 @@ class Block:
 def blocks(html: str) -> list[Block]:
     """The page's runs of text between block tags, in page order, with references decoded and white space joined."""
     found: list[Block] = []
-    stack: list[tuple[str, tuple[str, ...]]] = []
+    stack: list[tuple[str, Path]] = []
+    still_open: Counter[str] = Counter()
+    top = Path(())
     parts: list[str] = []
     linked = at = 0
 
     def close() -> None:
         nonlocal linked
         if text := " ".join(unescape("".join(parts)).split()):
-            found.append(Block(tuple(n for _, names in stack for n in names), text, linked))
+            found.append(Block(stack[-1][1] if stack else top, text, linked))
         parts.clear()
         linked = 0
 
@@ -80,8 +118,9 @@ def blocks(html: str) -> list[Block]:
         elif tag == "br":
             parts.append(" ")
         if m[2]:
-            for i in range(len(stack) - 1, -1, -1):
+            for i in range(len(stack) - 1, -1, -1) if still_open[tag] else ():
                 if stack[i][0] == tag:
+                    still_open.subtract(name for name, _ in stack[i:])
                     del stack[i:]
                     break
                 if tag in INLINE and stack[i][0] not in INLINE:
@@ -89,9 +128,10 @@ def blocks(html: str) -> list[Block]:
         elif tag not in EMPTY:
             if tag not in INLINE:  # what may stay open ends where its next sibling begins
                 while stack and (stack[-1][0] in INLINE or stack[-1][0] == "p" or stack[-1][0] == tag in ("li", "dd", "dt", "td", "tr", "option")):
-                    stack.pop()
+                    still_open[stack.pop()[0]] -= 1
             names = [w for n in NAMES.findall(m[4]) for w in "".join(n).lower().split()] if m[4] else []
-            stack.append((tag, (tag, *names)))
+            stack.append((tag, Path((tag, *names), stack[-1][1] if stack else None)))
+            still_open[tag] += 1
     add(html[at:])
     close()
     return found
@@ -100,12 +140,8 @@ def blocks(html: str) -> list[Block]:
 def vectors(page: list[Block]) -> np.ndarray:
     """One row for each block: its path's names and its words, hashed, and the three figures."""
     x = np.zeros((len(page), WIDTH), np.float32)
-    slots: dict[str, list[int]] = {}
     for row, block in zip(x, page):
-        for name in block.path:
-            if name not in slots:
-                slots[name] = [crc32(part.encode("utf-8", "replace")) % PATH_SLOTS for part in {name, *re.split(r"[-_]", name)}]
-            row[slots[name]] = 1
+        row[:PATH_SLOTS] = block.path.slots()
         words = block.text.split()
         for word in words:
             row[PATH_SLOTS + crc32(word.encode("utf-8", "replace")) % WORD_SLOTS] += 1 / len(words)
@@ -176,7 +212,7 @@ class Labeller:
 
 def is_main(block: Block) -> bool | None:
     """What the path says: aside names win over main ones; None without either."""
-    names = {part for name in block.path for part in (name, *re.split(r"[-_]", name))}
+    names = {part for name in block.path.all_names() for part in (name, *re.split(r"[-_]", name))}
     return False if names & set(ASIDE) else True if names & set(MAIN) else None
 
 
@@ -190,18 +226,20 @@ def varied(page: list[Block], rng: np.random.Generator) -> tuple[list[Block], li
         label = bool(is_main(block))
         while rng.random() < 0.08:
             kind = str(rng.choice(ASIDE))
-            around = block.path if rng.random() < 0.5 else ("html", "body")
+            around = block.path.all_names() if rng.random() < 0.5 else ("html", "body")
             inner = str(rng.choice(["p", "li", "div", "span", "h3"]))
             for _ in range(rng.integers(1, 5)):
                 source = others[rng.integers(len(others))] if rng.random() < 0.5 else page[rng.integers(len(page))]
-                found.append(Block((*around, *((kind,) if kind in ASIDE[:5] else ("div", kind)), inner), source.text, source.linked))
+                found.append(Block(Path((*around, *((kind,) if kind in ASIDE[:5] else ("div", kind)), inner)), source.text, source.linked))
                 labels.append(False)
-        path = tuple(main if n in MAIN else n for n in block.path)
+        path = tuple(main if n in MAIN else n for n in block.path.all_names())
         if main not in MAIN[:2]:
             path = tuple(x for n in path for x in (("div", n) if n == main else (n,)))
-        found.append(Block(path, block.text, block.linked))
+        found.append(Block(Path(path), block.text, block.linked))
         labels.append(label)
-    return found[:SAMPLE_BLOCKS], labels[:SAMPLE_BLOCKS]
+    # From anywhere in a long page, so that its end is seen as well.
+    start = rng.integers(max(1, len(found) - SAMPLE_BLOCKS + 1))
+    return found[start : start + SAMPLE_BLOCKS], labels[start : start + SAMPLE_BLOCKS]
 
 
 def fit_labeller(pages: list[str], seed: int = 0) -> Labeller:
@@ -232,7 +270,12 @@ def main_texts(pages: list[str], model: Labeller) -> list[str]:
     read = [blocks(p) for p in pages]
     found = [""] * len(pages)
     order = sorted((i for i, page in enumerate(read) if page), key=lambda i: len(read[i]))
-    for some in (order[i : i + TOGETHER] for i in range(0, len(order), TOGETHER)):
+    groups: list[list[int]] = []
+    for i in order:
+        if not groups or (len(groups[-1]) + 1) * len(read[i]) > TOGETHER:
+            groups.append([])
+        groups[-1].append(i)
+    for some in groups:
         scores = model.scores(*together([vectors(read[i]) for i in some]))
         for column, i in enumerate(some):
             found[i] = " ".join(b.text for b, score in zip(read[i], scores[:, column]) if score >= 0.5)
@@ -240,7 +283,8 @@ def main_texts(pages: list[str], model: Labeller) -> list[str]:
 
 
 def extract(pages: DataFrame, model: Labeller) -> DataFrame:
-    """page_id, url, text and n_chars of every page; null or blank pages have an empty text."""
+    """page_id, url, text and n_chars of every page; null or blank pages have an empty text and
+    repeated rows come out alike."""
 
     def work(texts: list[str]) -> Iterator[list]:
         found = main_texts(texts, model)

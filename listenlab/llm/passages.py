@@ -341,8 +341,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     Texts of which nothing is left become empty; all rows stay.
     """
-    found = without_repeats(docs, as_text=True)
-    return found.select(*(F.col("kept").alias("text") if c == "text" else F.col(c) for c in docs.columns))
+    # Other columns travel in one, as their names may be any.
+    rows = docs.select("doc_id", "text", F.struct(*(docs[c] for c in docs.columns if c != "text")).alias("row"))
+    found = without_repeats(rows, as_text=True)
+    return found.select(*(F.col("kept").alias("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def cut_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

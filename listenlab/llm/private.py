@@ -187,9 +187,10 @@ def redact(docs: DataFrame) -> DataFrame:
     rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), "text")
     found = personal_data(rows, keep=("row",))
     marks = F.array(*(F.lit(f"[{k.upper()}]") for k in KINDS))
-    # From the left: text up to each span that starts behind the last one, then its mark.
+    # From the left: text up to each span that starts behind the last one, then its mark. A span
+    # that starts inside the last one goes with it, to its own end.
     text = F.expr(
-        "aggregate(spans, struct('' as done, 0 as at), (s, x) -> if(x.start < s.at, s, struct("
+        "aggregate(spans, struct('' as done, 0 as at), (s, x) -> if(x.start < s.at, struct(s.done as done, greatest(s.at, x.end) as at), struct("
         "concat(s.done, substring(row.text, s.at + 1, x.start - s.at), element_at(marks, x.kind + 1)) as done, x.end as at)),"
         " s -> concat(s.done, substring(row.text, s.at + 1)))"
     )

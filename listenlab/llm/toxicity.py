@@ -45,23 +45,26 @@ class ToxicityModel:
 
     def score(self, texts: list[str]) -> np.ndarray:
         """Probability of label 1 for each text."""
-        # One separator more than the longest n-gram needs keeps n-grams inside their text.
+        # An n-gram may begin anywhere in its text and reach into the gap, but never into the next text.
         gap = "\0" * max(GRAMS)
         lowered = [t.lower() for t in texts]
-        ends = np.cumsum([len(t) + len(gap) for t in lowered])
+        sizes = np.array([len(t) for t in lowered], np.int64)
+        starts = np.cumsum(sizes + len(gap)) - sizes - len(gap)
         totals = np.full(len(texts), self.bias)
         keys = []
         for hashes in gram_hashes(code_points(gap.join([*lowered, ""]))):
             at = np.flatnonzero(self.weights[hashes])
-            keys.append(np.searchsorted(ends, at, "right") << BITS | hashes[at])
+            text = np.searchsorted(starts, at, "right") - 1
+            own = at - starts[text] < sizes[text]
+            keys.append(text[own] << BITS | hashes[at[own]])
         present = np.unique(np.concatenate(keys))
         totals += np.bincount(present >> BITS, self.weights[present & ((1 << BITS) - 1)], len(texts))
         return sigmoid(totals)
 
 
 def distinct_grams(text: str) -> np.ndarray:
-    gap = "\0" * max(GRAMS)
-    return np.unique(np.concatenate(gram_hashes(code_points(text.lower() + gap))))
+    lowered = text.lower()
+    return np.unique(np.concatenate([h[: len(lowered)] for h in gram_hashes(code_points(lowered + "\0" * max(GRAMS)))]))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = None, per_class: int = SAMPLE_PER_CLASS) -> ToxicityModel:
