@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from listenlab.operators import counts, ingest, rankings, reach, recency, sessions, streaks, summary
+from listenlab.operators import counts, ingest, rankings, reach, recency, sessions, spellings, streaks, summary
 from listenlab.operators.quality import history_duplicate_report as _dups
 from listenlab.plans.context import Tables
 from listenlab.sources.history import HISTORY_COLUMNS
@@ -412,6 +412,30 @@ FROM n GROUP BY listener_id, session
 """
 
 
+def artists_heard_together(spark: SparkSession, data_dir: str, gap: dt.timedelta = dt.timedelta(minutes=30), k: int = 10) -> DataFrame:
+    """For every artist, the ``k`` artists most often heard in the same listening session."""
+    return sessions.artists_heard_together(Tables(spark, data_dir).plays_of("played_at_utc", "artists"), gap, k)
+
+
+ARTISTS_HEARD_TOGETHER_SQL = f"""
+WITH {PLAYS_CTE},
+g AS (SELECT *, played_at_utc - lag(played_at_utc) OVER (PARTITION BY listener_id ORDER BY played_at_utc) AS pause FROM plays),
+n AS (SELECT *, count(*) FILTER (pause IS NULL OR pause >= INTERVAL 30 MINUTE)
+                  OVER (PARTITION BY listener_id ORDER BY played_at_utc) AS session FROM g),
+c AS (SELECT listener_id, session, unnest(artists) AS artist FROM n),
+heard AS (SELECT DISTINCT * FROM c WHERE artist IS NOT NULL),
+pairs AS (SELECT a.artist, b.artist AS other_artist, count(*) AS sessions
+          FROM heard a JOIN heard b USING (listener_id, session) WHERE a.artist <> b.artist GROUP BY 1, 2)
+SELECT artist, row_number() OVER (PARTITION BY artist ORDER BY sessions DESC, other_artist) AS rank, other_artist, sessions
+FROM pairs QUALIFY rank <= 10
+"""
+
+
+def merge_artist_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored spelling of an artist with the spelling, plays and listeners of the artist as a whole."""
+    return spellings.merge_artist_spellings(Tables(spark, data_dir).plays_of("artists"))
+
+
 def streak_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """All runs of consecutive active local dates of each listener."""
     return streaks.streak_runs(Tables(spark, data_dir).play_history)

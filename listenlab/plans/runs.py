@@ -41,9 +41,9 @@ from listenlab.sources.databases import database_rows
 from listenlab.sources.history import HISTORY_COLUMNS, PLAY_COLUMNS, STORED_SCHEMA, distinct_plays
 from listenlab.sources.kept import KeptTable
 from listenlab.sources.pages import distinct_pages, page_items
-from listenlab.sources.run_log import added_plays, append_logged, read_log
+from listenlab.sources.run_log import added_plays, append_new, read_log
 from listenlab.sources.snapshots import clean_snapshot_rows, parsed_docs
-from listenlab.tables import file_status
+from listenlab.tables import drop_own_folder, file_status
 
 
 @dataclass(frozen=True)
@@ -143,8 +143,7 @@ def run_backfill(spark: SparkSession, docs: DataFrame, listeners: DataFrame | No
     second run inserts nothing.
     """
     listed = ingest.snapshot_plays(docs, listeners, default_tz).checkpoint(eager=True)
-    new = ingest.unseen(listed, read_history(spark, wh.history)).select(*PLAY_COLUMNS).checkpoint(eager=True)
-    append_logged(new, listed, wh.history, f"backfill-{run}")
+    append_new(listed, wh.history, f"backfill-{run}")
     sinks.write_quarantine(snapshot_rejects(docs).withColumn("batch_or_path", F.col("batch_or_path").cast("string")),
                            os.path.join(wh.quarantine, "backfill"), str(run))
     return _logged(spark, wh, f"backfill-{run}")
@@ -215,10 +214,7 @@ def run_sync(spark: SparkSession, pages: DataFrame, docs: DataFrame | None, list
     backfilled = run_backfill(spark, docs, listeners, wh, run, default_tz) if docs is not None else 0
     if stop_after == "snapshots":
         return {"backfilled": backfilled}
-    # Both the stored dates to look at and the new plays come from these, parsed once.
-    landed = ingest.dedup_plays(pages, listeners, default_tz).checkpoint(eager=True)
-    new = ingest.unseen(landed, read_history(spark, wh.history)).select(*PLAY_COLUMNS).checkpoint(eager=True)
-    append_logged(new, landed, wh.history, f"sync-{run}")
+    append_new(ingest.dedup_plays(pages, listeners, default_tz).checkpoint(eager=True), wh.history, f"sync-{run}")
     sinks.write_quarantine(page_rejects(pages).withColumn("batch_or_path", F.col("batch_or_path").cast("string")),
                            os.path.join(wh.quarantine, "sync"), str(run))
     result = {"backfilled": backfilled, "appended": _logged(spark, wh, f"sync-{run}")}
@@ -295,9 +291,7 @@ def run_import(spark: SparkSession, databases: DataFrame, listeners: DataFrame |
     sync brings them into counters and reports.
     """
     rows = ingest.database_plays(databases, listeners, default_tz).checkpoint(eager=True)
-    stored = sinks.read_parquet_or_none(spark, wh.history, STORED_SCHEMA)
-    new = rows if stored is None else ingest.unseen(rows, stored).select(*PLAY_COLUMNS).checkpoint(eager=True)
-    append_logged(new, rows, wh.history, f"import-{run}")
+    append_new(rows, wh.history, f"import-{run}")
     bad = database_rows(databases).where(F.col("reason").isNotNull())
     sinks.write_quarantine(bad.select("listener_id", "id", "played_at_text", "reason"), os.path.join(wh.quarantine, "import"), str(run))
     mine = added_plays(spark, wh.history, run, run).where(F.col(sinks.RUN_COLUMN) == f"import-{run}")
@@ -317,13 +311,14 @@ def run_compact(spark: SparkSession, wh: Warehouse, run: int, target_bytes: int
 
     Only dates with too many files are rewritten; no row changes. Their rows are copied aside
     first: a compaction that stopped is finished by running its number again, and until then
-    no other run may write. Returns rows, files_before and files_after per date.
+    no other run may write. The copies go once they are back in place. Returns rows, files_before and files_after per date.
     """
     before = stored_dates(spark, wh.history).checkpoint(eager=True)
     now, step = before, 0
     while True:
         aside = os.path.join(wh.compaction, f"run-{run}-{step}")
-        if file_status(spark, os.path.join(aside, "_SUCCESS")) is None:
+        resumed = file_status(spark, os.path.join(aside, "_SUCCESS")) is not None
+        if not resumed:
             parts = F.greatest(F.lit(1), F.ceil(F.col("bytes") / target_bytes))
             crowded = now.withColumn("parts", parts).where("files > 1 and (parts = 1 or files >= 2 * parts)")
             if crowded.isEmpty():
@@ -332,7 +327,9 @@ def run_compact(spark: SparkSession, wh: Warehouse, run: int, target_bytes: int
                 F.broadcast(crowded.select(F.col("played_at_date").alias("date"), "parts")),
                 F.col("played_at_date").eqNullSafe(F.col("date"))).select("h.*", "parts")
             rows.write.mode("overwrite").parquet(aside)
-        _put_back(spark, aside, wh.history, target_bytes)
+        _put_back(spark, aside, wh.history)
+        if not resumed:
+            drop_own_folder(spark, aside)
         now, step = stored_dates(spark, wh.history).checkpoint(eager=True), step + 1
     for table in (wh.counters, wh.rollups, wh.recent):
         last = table.latest(spark)
@@ -344,7 +341,7 @@ def run_compact(spark: SparkSession, wh: Warehouse, run: int, target_bytes: int
         F.sum("rows").alias("rows"), F.sum("files").alias("files_before"), F.sum("files_after").alias("files_after"))
 
 
-def _put_back(spark: SparkSession, aside: str, history_path: str, target_bytes: int) -> None:
+def _put_back(spark: SparkSession, aside: str, history_path: str) -> None:
     """Replace the dates copied aside by the copies and whatever was stored since, in few files."""
     copies = spark.read.parquet(aside)
     dates = copies.groupBy(F.col("played_at_date").alias("date")).agg(F.max("parts").alias("parts"))

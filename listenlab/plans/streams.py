@@ -96,12 +96,12 @@ def stream_to_batch_handover(spark: SparkSession, data_dir: str, switch_at: str
 
 
 def dedup_play_stream(spark: SparkSession, data_dir: str, delay: str = "2 days") -> DataFrame:
-    """Page plays deduplicated by a watermarked stream (late plays dropped)."""
+    """The first arrival of every page play, by a watermarked stream (late plays dropped)."""
     t = Tables(spark, data_dir)
     root = work_folder(spark, "dedup_play_stream")
     out = os.path.join(root, "plays")
     dedup.run_dedup_stream(landed_pages(spark, data_dir), t.listeners, out, os.path.join(root, "_checkpoint"), delay)
-    return spark.read.parquet(out)
+    return dedup.deduped_plays(spark, out)
 
 
 # The live results equal the batch results over the stored plays plus the new page plays.

@@ -10,14 +10,14 @@ files doesn't grow with the runs.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listenlab.sources import sinks
-from listenlab.tables import file_status
+from listenlab.tables import child_names
 
 BUCKETS = 64
 #: Changes are folded when the base is this many runs old; a slot is free again by then.
@@ -46,22 +46,23 @@ class KeptTable:
     def _changes(self, spark: SparkSession) -> DataFrame | None:
         return sinks.read_parquet_or_none(spark, os.path.join(self.path, "changes"), f"{self.schema}, number bigint, slot int")
 
-    def _base(self, spark: SparkSession, upto: int | None) -> tuple[int | None, DataFrame | None]:
-        """The newest whole base up to a run, with the last run that it holds."""
-        found: tuple[int | None, DataFrame | None] = (None, None)
-        for side in (0, 1):
-            folder = os.path.join(self.path, f"base-{side}")
-            if file_status(spark, os.path.join(folder, "_SUCCESS")) is None:
-                continue
-            table = sinks.read_parquet_or_none(spark, folder, f"{self.schema}, number bigint, bucket int")
-            first = table and table.select("number").first()
-            if first and (upto is None or first[0] <= upto) and (found[0] is None or first[0] > found[0]):
-                found = first[0], table
+    def _bases(self, spark: SparkSession) -> dict[int, str]:
+        """The folders of whole bases by the last run that each holds."""
+        found = {}
+        for folder in (os.path.join(self.path, f"base-{side}") for side in (0, 1)):
+            names = child_names(spark, folder)
+            buckets = sorted(name for name in names if name.startswith("bucket="))
+            if "_SUCCESS" in names and buckets:
+                found[self._buckets(spark, folder, buckets[:1]).select("number").first()[0]] = folder
         return found
 
+    def _buckets(self, spark: SparkSession, folder: str, names: Iterable[str]) -> DataFrame:
+        return sinks.read_partitions(spark, folder, f"{self.schema}, number bigint, bucket int", names)
+
     def latest(self, spark: SparkSession, before: int | None = None) -> int | None:
         """The last run, before a given one, that the table holds."""
-        changes, (last, _) = self._changes(spark), self._base(spark, None if before is None else before - 1)
+        changes = self._changes(spark)
+        last = max((n for n in self._bases(spark) if before is None or n < before), default=None)
         if changes is not None:
             changes = changes if before is None else changes.where(F.col("number") < before)
             last = max((n for n in (last, changes.agg(F.max("number")).first()[0]) if n is not None), default=None)
@@ -70,24 +71,21 @@ class KeptTable:
     def start(self, rows: DataFrame, number: int) -> None:
         """Write a base that holds everything up to run ``number``."""
         out = rows.withColumn("number", F.lit(number).cast("bigint")).withColumn("bucket", bucket())
-        newest, _ = self._base(rows.sparkSession, None)
-        side = 0
-        if newest is not None:  # beside the newest one, which readers have until this one is whole
-            at = sinks.read_parquet_or_none(rows.sparkSession, os.path.join(self.path, "base-0"), f"{self.schema}, number bigint, bucket int")
-            first = at and at.select("number").first()
-            side = 1 if first and first[0] == newest else 0
+        bases = self._bases(rows.sparkSession)
+        # Beside the newest one, which readers have until this one is whole.
+        side = 1 if bases and bases[max(bases)].endswith("base-0") else 0
         out.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(os.path.join(self.path, f"base-{side}"))
 
     def fold(self, spark: SparkSession, through: int) -> None:
         """Take the changes up to run ``through`` into a new base; all those runs must have ended."""
-        last, _ = self._base(spark, None)
+        last = max(self._bases(spark), default=None)
         if last is None or last < through:
             self.start(self.rows(spark, through), through)
 
     def write(self, change: DataFrame, number: int, fold_every: int = FOLD_EVERY) -> None:
         """Write, or replace, the change of one run."""
         spark = change.sparkSession
-        last, _ = self._base(spark, None)
+        last = max(self._bases(spark), default=None)
         if number - (-1 if last is None else last) > fold_every and self.latest(spark, number) is not None:
             self.fold(spark, number - 1)
         out = change.withColumn("number", F.lit(number).cast("bigint")).withColumn("slot", F.lit(number % SLOTS))
@@ -98,12 +96,13 @@ class KeptTable:
 
         Of the base, only the buckets of those listeners are read.
         """
-        last, base = self._base(spark, upto)
+        bases = {n: folder for n, folder in self._bases(spark).items() if upto is None or n <= upto}
+        last = max(bases, default=None)
         parts = []
-        if base is not None:
-            if listeners is not None:
-                base = base.where(F.col("bucket").isin([r[0] for r in listeners.select(bucket()).distinct().collect()]))
-            parts.append(base.drop("number", "bucket"))
+        if last is not None:
+            wanted = range(BUCKETS) if listeners is None else [r[0] for r in listeners.select(bucket()).distinct().collect()]
+            base = self._buckets(spark, bases[last], (f"bucket={b}" for b in wanted))
+            parts.append(base.where(F.col("bucket").isin(list(wanted))).drop("number", "bucket"))
         changes = self._changes(spark)
         if changes is not None:
             wanted = F.lit(True) if last is None else F.col("number") > last

@@ -7,11 +7,14 @@ same folders instead of adding copies.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from listenlab.tables import child_names
 
 #: Conditions of a missing path, and of a folder without any data file.
 NOTHING_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
@@ -34,6 +37,17 @@ def read_parquet_or_none(spark: SparkSession, path: str, schema: StructType | st
         return None
 
 
+def read_partitions(spark: SparkSession, path: str, schema: StructType | str, names: Iterable[str]) -> DataFrame:
+    """Some partition folders of the Parquet table at ``path``, by name; those missing have no rows.
+
+    The others aren't even listed, which takes a while where there are thousands.
+    """
+    there = sorted(child_names(spark, path) & set(names))
+    if not there:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*(f"{path}/{name}" for name in there))
+
+
 RUN_COLUMN = "run_id"
 
 

@@ -40,8 +40,8 @@ from listenlab.plans.outputs import write_outputs
 from listenlab.sources.history import HISTORY_COLUMNS, KEY, PLAY_COLUMNS, STORED_SCHEMA, distinct_plays
 from listenlab.sources.kept import FOLD_EVERY, KeptTable, sums
 from listenlab.sources.pages import distinct_pages, page_items
-from listenlab.sources.run_log import append_logged, plays_on, read_log
-from listenlab.tables import file_status
+from listenlab.sources.run_log import append_new, plays_on, read_log, stored_on
+from listenlab.tables import drop_own_folder, file_status
 
 START = -1
 AGGREGATES = ("counters", "hours", "artists", "daily", "outputs")
@@ -142,6 +142,11 @@ def _once(df: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def _aside(tables: StreamTables, batch_id: int) -> str:
+    """Where a batch keeps the plays that it replaces."""
+    return tables.path(f"replaced/batch-{batch_id}")
+
+
 def replace_winners(spark: SparkSession, landed: DataFrame, tables: StreamTables, batch_id: int) -> tuple[DataFrame, DataFrame] | None:
     """Put earlier arrivals of this batch in the place of plays that the stream stored before.
 
@@ -149,7 +154,7 @@ def replace_winners(spark: SparkSession, landed: DataFrame, tables: StreamTables
     dates of such plays are rewritten. Both steps are written aside first, so that a replayed
     batch finds the same ones and finishes what a failed attempt began.
     """
-    aside = tables.path(f"replaced/batch-{batch_id}")
+    aside = _aside(tables, batch_id)
     log = read_log(spark, tables.plays).where(F.col("run") == tables.run).where(F.col("run_id").startswith(tables.stamp))
     log = log.join(F.broadcast(landed.select("played_at_date").distinct()), "played_at_date", "left_semi")
     found = log.agg(F.collect_set("played_at_date").alias("dates"), F.collect_set("run_id").alias("ids")).first()
@@ -163,7 +168,7 @@ def replace_winners(spark: SparkSession, landed: DataFrame, tables: StreamTables
     dates = [r[0] for r in pairs.select("new.played_at_date").distinct().collect()]
     if not dates:
         return None
-    stored = stored_plays(spark, tables).where(F.col("played_at_date").isin(dates)).join(pairs.select(*KEY, "new"), KEY, "left")
+    stored = stored_on(spark, tables.plays, dates).join(pairs.select(*KEY, "new"), KEY, "left")
     kept = [c if c in KEY or c not in PLAY_COLUMNS else F.coalesce(F.col(f"new.{c}"), F.col(c)).alias(c) for c in (*HISTORY_COLUMNS, sinks.RUN_COLUMN)]
     rows = _once(stored.select(*kept), os.path.join(aside, "dates"))
     sinks.overwrite_partitions(sinks.by_date(rows), tables.plays, ["played_at_date"])
@@ -183,9 +188,15 @@ class IngestBatch:
         self.balances = balances
         self.as_of = as_of
         self.fold_every = fold_every
+        self.asides: set[int] = set()
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        for ended in self.asides - {batch_id}:
+            drop_own_folder(spark, _aside(self.tables, ended))
+        self.asides &= {batch_id}
+        if file_status(spark, _aside(self.tables, batch_id)) is None:
+            self.asides.add(batch_id)
         if "broken" in batch.columns:
             batch = batch.checkpoint(eager=True)
             sinks.write_quarantine(responses.broken_files(batch), self.tables.path("broken_files"), str(batch_id))
@@ -194,12 +205,10 @@ class IngestBatch:
             "listener_id", "batch_id", "item_pos", "played_at_text", "reason")
         sinks.write_quarantine(rejects, self.tables.path("quarantine"), str(batch_id))
 
-        # Both the stored dates to look at and the new plays come from these, parsed once.
         landed = ingest.dedup_plays(batch, self.listeners, self.default_tz).checkpoint(eager=True)
         replaced = replace_winners(spark, landed, self.tables, batch_id)
-        new = ingest.unseen(landed, stored_plays(spark, self.tables).select(*KEY, "played_at_date"))
         run_id = f"{self.tables.stamp}{batch_id}"
-        append_logged(new.select(*PLAY_COLUMNS).checkpoint(eager=True), landed, self.tables.plays, run_id)
+        append_new(landed, self.tables.plays, run_id)
 
         dates = [r[0] for r in read_log(spark, self.tables.plays).where(
             (F.col("run") == self.tables.run) & (F.col("run_id") == run_id)).select("played_at_date").collect()]
@@ -238,9 +247,8 @@ class IngestBatch:
 
     def merge_daily(self, spark: SparkSession, mine: DataFrame) -> None:
         """Recompute the daily table for the local dates this batch touched."""
-        dates = F.broadcast(mine.select("played_at_date").distinct())
-        touched = stored_plays(spark, self.tables).join(dates, "played_at_date", "left_semi")
-        plays = distinct_plays(touched.select(*PLAY_COLUMNS))
+        dates = [r[0] for r in mine.select("played_at_date").distinct().collect()]
+        plays = distinct_plays(stored_on(spark, self.tables.plays, dates).select(*PLAY_COLUMNS))
         daily = counts.daily_stats(plays).checkpoint(eager=True)
         if daily.limit(1).count():
             sinks.overwrite_partitions(daily, self.tables.path("daily_stats"), ["date"])

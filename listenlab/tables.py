@@ -16,6 +16,19 @@ def file_status(spark: SparkSession, path: str):
     return system.getFileStatus(at) if system.exists(at) else None
 
 
+def child_names(spark: SparkSession, path: str) -> set[str]:
+    """Names of what lies directly in a folder; none if it isn't there."""
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return {status.getPath().getName() for status in system.listStatus(at)} if system.exists(at) else set()
+
+
+def drop_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling run made itself and needs no more."""
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(at, True)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether the path is a folder, in any storage that Spark reads."""
     status = file_status(spark, path)

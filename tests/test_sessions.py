@@ -39,6 +39,20 @@ def test_sessions_match_a_plain_loop(spark):
         sessions.listening_sessions(plays, dt.timedelta(0))
 
 
+def test_artists_of_long_sessions_are_paired_tile_by_tile(spark):
+    rng = random.Random(3)
+    heard = {(n % 3, n % 5, rng.choice("abcdefghijkl")) for n in range(120)}
+    want = {}
+    for a in heard:
+        for b in heard:
+            if a[:2] == b[:2] and a[2] != b[2]:
+                want[a[2], b[2]] = want.get((a[2], b[2]), 0) + 1
+    rows = spark.createDataFrame(sorted(heard), "listener_id bigint, session bigint, artist string")
+    for tile in (2, 256):
+        got = sessions.shared_sessions(rows, tile).collect()
+        assert len(got) == len(want) and {(r.artist, r.other_artist): r.sessions for r in got} == want
+
+
 def test_moving_the_history_keeps_or_reports_every_play(spark, sf001, scratch):
     history = Tables(spark, sf001).play_history
     runs.load_history(history, f"{scratch}/old")

@@ -112,6 +112,7 @@ def test_files_in_reverse_order_give_the_same_history_and_figures(spark, tables,
     want = ingest.new_plays(tables.play_pages, stored, tables.listeners).checkpoint()
     assert spark_rows(live.appended_plays(spark, t)) == spark_rows(want)
     assert not spark.read.parquet(t.path("replaced/batch-2/pairs")).isEmpty()
+    assert os.listdir(t.path("replaced")) == ["batch-2"]
     union = distinct_plays(stored.select(*PLAY_COLUMNS).unionByName(want)).checkpoint()
     assert spark_rows(live.live_artist_chart(spark, t, 10**6)) == spark_rows(rankings.population_top_artists(union, 10**6))
     assert spark_rows(t.kept("rollups").rows(spark)) == spark_rows(summary.listener_rollups(union))
@@ -175,7 +176,7 @@ def test_watermarked_dedup_keeps_one_per_key(spark, sf001):
 def test_overlapping_polls_late_play_kept_by_ingest_dropped_by_watermark(spark, tables, scratch):
     import datetime as dt
 
-    from listenlab.streaming.dedup import run_dedup_stream
+    from listenlab.streaming.dedup import deduped_plays, run_dedup_stream
     from tests import fixtures as fx
 
     fetched = dt.datetime(2024, 10, 28, 10, 0, tzinfo=fx.UTC)
@@ -206,15 +207,36 @@ def test_overlapping_polls_late_play_kept_by_ingest_dropped_by_watermark(spark,
     link_into(stream_landing, files[:1])
     pages = live.page_stream(spark, stream_landing, first.schema, max_files_per_trigger=1)
     run_dedup_stream(pages, people, out, os.path.join(scratch, "dedup_cp"), "2 days")
-    assert spark.read.parquet(out).count() == 6
+    assert deduped_plays(spark, out).count() == 6
     link_into(stream_landing, files[1:])
     pages = live.page_stream(spark, stream_landing, first.schema, max_files_per_trigger=1)
     run_dedup_stream(pages, people, out, os.path.join(scratch, "dedup_cp"), "2 days")
-    kept = spark.read.parquet(out)
+    kept = deduped_plays(spark, out)
     assert kept.count() == 7
     assert kept.where("song_name = 'Old'").count() == 0
 
 
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0)])
+def test_watermarked_dedup_keeps_first_arrivals_in_any_file_order(spark, scratch, order):
+    """Three made-up polls that repeat each other's plays, one file per micro-batch."""
+    import datetime as dt
+
+    from listenlab.streaming.dedup import deduped_plays, run_dedup_stream
+    from tests import fixtures as fx
+
+    fetched = dt.datetime(2024, 7, 3, 10, 0, tzinfo=fx.UTC)
+    plays = [fx.item(f"2024-07-03T0{h}:00:00Z", f"Song {h}", ["A"], "One") for h in range(5)]
+    polls = [fx.pages(spark, [(1, n, fetched, list(reversed(plays[n : n + 3])))]) for n in range(3)]
+    landing = os.path.join(scratch, "landing")
+    for n in order:
+        polls[n].coalesce(1).write.parquet(os.path.join(scratch, f"poll-{n}"))
+        link_into(landing, [os.path.join(scratch, f"poll-{n}")])
+        pages = live.page_stream(spark, landing, polls[0].schema)
+        run_dedup_stream(pages, fx.listeners(spark), os.path.join(scratch, "out"), os.path.join(scratch, "checkpoint"))
+    got = deduped_plays(spark, os.path.join(scratch, "out")).select("song_name", "batch_id", "item_pos").collect()
+    assert sorted(map(tuple, got)) == [("Song 0", 0, 2), ("Song 1", 0, 1), ("Song 2", 0, 0), ("Song 3", 1, 0), ("Song 4", 2, 0)]
+
+
 def test_streams_read_table_folders_by_uri(spark, sf001, scratch):
     """Landed pages are found wherever Spark can read them."""
     for name in ("play_pages", "play_history", "listeners", "opening_balances"):
