@@ -94,6 +94,13 @@ def joined_bytes(texts: list[str]) -> tuple[bytes, np.ndarray]:
     return b"".join(encoded), np.cumsum([len(e) for e in encoded], dtype=np.int64)
 
 
+def string_hashes(text: bytes, begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both halves of the 128-bit hash of each string."""
+    digests = b"".join(xxhash.xxh3_128_digest(text[a:b]) for a, b in zip(begins.tolist(), ends.tolist()))
+    halves = np.frombuffer(digests, ">u8").astype(np.uint64).reshape(-1, 2)
+    return halves[:, 0], halves[:, 1]
+
+
 def keyed(docs: DataFrame, *more: Column) -> DataFrame:
     """id (doc_id, null before all others), twin (tells apart rows that share it), text and more."""
     text = F.coalesce("text", F.lit(""))
@@ -131,7 +138,8 @@ def segments(rows: DataFrame, hot: np.ndarray) -> DataFrame:
     """anchor, segment (hash of its text), id, at and removed of the segments of all texts.
 
     Of equal segments within one piece of the texts only the first can matter to others: the
-    rest is marked removed at once. Under hot anchors each string is a segment of its own.
+    rest is marked removed at once. Under hot anchors each string is a segment of its own,
+    and both halves of its hash must be equal.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,8 +158,8 @@ def segments(rows: DataFrame, hot: np.ndarray) -> DataFrame:
                 first, last, place, anchor = (np.repeat(x, counts) for x in (first, last, place, anchor))
                 first = first + within
                 last = np.where(single, first, last)
-                text = np.fromiter((xxhash.xxh3_64_intdigest(joined[a:b]) for a, b in zip(first.tolist(), (last + LENGTH).tolist())), np.uint64, len(first))
-                anchor = np.where(single, text, anchor)
+                text, other_half = string_hashes(joined, first, last + LENGTH)
+                anchor = np.where(single, other_half, anchor)
                 of = np.searchsorted(ends, first, "right")
                 order = np.lexsort((first, text, anchor))
                 row = low + of
@@ -241,8 +249,8 @@ def repeats_within(rows: pa.Table) -> pa.RecordBatch:
 def compare_segments(rows: DataFrame, open_segments: DataFrame) -> DataFrame:
     """Read the text of the open segments and find their strings that occur earlier.
 
-    Crowded segments are split into single strings, which their hashes stand for (bytes is
-    null then); of those only the last one seen is held.
+    Crowded segments are split into single strings, which the 128 bits of their hashes stand for
+    (anchor and half; bytes is null then); of those only the last one seen is held.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -254,20 +262,21 @@ def compare_segments(rows: DataFrame, open_segments: DataFrame) -> DataFrame:
                 start, more = at >> START_SHIFT, (at >> MORE_SHIFT) & SEVEN
                 counts = more[crowded] + 1
                 single = np.repeat(start[crowded] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-                hashes = np.fromiter((xxhash.xxh3_64_intdigest(text[a : a + LENGTH]) for a in (single & 0xFFFFFFFF).tolist()), np.uint64, len(single))
+                half, hashes = string_hashes(text, single & 0xFFFFFFFF, (single & 0xFFFFFFFF) + LENGTH)
                 begins = (start & 0xFFFFFFFF)[~crowded]
                 parts = [text[a:b] for a, b in zip(begins.tolist(), (begins + more[~crowded] + LENGTH).tolist())]
                 anchors = np.concatenate([anchor[~crowded], hashes.view(np.int64)])
+                halves = np.concatenate([np.zeros(len(parts), np.int64), half.view(np.int64)])
                 places = np.concatenate([at[~crowded], single << START_SHIFT])
-                yield pa.RecordBatch.from_arrays([pa.array(anchors), pa.array(np.full(len(places), batch.column(0)[i].as_py())), pa.array(places), pa.array(parts + [None] * len(single), pa.binary())], names=["anchor", "id", "at", "bytes"])
+                yield pa.RecordBatch.from_arrays([pa.array(anchors), pa.array(np.full(len(places), batch.column(0)[i].as_py())), pa.array(places), pa.array(halves), pa.array(parts + [None] * len(single), pa.binary())], names=["anchor", "id", "at", "half", "bytes"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size, last = [], 0, None
         for batch in batches:
             single = batch.filter(batch["bytes"].is_null())
             if single.num_rows:  # sorted: the first of equal strings stays
-                strings = single["anchor"].to_numpy()
-                again = np.append(strings[0] == last, strings[1:] == strings[:-1])
+                strings = np.stack([single["anchor"].to_numpy(), single["half"].to_numpy()], axis=1)
+                again = np.append(last is not None and (strings[0] == last).all(), (strings[1:] == strings[:-1]).all(axis=1))
                 last = strings[-1]
                 yield single.select(["id", "at"]).filter(pa.array(again))
             batch = batch.filter(batch["bytes"].is_valid())
@@ -287,8 +296,8 @@ def compare_segments(rows: DataFrame, open_segments: DataFrame) -> DataFrame:
             yield repeats_within(pa.Table.from_batches(held))
 
     wanted = open_segments.groupBy("id", F.shiftright("at", TWIN_SHIFT).alias("twin")).agg(F.collect_list(F.struct("anchor", "at", "crowded")).alias("segments"))
-    texts = rows.join(wanted, ["id", "twin"]).select("id", "text", "segments").mapInArrow(cut, "anchor long, id long, at long, bytes binary")
-    return texts.repartition("anchor").sortWithinPartitions("anchor", "id", "at").mapInArrow(compare, "id long, at long")
+    texts = rows.join(wanted, ["id", "twin"]).select("id", "text", "segments").mapInArrow(cut, "anchor long, id long, at long, half long, bytes binary")
+    return texts.repartition("anchor").sortWithinPartitions("anchor", "half", "id", "at").mapInArrow(compare, "id long, at long")
 
 
 def without_repeats(docs: DataFrame, as_text: bool = False) -> DataFrame:
