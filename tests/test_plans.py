@@ -67,7 +67,7 @@ def test_later_runs_read_only_logged_dates(spark, sf001, scratch):
     t = Tables(spark, sf001)
     wh = runs.Warehouse(scratch)
     runs.load_history(t.play_history.where("played_at_date >= '2024-12-01'"), wh.history)
-    early = F.pmod("batch_id", F.lit(2)) == 0
+    early = F.col("fetched_at") < "2024-12-08"
     runs.run_sync(spark, t.play_pages.where(early), None, t.listeners, None, wh, 1, "2024-12-14")
     runs.run_sync(spark, t.play_pages.where(~early), None, t.listeners, None, wh, 2, "2024-12-14")
     gained = runs.added_plays(spark, wh.history, 2, 2)
