@@ -73,8 +73,9 @@ def test_later_runs_read_only_logged_dates(spark, sf001, scratch):
     gained = runs.added_plays(spark, wh.history, 2, 2)
     scan = next(line for line in plan_of(gained).split("\n") if "FileScan" in line)
     assert "played_at_date" in scan.split("PartitionFilters:")[1].split("PushedFilters:")[0] and "run_id" in scan.split("PushedFilters:")[1]
-    kept = plan_of(wh.rollups.rows(spark, 2, gained.limit(1)))
-    assert "base-" in kept and "bucket" in kept.split("PartitionFilters:")[1] and "play_history" not in kept
+    ids = t.play_history.where("played_at_date >= '2024-12-01'").select("listener_id").limit(1).checkpoint()
+    files = wh.rollups.rows(spark, 2, ids).inputFiles()
+    assert len({f.rsplit("/", 1)[0] for f in files if "/base-" in f}) == 1 and not any("play_history" in f for f in files)
 
 
 def test_pages_are_parsed_once(spark, sf001):
