@@ -100,6 +100,8 @@ def near_fingerprints(prints: DataFrame, queries: DataFrame) -> DataFrame:
     Both tables have a column fingerprint. Near ones agree in a block but for one bit at most:
     each is filed under its blocks, and a query asks for its own blocks and for those with one
     bit flipped, so that an equality join finds them all. A pair counts in its first such block.
+    Both sides of the join are shuffled: a query has 134 keys, too many to broadcast even where
+    the queries themselves are few.
     """
     halves = [F.conv(F.substring("fingerprint", at, BITS // 8), 16, -10).cast("bigint").alias(half) for at, half in ((1, "high"), (BITS // 8 + 1, "low"))]
     places = [(half, start, width) for half in ("high", "low") for start, width in BLOCKS]
@@ -112,7 +114,7 @@ def near_fingerprints(prints: DataFrame, queries: DataFrame) -> DataFrame:
     differing = {half: F.col(half).bitwiseXOR(F.col(f"other_{half}")) for half in ("high", "low")}
     alike = [F.bit_count(block(differing[half], start, width)) <= 1 for half, start, width in places]
     first = F.coalesce(*(F.when(same, i) for i, same in enumerate(alike)))
-    near = asked.join(table, "key").where((F.bit_count(differing["high"]) + F.bit_count(differing["low"]) <= RADIUS) & (first == F.shiftright("key", 32)))
+    near = asked.hint("merge").join(table, "key").where((F.bit_count(differing["high"]) + F.bit_count(differing["low"]) <= RADIUS) & (first == F.shiftright("key", 32)))
     return near.groupBy("fingerprint").agg(F.sum("n").alias("n_near"))
 
 
@@ -120,5 +122,7 @@ def fingerprint_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fingerprints of all documents and their edited forms; n_near counts the documents near
     those whose doc_id is divisible by 50."""
     found = stored(edited_fingerprints(spark.read.parquet(f"{sf_dir}/documents.parquet")), "prints")
-    near = near_fingerprints(found, found.where("doc_id % 50 = 0")).withColumnRenamed("fingerprint", "near")
-    return found.join(near, (found.fingerprint == near.near) & (found.doc_id % 50 == 0), "left").drop("near")
+    asked = F.coalesce(F.col("doc_id") % 50 == 0, F.lit(False))
+    near = near_fingerprints(found, found.where(asked))
+    others = found.where(~asked).withColumn("n_near", F.lit(None).cast("bigint"))
+    return found.where(asked).join(near, "fingerprint", "left").select(*found.columns, "n_near").unionByName(others)

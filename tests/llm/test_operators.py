@@ -190,6 +190,13 @@ def test_classifiers_tell_held_out_texts_apart(spark):
     assert quality.filter_good(docs, model).columns == docs.columns
 
 
+def test_search_for_near_fingerprints_broadcasts_no_keys(spark):
+    table = spark.createDataFrame([(prints.fingerprint(f"word {i}").hex(),) for i in range(50)], "fingerprint string")
+    found = prints.near_fingerprints(table, table)
+    assert len(found.collect()) == 50
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_edited_texts_and_near_fingerprints(spark):
     docs = [(i, words(random.Random(i % 40), 50)) for i in range(60)] + [(99, None), (98, "x")]
     found = {r.doc_id: r for r in prints.edited_fingerprints(frame(spark, docs)).collect()}
