@@ -78,6 +78,11 @@ def test_later_runs_read_only_logged_dates(spark, sf001, scratch):
     assert len({f.rsplit("/", 1)[0] for f in files if "/base-" in f}) == 1 and not any("play_history" in f for f in files)
 
 
+def test_exact_monthly_plays_are_counted_without_sketches(spark, sf001):
+    for line in plan_of(approx.approx_population_uniques(spark, sf001)).split("\n"):
+        assert not ("Aggregate(key" in line and "hll_sketch" in line and "played_at#" in line.split("functions=")[0])
+
+
 def test_pages_are_parsed_once(spark, sf001):
     assert plan_of(ingest_jobs.new_plays(spark, sf001)).count("play_pages") == 0  # they were checkpointed
 
