@@ -78,6 +78,17 @@ def test_later_runs_read_only_logged_dates(spark, sf001, scratch):
     assert len({f.rsplit("/", 1)[0] for f in files if "/base-" in f}) == 1 and not any("play_history" in f for f in files)
 
 
+def shuffles(df) -> int:
+    """Shuffles of plays that a job runs: exchanges in its final plan that aren't used again."""
+    df.collect()
+    final = plan_of(df).split("== Initial Plan ==")[0]
+    return sum("Exchange hashpartitioning" in line and "Reused" not in line for line in final.split("\n"))
+
+
+def test_monthly_statistics_shuffle_plays_once(spark, sf001):
+    assert shuffles(history.monthly_listener_stats(spark, sf001)) == 1
+
+
 def test_exact_monthly_plays_are_counted_without_sketches(spark, sf001):
     for line in plan_of(approx.approx_population_uniques(spark, sf001)).split("\n"):
         assert not ("Aggregate(key" in line and "hll_sketch" in line and "played_at#" in line.split("functions=")[0])
