@@ -94,6 +94,11 @@ def test_exact_monthly_plays_are_counted_without_sketches(spark, sf001):
         assert not ("Aggregate(key" in line and "hll_sketch" in line and "played_at#" in line.split("functions=")[0])
 
 
+def test_songs_are_counted_once_for_the_summary(spark, sf001):
+    plan = plan_of(history.stats_summary(spark, sf001))
+    assert "song_name" in plan.split("REPARTITION_BY_COL")[0].rsplit("hashpartitioning(", 1)[1]
+
+
 def test_pages_are_parsed_once(spark, sf001):
     assert plan_of(ingest_jobs.new_plays(spark, sf001)).count("play_pages") == 0  # they were checkpointed
 
