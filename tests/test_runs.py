@@ -132,6 +132,16 @@ def test_repair_rewrites_only_dates_with_copies(spark, tables, scratch):
             assert sorted(os.listdir(os.path.join(path, d))) == files
 
 
+def test_repair_and_new_zone_keep_no_copy_of_the_history(spark, tables, scratch, monkeypatch):
+    """Both read the stored rows once and deal them out by date for the write, without laying them aside."""
+    path = os.path.join(scratch, "history")
+    runs.load_history(tables.play_history, path)
+    monkeypatch.setattr(runs.sinks, "by_date", lambda rows: pytest.fail("shuffled once more for the write"))
+    runs.run_repair(spark, path)
+    runs.run_rezone(spark, path, "Asia/Tokyo", os.path.join(scratch, "new"), os.path.join(scratch, "merged"))
+    assert spark.read.parquet(path).groupBy(*KEY).count().where("count > 1").isEmpty()
+
+
 def test_rebuild_writes_partitioned_table(spark, tables, scratch):
     out = os.path.join(scratch, "rebuilt")
     n = runs.run_rebuild(spark, tables.snapshot_docs, tables.play_pages, tables.listeners, out,
