@@ -142,6 +142,12 @@ def test_repair_and_new_zone_keep_no_copy_of_the_history(spark, tables, scratch,
     assert spark.read.parquet(path).groupBy(*KEY).count().where("count > 1").isEmpty()
 
 
+def test_reports_are_counted_as_they_are_written(spark, tables, scratch, monkeypatch):
+    monkeypatch.setattr(type(tables.listeners), "count", lambda self: pytest.fail("computed a second time"))
+    n = runs.run_reports(spark, tables.play_history, tables.listeners, None, scratch, "2024-12-14")
+    assert n == sum(name.startswith("listener=") for name in os.listdir(scratch)) > 0
+
+
 def test_rebuild_writes_partitioned_table(spark, tables, scratch):
     out = os.path.join(scratch, "rebuilt")
     n = runs.run_rebuild(spark, tables.snapshot_docs, tables.play_pages, tables.listeners, out,
