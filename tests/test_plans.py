@@ -94,6 +94,14 @@ def test_exact_monthly_plays_are_counted_without_sketches(spark, sf001):
         assert not ("Aggregate(key" in line and "hll_sketch" in line and "played_at#" in line.split("functions=")[0])
 
 
+def test_sessions_within_a_day_are_summed_where_they_lie(spark, sf001):
+    df = history.listening_sessions(spark, sf001)
+    df.collect()
+    lines = plan_of(df).split("== Initial Plan ==")[0].split("\n")
+    by_day = [line for line in lines if "utc_day#" in line and "session#" in line]
+    assert any("Aggregate(" in line for line in by_day) and not any("Exchange" in line for line in by_day)
+
+
 def test_songs_are_counted_once_for_the_summary(spark, sf001):
     plan = plan_of(history.stats_summary(spark, sf001))
     assert "song_name" in plan.split("REPARTITION_BY_COL")[0].rsplit("hashpartitioning(", 1)[1]
