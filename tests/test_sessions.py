@@ -53,6 +53,13 @@ def test_artists_of_long_sessions_are_paired_tile_by_tile(spark):
         assert len(got) == len(want) and {(r.artist, r.other_artist): r.sessions for r in got} == want
 
 
+def test_artists_are_dealt_by_session_before_they_are_paired(spark):
+    rows = spark.createDataFrame([(1, 1, "a"), (1, 1, "b")], "listener_id bigint, session bigint, artist string")
+    plan = sessions.shared_sessions(rows)._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.split("\n") if "REPARTITION_BY_COL" in line]
+    assert dealt and all("hashpartitioning(listener_id" in line and "session#" in line for line in dealt)
+
+
 def test_moving_the_history_keeps_or_reports_every_play(spark, sf001, scratch):
     history = Tables(spark, sf001).play_history
     runs.load_history(history, f"{scratch}/old")
