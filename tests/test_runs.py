@@ -148,6 +148,17 @@ def test_reports_are_counted_as_they_are_written(spark, tables, scratch, monkeyp
     assert n == sum(name.startswith("listener=") for name in os.listdir(scratch)) > 0
 
 
+def test_listeners_texts_are_written_without_moving_folders(spark, scratch, monkeypatch):
+    """Each file is replaced where it lies, and those of other listeners stay."""
+    monkeypatch.setattr(runs.sinks, "overwrite_partitions", lambda *_, **__: pytest.fail("folders are swapped one by one"))
+    texts = lambda rows: spark.createDataFrame(rows, "listener_id long, report string")
+    assert runs.sinks.write_reports(texts([(1, "old"), (2, "Caf\u00e9")]), scratch) == 2
+    assert runs.sinks.write_reports(texts([(1, "new"), (None, "none")]), scratch) == 2
+    got = spark.read.text(scratch, wholetext=True).collect()
+    assert {(r.listener, r.value) for r in got} == {(1, "new\n"), (2, "Caf\u00e9\n"), (None, "none\n")}
+    assert all(len(os.listdir(os.path.join(scratch, folder))) == 1 for folder in os.listdir(scratch))
+
+
 def test_rebuild_writes_partitioned_table(spark, tables, scratch):
     out = os.path.join(scratch, "rebuilt")
     n = runs.run_rebuild(spark, tables.snapshot_docs, tables.play_pages, tables.listeners, out,
