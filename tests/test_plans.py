@@ -11,6 +11,7 @@ from listenlab.plans import approx, history
 from listenlab.plans import ingest as ingest_jobs
 from listenlab.plans import runs
 from listenlab.plans.context import Tables
+from listenlab.streaming import ingest as live
 
 JOBS = [(m, n) for m in (history, ingest_jobs, approx) for n, f in inspect.getmembers(m, inspect.isfunction)
         if f.__module__ == m.__name__ and list(inspect.signature(f).parameters)[:2] == ["spark", "data_dir"]]
@@ -124,3 +125,16 @@ def test_dedup_is_spread_by_play_key_when_listeners_are_not_broadcast(spark, sf0
     # the first exchange below the play-key aggregate hashes on the play key, not on listener_id alone
     first_exchange = next(line for line in below.split("\n") if "Exchange hashpartitioning" in line)
     assert "played_at" in first_exchange.split("hashpartitioning(")[1].split(")")[0]
+
+
+def test_daily_figures_of_a_stream_shuffle_plays_once(spark, sf001, scratch, monkeypatch):
+    written = []
+    monkeypatch.setattr(live.sinks, "overwrite_partitions", lambda df, *_: written.append(df))
+    live.write_daily(Tables(spark, sf001).play_history, live.StreamTables(scratch))
+    assert shuffles(written[0]) == 2  # the plays, and their figures by date
+
+
+def test_first_plays_of_a_history_are_not_joined(spark, sf001, scratch):
+    plays = Tables(spark, sf001).play_history
+    stored = live.stored_on(spark, scratch, ["2024-12-01"])
+    assert "Join" not in plan_of(plays.join(stored.select("listener_id", "played_at"), ["listener_id", "played_at"], "left_anti"))
