@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from listenlab.operators import counts, ingest, summary
+from listenlab.operators import counts, ingest, recency, summary
 from listenlab.plans import runs, written
 from listenlab.plans.context import Tables
 from listenlab.sources.history import KEY, distinct_plays
@@ -204,6 +204,23 @@ def data_files(path):
     return {os.path.join(r, f) for r, _, names in os.walk(path) for f in names if f.endswith(".parquet")}
 
 
+def made_up_plays(spark, n):
+    """Plays of three listeners, made up for the test, on two dates."""
+    at = F.timestamp_seconds(F.lit(1733000000) + F.col("id") * 1800)
+    return spark.range(n).select(
+        (F.col("id") % 3).alias("listener_id"), F.col("id").alias("batch_id"), F.lit(0).alias("item_pos"), F.concat(F.lit("Song "), "id").alias("song_name"),
+        F.array(F.lit("Singer")).alias("artists"), F.lit("Album").alias("album"), at.alias("played_at_utc"), at.cast("timestamp_ntz").alias("played_at"),
+        at.cast("date").alias("played_at_date"), F.hour(at).alias("played_at_hour"), F.date_format(at, "EEEE").alias("played_at_weekday"), at.alias("created_at"))
+
+
+def test_start_of_last_plays_is_found_without_their_names(spark):
+    plays = made_up_plays(spark, 90)
+    plays = plays.unionByName(plays.where("batch_id % 4 = 0"))  # copies, as a retried append leaves them
+    got = recency.last_stored(plays, 7)
+    assert "BroadcastHashJoin" in got._jdf.queryExecution().executedPlan().toString()
+    assert spark_rows(got) == spark_rows(recency.last_arrivals(plays, 7)) and got.count() == 21
+
+
 def test_compaction_merges_files_and_keeps_every_row(spark, tables, scratch):
     wh = runs.Warehouse(scratch)
     few = tables.play_history.where("played_at_date >= '2024-11-20'")
