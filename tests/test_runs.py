@@ -213,6 +213,18 @@ def made_up_plays(spark, n):
         at.cast("date").alias("played_at_date"), F.hour(at).alias("played_at_hour"), F.date_format(at, "EEEE").alias("played_at_weekday"), at.alias("created_at"))
 
 
+def test_compaction_compares_no_rows_if_none_were_stored_since(spark, scratch, monkeypatch):
+    wh, plans = runs.Warehouse(scratch), []
+    for part in range(2):
+        runs.load_history(made_up_plays(spark, 60).where(F.col("batch_id") % 2 == part), wh.history)
+    write = runs.sinks.overwrite_partitions
+    monkeypatch.setattr(runs.sinks, "overwrite_partitions", lambda df, *rest: plans.append(
+        df._jdf.queryExecution().optimizedPlan().toString()) or write(df, *rest))
+    runs.run_compact(spark, wh, 1)
+    assert len(plans) == 1 and "Union" not in plans[0] and "Join" not in plans[0]
+    assert spark_rows(runs.read_history(spark, wh.history)) == spark_rows(made_up_plays(spark, 60))
+
+
 def test_start_of_last_plays_is_found_without_their_names(spark):
     plays = made_up_plays(spark, 90)
     plays = plays.unionByName(plays.where("batch_id % 4 = 0"))  # copies, as a retried append leaves them
@@ -221,8 +233,9 @@ def test_start_of_last_plays_is_found_without_their_names(spark):
     assert spark_rows(got) == spark_rows(recency.last_arrivals(plays, 7)) and got.count() == 21
 
 
-def test_compaction_merges_files_and_keeps_every_row(spark, tables, scratch):
+def test_compaction_merges_files_and_keeps_every_row(spark, tables, scratch, monkeypatch):
     wh = runs.Warehouse(scratch)
+    monkeypatch.setattr(runs, "drop_own_folder", lambda *_: None)  # as if the run had stopped before its copies went
     few = tables.play_history.where("played_at_date >= '2024-11-20'")
     for part in range(3):
         runs.load_history(few.where(F.pmod("listener_id", F.lit(3)) == part), wh.history)
