@@ -134,6 +134,14 @@ def test_daily_figures_of_a_stream_shuffle_plays_once(spark, sf001, scratch, mon
     assert shuffles(written[0]) == 2  # the plays, and their figures by date
 
 
+def test_start_of_a_stream_shuffles_plays_once_for_the_summary(spark, sf001, scratch, monkeypatch):
+    started = {}
+    monkeypatch.setattr(live.KeptTable, "start", lambda table, rows, _: started.update({table.path: rows}))
+    monkeypatch.setattr(live, "stored_plays", lambda *_: Tables(spark, sf001).play_history)
+    live.start_tables(spark, None, live.StreamTables(scratch), ("outputs",))
+    assert plan_of(started[scratch + "/rollups"]).count("REPARTITION_BY_COL") == 1
+
+
 def test_first_plays_of_a_history_are_not_joined(spark, sf001, scratch):
     plays = Tables(spark, sf001).play_history
     stored = live.stored_on(spark, scratch, ["2024-12-01"])
