@@ -10,6 +10,7 @@ from listenlab.operators import counts, ingest, recency, summary
 from listenlab.plans import runs, written
 from listenlab.plans.context import Tables
 from listenlab.sources.history import KEY, distinct_plays
+from listenlab.sources.kept import sums
 from listenlab.sources.snapshots import read_snapshot_files
 from tests.compare import assert_same, duck, spark_rows
 
@@ -225,6 +226,22 @@ def test_compaction_compares_no_rows_if_none_were_stored_since(spark, scratch, m
     assert spark_rows(runs.read_history(spark, wh.history)) == spark_rows(made_up_plays(spark, 60))
 
 
+def test_loading_keeps_hours_and_weekdays_that_dont_follow_from_the_time(spark, scratch):
+    hour = F.expr("case when batch_id % 4 = 0 then null when batch_id % 4 = 1 then 25 else played_at_hour end")
+    plays = made_up_plays(spark, 60).withColumns({"played_at_hour": hour, "played_at_weekday": F.expr("if(batch_id % 5 = 0, null, played_at_weekday)")})
+    runs.load_history(plays, scratch)
+    assert spark_rows(runs.read_history(spark, scratch)) == spark_rows(plays)
+
+
+def test_rollups_of_a_listener_in_several_parts_add_up(spark, monkeypatch):
+    whole = summary.in_buckets
+    monkeypatch.setattr(summary, "in_buckets", lambda *args, **named: whole(*args, **named, most=7))
+    plays = made_up_plays(spark, 90).where("listener_id > 0 or batch_id < 9").withColumn("song_name", F.expr("concat('Song ', batch_id % 10)"))
+    parts = summary.stored_rollups(plays.unionByName(plays)).drop("bucket")
+    want = summary.listener_rollups(plays)
+    assert parts.count() > want.count() and spark_rows(sums(parts)) == spark_rows(want.select(*parts.columns))
+
+
 def test_start_of_last_plays_is_found_without_their_names(spark):
     plays = made_up_plays(spark, 90)
     plays = plays.unionByName(plays.where("batch_id % 4 = 0"))  # copies, as a retried append leaves them
