@@ -145,12 +145,12 @@ def test_start_of_a_stream_shuffles_plays_once_for_the_summary(spark, sf001, scr
 def test_start_of_the_counters_shuffles_plays_once(spark, sf001, scratch, monkeypatch):
     """The roll-ups take them by bucket; the counters come from the roll-ups."""
     t, wh, started = Tables(spark, sf001), runs.Warehouse(scratch), []
-    runs.load_history(t.play_history.where("played_at_date >= '2024-12-01'"), wh.history)
+    runs.load_history(t.play_history.where("day(played_at_date) = 1"), wh.history)
     start = runs.KeptTable.start
     monkeypatch.setattr(runs.KeptTable, "start", lambda table, rows, number: (started.append(rows), start(table, rows, number)))
     runs.advance_counters(spark, wh, 1, t.play_history.limit(0), None)
     rollups, counters = started
-    assert shuffles(rollups) == 1 and "play_history" not in plan_of(counters)
+    assert plan_of(rollups).count("Exchange hashpartitioning") == 1 and "play_history" not in plan_of(counters)
 
 
 def test_first_plays_of_a_history_are_not_joined(spark, sf001, scratch):
